@@ -4,14 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.scratch import materialize
 
-_HASH_BUCKETS = 1 << 15
+# The model has a weight for each of the most common trait values, up to this many.
+_MAX_WEIGHTS = 20_000
 # The precision of the normal prior on each weight: rare values stay near 0 until the data speak.
 _PRIOR_PRECISION = 5.0
 
@@ -29,11 +30,11 @@ def train(examples: DataFrame, outcome: str, path: str) -> None:
     outcome is added as a prior, which keeps the model defined when an outcome was never seen.
     """
     counted = examples.groupBy("traits", F.col(outcome).cast("double").alias("label")).count()
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(traits({}), "id", F.lit(0.5))
+    prior = examples.sparkSession.range(0, 2, 1, 1).select(traits({"prior": F.lit(True)}), "id", F.lit(0.5))
     weighted = materialize(counted.union(prior))
     (total,) = weighted.select(F.sum("count")).first()
     stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS),
         LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4),
     ]
     Pipeline(stages=stages).fit(weighted).save(path)

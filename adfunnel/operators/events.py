@@ -1,6 +1,8 @@
 """From raw rows and messages to the events that the funnel counts. All of it works on streams too."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,9 +88,23 @@ def priced_clicks(tracking: DataFrame) -> DataFrame:
     return stored_clicks(tracking.where(is_number("bid")))
 
 
+def may_be_on(tracks: Sequence[str]) -> Column:
+    """A test of `msg_value` that is far cheaper than parsing it and passes every message on one of `tracks`.
+
+    JSON can spell a track only with its own letters or with Unicode escapes.
+    """
+    text = F.col("msg_value").cast("string")
+    return reduce(or_, [text.contains(spelling) for spelling in (*tracks, "\\u")])
+
+
+def job_messages(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS) -> DataFrame:
+    """The decoded messages with a job and one of `tracks`, values as sent."""
+    return decode_messages(messages.where(may_be_on(tracks))).where(on_job_tracks(tracks))
+
+
 def usable_messages(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS) -> DataFrame:
-    """The decoded messages with a time, a job and one of `tracks`, values as sent."""
-    return decode_messages(messages).where(on_job_tracks(tracks) & F.col("ts").isNotNull())
+    """The `job_messages` that also have a time."""
+    return job_messages(messages, tracks).where(F.col("ts").isNotNull())
 
 
 def topic_events(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS) -> DataFrame:

@@ -25,40 +25,54 @@ def step_chances(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank `score` of each `node`. A node without edges passes its score to all nodes alike.
 
-    The score that is spread over all nodes is measured only at checkpoints. That leads to the same fixed point,
-    and lets the steps in between run as one plan. It ends when all scores together move less than `tolerance`.
+    Up to a factor, the scores solve `score = 1 + damping * inflow`, which needs no global sum per step. Steps run
+    several to a plan. At each checkpoint they are blended into the start of the next by reduced rank extrapolation
+    (Sidi, 2008), which saves most of the steps. It ends when no score moves by more than `tolerance` of itself.
     """
-    steps = materialize(step_chances(edges))
-    sources = steps.select(F.col("source").alias("node"), F.lit(1 - damping).alias("spread")).distinct()
-    nodes = nodes.join(sources, "node", "left").fillna(1.0, "spread")
-    scores, totals = _measured(nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
+    steps = step_chances(edges).withColumn("chance", damping * F.col("chance"))
+    # A link without a chance carries a node's trail to itself, so that a step reads the one before only once.
+    links = materialize(steps.union(nodes.selectExpr("node", "node", "NULL")).withColumnRenamed("source", "node"))
+    scores, last_error, extrapolate = nodes.select("node", F.lit(1.0).alias("score")), np.inf, True
     for _ in range(_MAX_CHECKPOINTS):
-        if totals["moved"] <= tolerance * totals["score"]:
-            return scores.select("node", F.try_divide("score", F.lit(totals["score"])).alias("score"))
-        share = F.lit(totals["spread"] / totals["nodes"])
-        inflow = scores.select("node", "spread", F.col("score").alias("before"), share.alias("score"))
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            passed = steps.join(scores.withColumnRenamed("node", "source"), "source").select(
-                F.col("target").alias("node"), (damping * F.col("chance") * F.col("score")).alias("score")
-            )
-            scores = (
-                inflow.unionByName(passed, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.sum("score").alias("score"), F.max("spread").alias("spread"), F.max("before").alias("before"))
-            )
-        scores, totals = _measured(scores)
+        trails = materialize(_trails(scores, links))
+        largest_move, error, move_products = _moves(trails)
+        if largest_move <= tolerance:
+            latest = F.element_at("trail", -1)
+            return trails.select("node", (latest / grand_total(trails, F.sum(latest))).alias("score"))
+        # Plain steps are sure to shrink the error by the damping each; fall back on them if blending does worse.
+        extrapolate &= error <= last_error * damping**_STEPS_PER_CHECKPOINT
+        weights = _blend(move_products) if extrapolate else np.eye(_STEPS_PER_CHECKPOINT)[-1]
+        blended = " + ".join(f"{weight!r}D * trail[{at}]" for at, weight in enumerate(weights.tolist(), 1))
+        scores, last_error = trails.selectExpr("node", f"{blended} AS score"), error
     raise RuntimeError("PageRank did not converge")
 
 
-def _measured(scores: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    sums = {
-        "nodes": F.lit(1.0),
-        "score": F.col("score"),
-        "spread": F.col("score") * F.col("spread"),
-        "moved": F.abs(F.col("score") - F.col("before")),
-    }
-    scores = materialize(scores)
-    return scores, scores.select([F.zeroifnull(F.sum(term)).alias(name) for name, term in sums.items()]).first().asDict()
+def _trails(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's `trail`: its score now and after each further step."""
+    own_trail = F.first(F.when(F.col("chance").isNull(), F.col("trail")), ignorenulls=True)
+    extended = F.array_append(own_trail, 1 + F.zeroifnull(F.sum(F.col("chance") * F.element_at("trail", -1))))
+    trails = scores.selectExpr("node", "array(score) AS trail")
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        trails = links.join(trails, "node").groupBy("target").agg(extended).toDF("node", "trail")
+    return trails
+
+
+def _moves(trails: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The last step's largest relative move and its total move, and the dot products of all steps' moves."""
+    moves = [f"(trail[{at + 1}] - trail[{at}])" for at in range(_STEPS_PER_CHECKPOINT)]
+    products = ", ".join(f"sum({min(a, b)} * {max(a, b)})" for a in moves for b in moves)
+    largest, total, matrix = trails.selectExpr(
+        f"max(abs({moves[-1]}) / greatest(element_at(trail, -1), 1))", f"sum(abs({moves[-1]}))", f"array({products})"
+    ).first()
+    return largest or 0.0, total, np.reshape(matrix, (len(moves), len(moves)))
+
+
+def _blend(move_products: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, under which the steps' moves cancel best."""
+    scale = 1 / np.sqrt(np.diag(move_products))
+    correlations = move_products * np.outer(scale, scale) + 1e-13 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(correlations, scale)
+    return weights / weights.sum()
 
 
 def visit_chances(edges: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:

@@ -47,6 +47,8 @@ def heavy_placements(messages: DataFrame, min_share: float = 0.0015) -> DataFram
             F.call_function("approx_top_k_accumulate", F.col("placement"), size).alias("sketch"),
             F.count("*").alias("clicks"),
         )
+        # A constant key gives no row for no input, where the merge would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
             F.sum("clicks").alias("total_clicks"),

@@ -59,8 +59,6 @@ class ChangePublisher:
 
     def publish(self, rows: DataFrame) -> None:
         """Send those of `rows`, which have distinct valid keys, that differ from the record."""
-        self._topic.create()
-        self.outbox.create()
         if not self._published.version():
             self.record(rows.limit(0))
         if self.outbox.has(self._next_publication()):

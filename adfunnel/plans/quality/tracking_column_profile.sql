@@ -16,3 +16,5 @@ UNION ALL
 SELECT column_name, count(*) - count(cell), count(cell) - count(kept), count(DISTINCT kept), NULL, NULL,
        max(length(kept))::INTEGER
 FROM texts GROUP BY column_name
+UNION ALL
+SELECT column_name, 0, 0, 0, NULL, NULL, NULL FROM (DESCRIBE tracking) WHERE NOT EXISTS (FROM tracking)

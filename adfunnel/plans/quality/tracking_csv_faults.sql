@@ -4,8 +4,8 @@ WITH checked AS (
         CASE WHEN cells[2] IS NULL THEN 'missing_key' WHEN NOT has_valid_key THEN 'bad_key' END,
         CASE WHEN len(cells) < 30 THEN 'too_few_cells' WHEN len(cells) > 30 THEN 'too_many_cells' END,
         CASE WHEN (cells[1] IS NOT NULL AND TRY_CAST(regexp_extract(cells[1], '^[+-]?\d+$') AS INTEGER) IS NULL)
-               OR len(list_filter(list_select(cells, [3, 5, 6, 12, 13, 15, 17, 21, 29]),
-                                  lambda cell: cell IS NOT NULL AND TRY_CAST(cell AS DOUBLE) IS NULL)) > 0
+               OR len(list_filter([3, 5, 6, 12, 13, 15, 17, 21, 29],
+                                  lambda n: cells[n] IS NOT NULL AND numbers[n] IS NULL)) > 0
              THEN 'bad_number' END
     ]) AS fault
     FROM export_cells

@@ -1,30 +1,24 @@
 """Funnel figures taken from the whole topic in batch."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.event_time import date_and_hour
-from adfunnel.operators.events import decode_messages, fill_missing, on_job_tracks
+from adfunnel.operators.events import fill_missing, job_messages
 from adfunnel.operators.funnel import funnel
 from adfunnel.schemas import CLICK, CONVERSION, QUALIFIED, REPORT_KEYS, UNQUALIFIED
 
 _GROUP_COLUMNS = ("job_id", "ts", "dates", "hours", "publisher_id", "campaign_id", "group_id")
 
 
-def _events_timed_or_not(messages: DataFrame, tracks: Sequence[str]) -> DataFrame:
-    return fill_missing(decode_messages(messages).where(on_job_tracks(tracks)))
-
-
 def clicks_per_group(messages: DataFrame) -> DataFrame:
     """Clicks, mean bid and spend per report group. Clicks without a time, which are paid too, form groups."""
-    groups = funnel(_events_timed_or_not(messages, [CLICK])).withColumns(date_and_hour())
+    groups = funnel(fill_missing(job_messages(messages, [CLICK]))).withColumns(date_and_hour())
     return groups.select(*_GROUP_COLUMNS, "bid_set", "clicks", "spend_hour")
 
 
 def applications_per_group(messages: DataFrame) -> DataFrame:
     """The number of applications and verdicts per report group and track, with or without a time."""
-    events = _events_timed_or_not(messages, [CONVERSION, QUALIFIED, UNQUALIFIED])
+    events = fill_missing(job_messages(messages, [CONVERSION, QUALIFIED, UNQUALIFIED]))
     groups = events.groupBy(*REPORT_KEYS, "custom_track").agg(F.count("*").alias("applications"))
     return groups.withColumns(date_and_hour()).select(*_GROUP_COLUMNS, "custom_track", "applications")

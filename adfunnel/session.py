@@ -13,6 +13,8 @@ _DEFAULTS = {
     # A stream that catches up on a backlog holds more open groups than fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Collapse a very busy visitor's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -45,6 +45,8 @@ class AppendTable:
             self._folder.add(f"batch={batch}", rows.select(self.schema.names).write.parquet)
 
     def read(self, batch: str | None = None) -> DataFrame:
-        """The whole table, or one batch of it."""
+        """The whole table, or one batch of it. Until the first batch lands, it is empty."""
+        if not self._folder.exists():
+            return empty_frame(self.spark, self.schema)
         path = self.path if batch is None else self._folder.child(f"batch={batch}")
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(path)

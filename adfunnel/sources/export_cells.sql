@@ -1,5 +1,8 @@
--- The cells of each export line that holds a row, as text; null for an empty one.
+-- The cells of each export line that holds a row, as text (null if empty) and, where readable, as numbers.
 SELECT line_id, load_date, file_name, line_no, cells,
+       list_transform(cells, lambda cell: TRY_CAST(
+           regexp_extract(cell, '^ *[+-]?([0-9.]+([eE][+-]?[0-9]+)?|NaN|Inf|Infinity) *$') AS DOUBLE
+       )) AS numbers,
        coalesce(regexp_full_match(cells[2], '(?i)[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}'),
                 false) AS has_valid_key
 FROM (

@@ -11,13 +11,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._system.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self.child(name)))
 
@@ -26,7 +29,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted entries that Spark would read, so without those starting with '_' or '.'."""
-        if not self._system.exists(self._root):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))

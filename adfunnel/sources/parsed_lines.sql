@@ -1,12 +1,11 @@
 -- The export lines with a valid key, as tracking rows.
 -- uses: export_cells
-SELECT line_id, load_date, file_name, lower(cells[2]) AS create_time, TRY_CAST(cells[3] AS DOUBLE) AS bid,
-       cells[4] AS bn, TRY_CAST(cells[5] AS DOUBLE) AS campaign_id, TRY_CAST(cells[6] AS DOUBLE) AS cd,
-       cells[7] AS custom_track, cells[8] AS de, cells[9] AS dl, cells[10] AS dt, cells[11] AS ed,
-       TRY_CAST(cells[12] AS DOUBLE) AS ev, TRY_CAST(cells[13] AS DOUBLE) AS group_id, cells[14] AS id,
-       TRY_CAST(cells[15] AS DOUBLE) AS job_id, cells[16] AS md, TRY_CAST(cells[17] AS DOUBLE) AS publisher_id,
-       cells[18] AS rl, cells[19] AS sr, cells[20] AS ts, TRY_CAST(cells[21] AS DOUBLE) AS tz, cells[22] AS ua,
-       cells[23] AS uid, cells[24] AS utm_campaign, cells[25] AS utm_content, cells[26] AS utm_medium,
-       cells[27] AS utm_source, cells[28] AS utm_term, TRY_CAST(cells[29] AS DOUBLE) AS v, cells[30] AS vp
+SELECT line_id, load_date, file_name, lower(cells[2]) AS create_time, numbers[3] AS bid, cells[4] AS bn,
+       numbers[5] AS campaign_id, numbers[6] AS cd, cells[7] AS custom_track, cells[8] AS de, cells[9] AS dl,
+       cells[10] AS dt, cells[11] AS ed, numbers[12] AS ev, numbers[13] AS group_id, cells[14] AS id,
+       numbers[15] AS job_id, cells[16] AS md, numbers[17] AS publisher_id, cells[18] AS rl, cells[19] AS sr,
+       cells[20] AS ts, numbers[21] AS tz, cells[22] AS ua, cells[23] AS uid, cells[24] AS utm_campaign,
+       cells[25] AS utm_content, cells[26] AS utm_medium, cells[27] AS utm_source, cells[28] AS utm_term,
+       numbers[29] AS v, cells[30] AS vp
 FROM export_cells
 WHERE has_valid_key

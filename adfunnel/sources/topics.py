@@ -12,9 +12,6 @@ from adfunnel.sources.tables import stream_parquet
 
 
 class Topic(Protocol):
-    def create(self) -> None:
-        """Make sure that the topic can be read before anything has been published."""
-
     def read(self) -> DataFrame:
         """Every message that the topic holds, in the layout `TOPIC`."""
 
@@ -31,9 +28,6 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, TOPIC)
 
-    def create(self) -> None:
-        self._table.create()
-
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -63,9 +57,6 @@ class KafkaTopic:
         self.read_options = {"subscribe": name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
         self.read_options |= connection
 
-    def create(self) -> None:
-        """Kafka topics are created by their brokers."""
-
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options))
 

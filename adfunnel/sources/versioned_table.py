@@ -37,10 +37,19 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
         self.spark, self.path, self.date_column = spark, path, date_column
         self._versions = Folder(spark, f"{path}/_versions")
+        self._newest_seen = 0
 
     def version(self) -> int:
         """How many writes the table has taken; 0 if it does not exist."""
-        return int(max(self._versions.names(), default=0))
+        # A stream adds versions for years, so the newest is found in growing strides, not by listing them all.
+        stride = 1
+        while stride:
+            if self._versions.has(_file_name(self._newest_seen + stride)):
+                self._newest_seen += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._newest_seen
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -90,7 +99,7 @@ class VersionedTable:
             "folders": folders,
             "batches": state["batches"] | ({batch.stream: batch.number} if batch else {}),
         }
-        self._versions.add_text(f"{state['version']:012d}", json.dumps(state))
+        self._versions.add_text(_file_name(state["version"]), json.dumps(state))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows` in place of the stored rows with their non-null keys, rewriting only their dates.
@@ -106,7 +115,7 @@ class VersionedTable:
 
     def _state(self) -> dict:
         if version := self.version():
-            return json.loads(self._versions.read_text(f"{version:012d}"))
+            return json.loads(self._versions.read_text(_file_name(version)))
         return {"version": 0, "folders": {}, "batches": {}}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
@@ -118,3 +127,7 @@ class VersionedTable:
         # Rebalancing packs quiet dates into few files and spreads a busy date over many tasks.
         rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(target.path)
         return {child.partition("=")[2]: f"{name}/{child}" for child in target.names()}
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

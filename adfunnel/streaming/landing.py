@@ -7,7 +7,7 @@ from adfunnel.operators.events import decode_messages, reject_reason
 from adfunnel.plans.ingest.raw_events import quarantine_lines
 from adfunnel.schemas import EVENT_FIELDS, TOPIC
 from adfunnel.scratch import materialize
-from adfunnel.sources.append_table import AppendTable
+from adfunnel.sources.append_table import AppendTable, empty_frame
 from adfunnel.sources.exports import LINE_ORDER, number_lines, winning_rows
 from adfunnel.sources.raw_table import ParquetRawTable
 from adfunnel.sources.versioned_table import Batch, VersionedTable
@@ -31,8 +31,6 @@ class MessageRouter:
         self.rejects = AppendTable(spark, rejects_path, self._judged.select(*TOPIC.names, "reason").schema)
 
     def start(self, settings: StreamSettings) -> StreamJob:
-        self.events.create()
-        self.rejects.create()
         bytes_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
         return for_each_batch(self._judged.withColumn("msg_value", bytes_if_rejected), self._route, settings)
 
@@ -54,9 +52,11 @@ def start_export_ingest(
     a newer row, and a repeated batch changes nothing.
     """
 
-    def load(text: DataFrame, _: Batch) -> None:
+    def load(text: DataFrame, _: Batch | None = None) -> None:
         lines = number_lines(text)
         quarantine_lines(lines, quarantine)
         raw_events.keep_latest(materialize(winning_rows(lines)), LINE_ORDER)
 
+    if not raw_events.version():
+        load(empty_frame(export_files.sparkSession, export_files.schema))
     return for_each_batch(export_files, load, settings)

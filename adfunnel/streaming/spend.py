@@ -47,7 +47,6 @@ class SpendAlerts:
         self.thresholds = list(thresholds)
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamJob:
-        self.alerts.create()
         return for_each_batch(messages, self._advance, settings)
 
     def _advance(self, messages: DataFrame, batch: Batch) -> None:
