@@ -26,10 +26,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared working space and cut their lineage."""
-    import os
-    if os.environ.get("PQ"):
-        path = scratch_folder(rows.sparkSession, "rows")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
