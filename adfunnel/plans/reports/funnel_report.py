@@ -12,7 +12,6 @@ from adfunnel.operators.job_lookup import with_company
 from adfunnel.plans.ingest.raw_events import import_exports
 from adfunnel.schemas import EVENT_VALUES
 from adfunnel.sources.raw_table import event_date
-from adfunnel.sources.versioned_table import VersionedTable
 from adfunnel.sources.warehouse import Warehouse
 
 
@@ -34,19 +33,17 @@ def hourly_report(tracking: DataFrame, jobs: DataFrame, source: str = DEFAULT_SO
     return conform_report(with_company(filled, jobs), source)
 
 
-def rebuild_report(
-    warehouse: Warehouse, jobs: DataFrame, report: VersionedTable, dates: Collection[str] | None = None
-) -> None:
-    """Replace the report, or only some of its dates, by that of the warehouse's raw events."""
-    report.replace(full_report(warehouse.raw_events.read(dates), jobs), dates)
+def rebuild_report(warehouse: Warehouse, jobs: DataFrame, dates: Collection[str] | None = None) -> None:
+    """Replace the warehouse's batch report, or only some of its dates, by that of its raw events."""
+    warehouse.batch_report.replace(full_report(warehouse.raw_events.read(dates), jobs), dates)
 
 
-def load_and_refresh(lines: DataFrame, warehouse: Warehouse, jobs: DataFrame, report: VersionedTable) -> list[str]:
+def load_and_refresh(lines: DataFrame, warehouse: Warehouse, jobs: DataFrame) -> list[str]:
     """Import export lines, rebuild the report for their event dates alone, and return those dates.
 
     A key fixes its row's time, so a correction never moves an event to another date.
     """
     loaded = import_exports(lines, warehouse.raw_events, warehouse.rejected_lines)
-    dates = report.dates_of(loaded.select(event_date().alias("dates")))
-    rebuild_report(warehouse, jobs, report, dates)
+    dates = warehouse.batch_report.dates_of(loaded.select(event_date().alias("dates")))
+    rebuild_report(warehouse, jobs, dates)
     return dates

@@ -40,11 +40,10 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report, load the exports, rewrite the dates that they touch, and return the whole report."""
     tracking, lines, jobs = read_tables(spark, data_dir, "tracking", "tracking_csv", "jobs")
     warehouse = Warehouse.scratch(spark)
-    report = warehouse.dated_table("batch_report")
     warehouse.raw_events.upsert(tracking)
-    report.replace(full_report(tracking, jobs))
-    load_and_refresh(lines, warehouse, jobs, report)
-    return report.read()
+    warehouse.batch_report.replace(full_report(tracking, jobs))
+    load_and_refresh(lines, warehouse, jobs)
+    return warehouse.batch_report.read()
 
 
 def report_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

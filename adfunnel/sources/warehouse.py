@@ -29,6 +29,9 @@ class Warehouse:
     topic: Topic
     jobs: VersionedTable | DatabaseJobs
     report: AppendTable | DatabaseReport
+    report_checkpoint: str
+    untimed_messages: str
+    batch_report: VersionedTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -42,6 +45,9 @@ class Warehouse:
             topic=FolderTopic(spark, f"{root}/topic"),
             jobs=VersionedTable(spark, f"{root}/jobs"),
             report=AppendTable(spark, f"{root}/report", REPORT),
+            report_checkpoint=f"{root}/checkpoints/report",
+            untimed_messages=f"{root}/quarantine/messages",
+            batch_report=VersionedTable(spark, f"{root}/batch_report", "dates"),
         )
 
     @classmethod

@@ -76,8 +76,7 @@ def _start_report(
     settings: StreamSettings,
     report: BatchTarget | None = None,
 ) -> StreamJob:
-    quarantine = warehouse.path("quarantine/messages")
-    return start_report_stream(messages, read_jobs, report or warehouse.report, quarantine, settings)
+    return start_report_stream(messages, read_jobs, report or warehouse.report, warehouse.untimed_messages, settings)
 
 
 def stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def stream_report_database(spark: SparkSession, data_dir: str) -> DataFrame:
             report=DatabaseReport(database),
         )
         warehouse.jobs.create(jobs)
-        start_warehouse_report(warehouse, trigger_seconds=None).wait()
+        start_warehouse_report(warehouse, _until_done(warehouse)).wait()
         return materialize(warehouse.report.read())
 
 
