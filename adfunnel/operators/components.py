@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.keyed import join_lookup
-from adfunnel.scratch import materialize
+from adfunnel.scratch import materialize, materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,10 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes, each on a smaller graph.
     """
     merges = []
-    edges = materialize(edges)
+    edges = materialize_as_table(edges)
     while not merges or not edges.isEmpty():
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = materialize(_merged_edges(edges, merges[-1]))
+        edges = materialize_as_table(_merged_edges(edges, merges[-1]))
     labels = merges.pop()
     for merge in reversed(merges):
         onward = labels.toDF("component", "final")

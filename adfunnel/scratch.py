@@ -28,3 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared working space and cut their lineage."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that Spark plans with the true size of the rows.
+
+    A checkpoint keeps the size that was estimated for it. Where a loop joins rows with something derived from
+    them, that estimate is squared on every pass, until merely computing it stalls the planner.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

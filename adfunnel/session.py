@@ -4,19 +4,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Applied only where the session has no value of its own.
 _DEFAULTS = {
     # Split the partitions of a hot join key even if that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that catches up on a backlog holds more open groups than fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Collapse a very busy visitor's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Keep a stream-stream join's state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# Further defaults for a session on one machine, whose disk renames atomically, keeps checksums and lists quickly.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
+# Settings that a running session cannot change.
+_LAUNCH_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Let Spark drop a checkpoint once nothing refers to it; a stream makes new ones with every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -30,7 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     defaults = dict(_DEFAULTS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -39,7 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("adfunnel").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("adfunnel").config(map=_LAUNCH_DEFAULTS | dict(settings or {}))
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.getOrCreate())

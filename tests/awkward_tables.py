@@ -10,7 +10,9 @@ import random
 from pathlib import Path
 
 from tests.made_up import (
+    DAY,
     EXPORT_HEADER,
+    WEEK,
     at,
     csv_cell,
     envelope,
@@ -23,7 +25,6 @@ from tests.made_up import (
 )
 
 NAN = math.nan
-DAY, WEEK = 86_400, 604_800
 BEFORE_1970 = -60 * 365 * DAY
 
 _GAPS = [0, 0, 1, 10, 11, 59, 60, 179, 180, 181, 599, 600, 1799, 1800, 1801, 3600, 3601]

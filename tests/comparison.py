@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adfunnel.sources.tables import LAYOUTS, table_path
+from adfunnel.sql_specs import load_sql
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -17,6 +18,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_records(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL files, as input for a brute-force calculation."""
+    return run_sql(load_sql(name), data_dir).to_pylist()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
@@ -24,7 +30,8 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value) for value in row]
+    spellings = {float: lambda value: f"{value + 0.0:.7g}", datetime: str}
+    return [spellings.get(type(value), repr)(value) for value in row]
 
 
 def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:

@@ -2,7 +2,8 @@
 
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many different plans on few rows, where the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -52,6 +55,18 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def setting(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: str) -> None:
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+        yield change
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))

@@ -3,19 +3,22 @@
 import itertools
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from adfunnel.schemas import EXPORT_CELLS, TRACKING
 from adfunnel.sources.tables import LAYOUTS, table_path
 
 START = datetime(2024, 3, 25)
+DAY, WEEK = 86_400, 604_800
 EXPORT_HEADER = ",".join(EXPORT_CELLS.names)
 
 _serial_numbers = itertools.count()
@@ -73,6 +76,12 @@ def export_file(texts: Iterable[str], day: int = 2, part: int = 0) -> list[dict]
     ]
 
 
+def write_export(path: Path, texts: Iterable[str]) -> None:
+    """Write a real export file with a header."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in [EXPORT_HEADER, *texts]), encoding="utf-8")
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(LAYOUTS[name], timestamp_utc=False))
 
@@ -94,3 +103,22 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one more file to a folder that a stream reads."""
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), folder / f"{next(_serial_numbers)}.parquet")
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: list[str | None]) -> list:
+    """What a column function makes of each text, in order."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [value for (value,) in rows.select(function(F.col("text"))).collect()]
+
+
+def table(spark: SparkSession, layout: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with the DDL `layout`."""
+    schema = StructType.fromDDL(layout)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """`rows`, followed by a task that fails."""
+    error = F.raise_error(F.concat(F.lit("planned failure "), F.col("id").cast("string")))
+    return rows.union(rows.sparkSession.range(1).select([error.cast(field.dataType) for field in rows.schema]))

@@ -12,3 +12,8 @@ from tests.comparison import assert_same_rows, run_sql
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(load_sql(name), data_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in spec_files()])
+def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_data, name):
+    assert QUERIES[name](spark, empty_data).collect() == []
