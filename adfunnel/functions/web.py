@@ -54,8 +54,8 @@ def search_term(url: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(F.lower(decoded), " {2,}", " ")), F.lit(""))
 
 
-def detail_job_id(details: Column) -> Column:
-    """The top-level `jobId` of complete JSON event details, if it is written as 1 to 15 digits."""
-    member = F.from_json(details, "jobId string", {"allowSingleQuotes": "false"})["jobId"]
+def detail_number(details: Column, name: str) -> Column:
+    """The top-level member `name` of complete JSON event details, if it is written as 1 to 15 digits."""
+    member = F.from_json(details, f"{name} string", {"allowSingleQuotes": "false"})[name]
     digits = F.regexp_extract(member, r"\A[0-9]{1,15}\z", 0)
     return F.when(details.rlike(r"\}\s*\z"), digits.try_cast("long"))

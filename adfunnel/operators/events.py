@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.event_time import format_time, is_valid_key, parse_time, valid_key_time
 from adfunnel.functions.measures import is_number, is_track, zero_if_missing
 from adfunnel.functions.structs import expand_once
-from adfunnel.schemas import AD_IDS, CLICK, EVENT_FIELDS, FUNNEL_TRACKS, MESSAGE
+from adfunnel.schemas import AD_IDS, CLICK, EVENT_FIELDS, EVENT_VALUES, FUNNEL_TRACKS, MESSAGE
 
 
 def timed_rows(tracking: DataFrame) -> DataFrame:
@@ -107,6 +107,16 @@ def usable_messages(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS)
     return job_messages(messages, tracks).where(F.col("ts").isNotNull())
 
 
+def distinct_sendings(decoded: DataFrame, time: str = "ts") -> DataFrame:
+    """Fold equal decoded messages into one row, with their number of `sendings` and the `events` behind them.
+
+    Messages with a key are one event however often they were sent. Those without cannot be told from new events,
+    so each is one. Unlike `dropDuplicates` on a stream, counting folds a flood of copies before the shuffle.
+    """
+    folded = decoded.groupBy(time, "create_time", *EVENT_VALUES).agg(F.count("*").alias("sendings"))
+    return folded.withColumn("events", F.when(F.col("create_time").isNull(), F.col("sendings")).otherwise(1))
+
+
 def topic_events(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS) -> DataFrame:
     """`usable_messages` with missing values filled."""
     return fill_missing(usable_messages(messages, tracks))

@@ -49,10 +49,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 def _trails(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's `trail`: its score now and after each further step."""
-    own_trail = F.first(F.when(F.col("chance").isNull(), F.col("trail")), ignorenulls=True)
-    extended = F.array_append(own_trail, 1 + F.zeroifnull(F.sum(F.col("chance") * F.element_at("trail", -1))))
     trails = scores.selectExpr("node", "array(score) AS trail")
-    for _ in range(_STEPS_PER_CHECKPOINT):
+    for step in range(_STEPS_PER_CHECKPOINT):
+        # Aggregating single numbers instead of the whole array spares Spark a sort.
+        so_far = ", ".join(f"max(if(chance IS NULL, trail[{at}], NULL))" for at in range(step + 1))
+        extended = F.expr(f"array({so_far}, 1 + zeroifnull(sum(chance * trail[{step}])))")
         trails = links.join(trails, "node").groupBy("target").agg(extended).toDF("node", "trail")
     return trails
 

@@ -10,8 +10,9 @@ from adfunnel.plans.ingest.raw_events import import_exports
 from adfunnel.schemas import EVENT_VALUES, TRACKING
 from adfunnel.scratch import materialize
 from adfunnel.sources.append_table import AppendTable, BatchTarget
-from adfunnel.sources.raw_table import ParquetRawTable
+from adfunnel.sources.raw_table import ParquetRawTable, event_date
 from adfunnel.sources.topics import Topic
+from adfunnel.sources.versioned_table import distinct_dates
 from adfunnel.sources.warehouse import Warehouse
 
 _PUBLISHED = ("create_time", *EVENT_VALUES)
@@ -58,15 +59,15 @@ class ChangePublisher:
         self._published.upsert(rows.select(*_PUBLISHED))
 
     def publish(self, rows: DataFrame) -> None:
-        """Send those of `rows`, which have distinct valid keys, that differ from the record."""
+        """Send those of `rows`, which have distinct valid keys, that differ from the record of their dates."""
         if not self._published.version():
             self.record(rows.limit(0))
         if self.outbox.has(self._next_publication()):
             self._deliver()
-        changes = materialize(changed_events(rows, self._published.read()))
-        if not changes.isEmpty():
-            self.outbox.append(changes, self._next_publication())
-            self._deliver()
+        rows = materialize(rows.select(*_PUBLISHED))
+        published = self._published.read(distinct_dates(rows, event_date()))
+        self.outbox.append(changed_events(rows, published), self._next_publication())
+        self._deliver()
 
     def _next_publication(self) -> str:
         return f"changes-{self._published.version():09d}"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.schemas import TRACKING
-from adfunnel.scratch import materialize
 from adfunnel.sources.exports import rejected_lines, winning_rows
 from adfunnel.sources.raw_table import RawTable
 from adfunnel.sources.versioned_table import VersionedTable
@@ -12,18 +11,16 @@ from adfunnel.sources.versioned_table import VersionedTable
 
 def quarantine_lines(lines: DataFrame, quarantine: VersionedTable) -> None:
     """Keep the lines without a valid key, each once however often its file is loaded."""
-    quarantine.upsert(materialize(rejected_lines(lines)), ["load_date", "file_name", "line_no"])
+    quarantine.upsert(rejected_lines(lines), ["load_date", "file_name", "line_no"])
 
 
-def import_exports(lines: DataFrame, raw_events: RawTable, quarantine: VersionedTable) -> DataFrame:
-    """Upsert the last line of each key into the raw table, creating that if need be; return the rows loaded.
+def import_exports(lines: DataFrame, raw_events: RawTable, quarantine: VersionedTable) -> list[str]:
+    """Upsert the last line of each key into the raw table, creating that if need be; return their event dates.
 
     Repeating an import, finished or not, leaves both tables as one import would.
     """
     quarantine_lines(lines, quarantine)
-    loaded = materialize(winning_rows(lines).select(TRACKING.names))
-    raw_events.upsert(loaded)
-    return loaded
+    return raw_events.upsert(winning_rows(lines).select(TRACKING.names))
 
 
 def import_load_by_load(lines: DataFrame, raw_events: RawTable, quarantine: VersionedTable) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.measures import TOTALS, funnel_totals, summed
 from adfunnel.operators.events import stored_clicks, stored_events
 from adfunnel.operators.job_lookup import job_attributes, listed_jobs, with_company
-from adfunnel.operators.keyed import top_per_key
+from adfunnel.operators.keyed import join_lookup, top_per_key
 from adfunnel.operators.sequences import join_as_of
 from adfunnel.plans.ingest.job_table import owner_after_change
 
@@ -40,3 +40,23 @@ def spend_by_owner(tracking: DataFrame, jobs: DataFrame, changes: DataFrame) ->
     return billed.groupBy(F.col("latest.company_id").alias("company_id"), F.to_date("ts").alias("dates")).agg(
         F.count("*").alias("clicks"), F.sum("bid").alias("spend")
     )
+
+
+def clicks_after_deletion(tracking: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per job and publisher, the clicks that were paid for while the job was deleted, and their longest delay.
+
+    These are ads that the publisher failed to take down, and grounds for a refund.
+    """
+    edits = listed_jobs(changes).select("job_id", F.col("changed_at").alias("ts"), "change_id", "op")
+    ever_deleted = edits.where(F.col("op") == "delete").select("job_id").distinct()
+    clicks = stored_clicks(tracking).select("job_id", "ts", "publisher_id", "bid")
+    return (
+        join_as_of(join_lookup(clicks, ever_deleted, ["job_id"], "left_semi"), edits, ["job_id"])
+        .where(F.col("latest.op") == "delete")
+        .groupBy("job_id", "publisher_id")
+        .agg(
+            F.count("*").alias("clicks"),
+            F.sum("bid").alias("spend"),
+            F.max(F.unix_seconds("ts") - F.unix_seconds("latest.ts")).alias("max_seconds_since_deletion"),
+        )
+    )

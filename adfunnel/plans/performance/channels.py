@@ -1,12 +1,13 @@
-"""The funnel by where visitors come from, what they browse with and what time it is for them."""
+"""The funnel by where visitors come from, what they browse with, where they saw the ad and when."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.measures import count_track, funnel_totals
-from adfunnel.functions.web import browser_family, clean_tag, device_kind, local_time, referrer_host
-from adfunnel.operators.events import stored_events
+from adfunnel.functions.measures import click_spend, count_track, funnel_totals
+from adfunnel.functions.web import browser_family, clean_tag, detail_number, device_kind, local_time, referrer_host
+from adfunnel.operators.events import stored_clicks, stored_events
 from adfunnel.operators.keyed import grand_total
+from adfunnel.operators.sequences import with_follow_up
 from adfunnel.schemas import CLICK, CONVERSION
 from adfunnel.scratch import materialize
 
@@ -38,6 +39,19 @@ def funnel_by_device(tracking: DataFrame) -> DataFrame:
     return totals.withColumns({"conversion_rate": rate, "rate_index": F.try_divide(rate, overall_rate)})
 
 
+def yield_by_position(tracking: DataFrame, apply_within: int = 3600) -> DataFrame:
+    """Per place of the ad in the result list, null if unknown: clicks, spend, and clicks that led to applying."""
+    position = detail_number(F.col("ed"), "position").alias("position")
+    clicks = stored_clicks(tracking).select("uid", "job_id", "ts", "custom_track", "bid", position)
+    applications = stored_events(tracking, [CONVERSION])
+    return (
+        with_follow_up(clicks, applications, ["uid", "job_id"], apply_within, "converted")
+        .groupBy("position")
+        .agg(count_track(CLICK), click_spend(), F.count_if("converted").alias("converted_clicks"))
+        .withColumn("conversion_rate", F.col("converted_clicks") / F.col("clicks"))
+    )
+
+
 def traffic_by_referrer(tracking: DataFrame) -> DataFrame:
     """Rows, visitors, clicks and applications per referring host, with or without a job."""
     return tracking.groupBy(referrer_host(F.col("rl")).alias("host")).agg(

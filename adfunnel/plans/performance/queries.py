@@ -23,6 +23,11 @@ def company_spend_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return advertisers.spend_by_owner(*read_tables(spark, data_dir, "tracking", "jobs", "job_changes"))
 
 
+def deleted_job_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks that publishers charged for after a job had been deleted."""
+    return advertisers.clicks_after_deletion(*read_tables(spark, data_dir, "tracking", "job_changes"))
+
+
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel from the grand total down through campaigns and ad groups to jobs."""
     return campaigns.hierarchy_totals(read_table(spark, data_dir, "tracking"))
@@ -63,6 +68,11 @@ def device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.funnel_by_device(read_table(spark, data_dir, "tracking"))
 
 
+def ad_position_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What clicks cost and how often they lead to an application, by the ad's place in the result list."""
+    return channels.yield_by_position(read_table(spark, data_dir, "tracking"))
+
+
 def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that send visitors, clicks and applications."""
     return channels.traffic_by_referrer(read_table(spark, data_dir, "tracking"))

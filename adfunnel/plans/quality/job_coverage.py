@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.measures import click_spend
-from adfunnel.functions.web import detail_job_id
+from adfunnel.functions.web import detail_number
 from adfunnel.operators.events import stored_clicks, stored_events
 from adfunnel.operators.job_lookup import job_attributes, listed_jobs, with_company
 from adfunnel.schemas import FUNNEL_TRACKS
@@ -53,5 +53,5 @@ def unbillable_jobs(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
 def recovered_jobs(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each funnel event without a job, with the job and company that its event details name, if any."""
     jobless = tracking.where(F.col("job_id").isNull() & F.col("custom_track").isin(*FUNNEL_TRACKS))
-    named = jobless.select("create_time", "custom_track", detail_job_id(F.col("ed")).alias("recovered_job_id"))
+    named = jobless.select("create_time", "custom_track", detail_number(F.col("ed"), "jobId").alias("recovered_job_id"))
     return with_company(named.withColumn("job_id", F.col("recovered_job_id").cast("double")), jobs).drop("job_id")

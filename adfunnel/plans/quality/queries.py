@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adfunnel.plans.quality.column_profile import profile_columns
 from adfunnel.plans.quality.export_checks import key_conflicts, line_faults
 from adfunnel.plans.quality.job_coverage import recovered_jobs, repeated_jobs, unbillable_jobs
-from adfunnel.plans.quality.topic_audit import lateness_by_day, offset_gaps, reconcile
+from adfunnel.plans.quality.topic_audit import lateness_by_day, offset_gaps, reconcile, replays_by_campaign
 from adfunnel.sources.tables import read_table, read_tables
 from adfunnel.sources.versioned_table import VersionedTable
 from adfunnel.sources.warehouse import Warehouse
@@ -40,6 +40,11 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_by_day(read_table(spark, data_dir, "topic_messages"))
 
 
+def replay_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much replayed messages inflate each campaign's daily figures in a report that counts them."""
+    return replays_by_campaign(read_table(spark, data_dir, "topic_messages"))
+
+
 def store_topic_reconciliation(
     spark: SparkSession, data_dir: str, first_date: date = date(2024, 3, 25), last_date: date = date(2024, 3, 31)
 ) -> DataFrame:

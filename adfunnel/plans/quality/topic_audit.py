@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.operators.events import decode_messages, timed_rows
+from adfunnel.functions.measures import is_track
+from adfunnel.operators.events import decode_messages, distinct_sendings, fill_missing, timed_rows, usable_messages
 from adfunnel.operators.sequences import Sequences
-from adfunnel.schemas import EVENT_FIELDS
+from adfunnel.schemas import CLICK, EVENT_FIELDS
 from adfunnel.scratch import materialize
 
 
@@ -47,6 +48,19 @@ def lateness_by_day(messages: DataFrame) -> DataFrame:
     )
 
 
+def replays_by_campaign(messages: DataFrame) -> DataFrame:
+    """Per campaign and event date: the messages and spend that the report counts, and the part due to replays."""
+    events = fill_missing(distinct_sendings(usable_messages(messages)))
+    sent, replays = F.col("sendings"), F.col("sendings") - F.col("events")
+    cost = F.when(is_track(CLICK), F.col("bid")).otherwise(0.0)
+    return events.groupBy("campaign_id", F.to_date("ts").alias("dates")).agg(
+        F.sum(sent).alias("messages"),
+        F.sum(replays).alias("replays"),
+        F.sum(sent * cost).alias("spend"),
+        F.sum(F.when(replays > 0, replays * cost).otherwise(0.0)).alias("replayed_spend"),
+    )
+
+
 def reconcile(tracking: DataFrame, messages: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """Per date and job, how many stored events are `missing` from the topic and how many messages are `surplus`.
 

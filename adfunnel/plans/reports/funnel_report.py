@@ -11,7 +11,6 @@ from adfunnel.operators.funnel import DEFAULT_SOURCE, METRICS, conform_report, f
 from adfunnel.operators.job_lookup import with_company
 from adfunnel.plans.ingest.raw_events import import_exports
 from adfunnel.schemas import EVENT_VALUES
-from adfunnel.sources.raw_table import event_date
 from adfunnel.sources.warehouse import Warehouse
 
 
@@ -43,7 +42,6 @@ def load_and_refresh(lines: DataFrame, warehouse: Warehouse, jobs: DataFrame) ->
 
     A key fixes its row's time, so a correction never moves an event to another date.
     """
-    loaded = import_exports(lines, warehouse.raw_events, warehouse.rejected_lines)
-    dates = warehouse.batch_report.dates_of(loaded.select(event_date().alias("dates")))
+    dates = import_exports(lines, warehouse.raw_events, warehouse.rejected_lines)
     rebuild_report(warehouse, jobs, dates)
     return dates

@@ -10,7 +10,7 @@ from adfunnel.operators.events import stored_events, timed_rows
 from adfunnel.operators.keyed import join_lookup
 from adfunnel.operators.sequences import Sequences, with_follow_up
 from adfunnel.plans.visitors.sessions import SESSION_GAP_SECONDS
-from adfunnel.schemas import CLICK, CONVERSION, QUALIFIED
+from adfunnel.schemas import CLICK, CONVERSION, QUALIFIED, UNQUALIFIED
 from adfunnel.scratch import materialize
 
 WEEK_SECONDS = 7 * 86_400
@@ -55,6 +55,28 @@ def ordered_funnel(tracking: DataFrame, apply_within: int = WEEK_SECONDS) -> Dat
     )
 
 
+def outcomes_by_job(tracking: DataFrame) -> DataFrame:
+    """Per job, its applicants by their latest verdict; the report instead counts every verdict, even overruled ones.
+
+    An applicant is a visitor with an application or a verdict. `conflicting` counts those with both verdicts; if
+    the two share a second, the rejection stands.
+    """
+    accepted, rejected = F.col(QUALIFIED), F.col(UNQUALIFIED)
+    applicants = (
+        stored_events(tracking.where(F.col("uid").isNotNull()), [CONVERSION, QUALIFIED, UNQUALIFIED])
+        .groupBy("job_id", "uid")
+        .agg(*[F.max(F.when(is_track(verdict), F.col("ts"))).alias(verdict) for verdict in (QUALIFIED, UNQUALIFIED)])
+    )
+    latest = F.greatest(accepted, rejected)
+    return applicants.groupBy("job_id").agg(
+        F.count("*").alias("applicants"),
+        F.count_if(~latest.eqNullSafe(rejected)).alias("qualified"),
+        F.count_if(latest == rejected).alias("unqualified"),
+        F.count_if(latest.isNull()).alias("pending"),
+        F.count_if(accepted.isNotNull() & rejected.isNotNull()).alias("conflicting"),
+    )
+
+
 def searches_by_term(tracking: DataFrame, apply_within: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per search term: searches, visitors, and the searches that the visitor followed with an application."""
     searches = (

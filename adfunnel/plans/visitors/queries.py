@@ -26,6 +26,11 @@ def ordered_application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.ordered_funnel(read_table(spark, data_dir, "tracking"))
 
 
+def applicant_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, how many applicants ended up qualified or unqualified, still wait, or got both verdicts."""
+    return journeys.outcomes_by_job(read_table(spark, data_dir, "tracking"))
+
+
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What job seekers search for, and which searches lead to applications."""
     return journeys.searches_by_term(read_table(spark, data_dir, "tracking"))

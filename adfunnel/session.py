@@ -33,6 +33,11 @@ _LAUNCH_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Let Spark drop a checkpoint once nothing refers to it; a stream makes new ones with every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and loops run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

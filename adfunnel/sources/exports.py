@@ -32,33 +32,38 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    origin = ("file_path", "file_name", "file_block_start", "file_modification_time")
+    origin = ("file_path", "file_block_start", "file_modification_time")
     return text.select(F.col("value").alias("line_text"), *[f"_metadata.{name}" for name in origin])
 
 
 def number_lines(text: DataFrame) -> DataFrame:
     """Number freshly read lines within their files, although a large file is read in many blocks at once.
 
-    A file's `load_date` is the last yyyy-MM-dd in its path, or else the day it was written. `line_id` is a
-    struct that orders lines by path, then position.
+    `line_id` is a struct that orders lines by path, then position.
     """
     block = ["file_path", "file_block_start"]
     lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     lines_before = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
-    named_date = F.regexp_extract("file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
     blocks = (
         lines.groupBy(*block, "file_modification_time")
         .agg(F.min("position").alias("first"), F.count("*").alias("size"))
-        .select(
-            *block,
-            (lines_before - F.col("first")).alias("shift"),
-            F.coalesce(named_date, F.to_date("file_modification_time")).alias("load_date"),
-        )
+        .select(*block, (lines_before - F.col("first")).alias("shift"), _load_date(), _file_name())
     )
     numbered = lines.join(blocks, block).withColumn("line_no", F.col("position") + F.col("shift"))
     return numbered.withColumn("line_id", F.struct("file_path", "line_no")).select(EXPORT_LINES.names)
 
 
+def _load_date() -> Column:
+    """That of a folder `load_date=yyyy-MM-dd`, else the last date in the path, else the day the file was written."""
+    named = [F.regexp_extract("file_path", rf".*{lead}(\d{{4}}-\d\d-\d\d)", 1) for lead in ("/load_date=", "")]
+    return F.coalesce(*[text.try_cast("date") for text in named], F.to_date("file_modification_time")).alias("load_date")
+
+
+def _file_name() -> Column:
+    """Spark gives paths as URIs, which have percent escapes but in which a plus sign is just that."""
+    return F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold a row: all but each file's header and the empty ones."""
     return lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))

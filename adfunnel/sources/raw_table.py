@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from adfunnel.functions.event_time import key_time
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.schemas import TRACKING
-from adfunnel.sources.versioned_table import VersionedTable
+from adfunnel.scratch import materialize
+from adfunnel.sources.versioned_table import VersionedTable, distinct_dates
 
 
 def event_date() -> Column:
@@ -18,11 +19,13 @@ def event_date() -> Column:
 
 
 class RawTable(Protocol):
+    """What the jobs need of a store for raw events."""
+
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some event dates."""
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with distinct keys, each replacing a stored row of its key whole, nulls included."""
+    def upsert(self, rows: DataFrame) -> list[str]:
+        """Insert rows with distinct keys, each replacing a stored row whole; return their event dates."""
 
 
 class ParquetRawTable:
@@ -37,17 +40,15 @@ class ParquetRawTable:
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         return self._table.read(dates).drop("event_date")
 
-    def upsert(self, rows: DataFrame) -> None:
-        self._table.upsert(rows.withColumn("event_date", event_date()), ["create_time"])
+    def upsert(self, rows: DataFrame) -> list[str]:
+        return self._table.upsert(rows.withColumn("event_date", event_date()), ["create_time"])
 
     def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Upsert rows that may come out of turn: per key, the row greatest in `order` stays, stored or new."""
-        rows = rows.withColumn("event_date", event_date())
-        if self._table.create(rows):
-            return
-        if dates := self._table.dates_of(rows):
-            candidates = self._table.read(dates).unionByName(rows, allowMissingColumns=True)
-            self._table.replace(latest_per_key(candidates, ["create_time"], order), dates)
+        self._table.merge(
+            rows.withColumn("event_date", event_date()),
+            lambda stored, added: latest_per_key(stored.union(added), ["create_time"], order),
+        )
 
 
 class CassandraRawTable:
@@ -66,5 +67,7 @@ class CassandraRawTable:
         rows = self.spark.read.load(format=self._FORMAT, **self.options).select(TRACKING.names)
         return rows if dates is None else rows.where(event_date().cast("string").isin(list(dates)))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame) -> list[str]:
+        rows = materialize(rows)
         rows.write.save(format=self._FORMAT, mode="append", **self.options)
+        return distinct_dates(rows, event_date())

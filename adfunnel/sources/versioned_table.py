@@ -7,11 +7,10 @@ midway leaves the previous version intact. A table takes one writer at a time an
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adfunnel.sources.append_table import empty_frame
@@ -31,6 +30,21 @@ class Batch(NamedTuple):
         return f"{self.stream}-{self.number:09d}"
 
 
+class _Version(NamedTuple):
+    """What a version file holds: the columns, the folder of each date and each stream's last written batch."""
+
+    number: int
+    schema: dict
+    folders: dict[str, str]
+    batches: dict[str, int]
+
+
+def distinct_dates(rows: DataFrame, date: Column | str) -> list[str]:
+    """The dates that `rows` fall on, as tables name them. The list is bounded by the calendar, not by the rows."""
+    dates = rows.select(date).distinct().toDF("date").selectExpr("string(date)")
+    return [text or _NO_DATE for (text,) in dates.collect()]
+
+
 class VersionedTable:
     """A table at `path`, divided by `date_column` if one is given."""
 
@@ -55,28 +69,20 @@ class VersionedTable:
         return self.version() > 0
 
     def folders(self) -> dict[str, str]:
-        """The folders in use, relative to the table, by date. All others belong to past versions."""
-        return self._state()["folders"]
+        """The folders in use, relative to the table, by date. No current reader needs any other."""
+        return self._current().folders
 
     def has(self, batch: Batch) -> bool:
         """Whether a write for this micro-batch was completed."""
-        return self._state()["batches"].get(batch.stream, -1) >= batch.number
-
-    def dates_of(self, rows: DataFrame) -> list[str]:
-        """The dates that `rows` fall on. The list is bounded by the calendar, not by the rows."""
-        dates = rows.select(self.date_column).distinct().select(F.col(self.date_column).cast("string"))
-        return [date or _NO_DATE for (date,) in dates.collect()]
+        return self._current().batches.get(batch.stream, -1) >= batch.number
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current version, or only some dates of it. Later writes do not affect the result."""
-        state = self._state()
-        if not state["version"]:
+        current = self._current()
+        if not current.number:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        paths = [f"{self.path}/{at}" for date, at in state["folders"].items() if dates is None or date in dates]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
+        folders = [folder for date, folder in current.folders.items() if dates is None or date in dates]
+        return self._scan(folders, StructType.fromJson(current.schema))
 
     def create(self, rows: DataFrame) -> bool:
         """Write `rows` unless the table exists, and say whether they were written."""
@@ -87,36 +93,55 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, dates: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put `rows` in place of the whole table, or of `dates`; a date left without rows vanishes."""
-        state = self._state()
-        folders = self._write(rows)
-        if dates is not None:
-            if strays := folders.keys() - dates:
-                raise ValueError(f"rows lie outside the dates to replace: {sorted(strays)}")
-            folders |= {date: at for date, at in state["folders"].items() if date not in dates}
-        state = {
-            "version": state["version"] + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders,
-            "batches": state["batches"] | ({batch.stream: batch.number} if batch else {}),
-        }
-        self._versions.add_text(_file_name(state["version"]), json.dumps(state))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows` in place of the stored rows with their non-null keys, rewriting only their dates.
-
-        A key must always fall on the same date. `rows` are read several times; materialize costly ones.
+        current = self._current()
+        written = self._write(rows)
+        if dates is not None and (strays := written.keys() - dates):
+            raise ValueError(f"rows lie outside the dates to replace: {sorted(strays)}")
+        self._commit(current, rows.schema, current.folders if dates is None else dates, written, batch)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
+    ) -> list[str]:
+        """Add `rows`, creating the table if need be, and return their dates.
+
+        `rows` are computed once and written by date, which is all that a new date takes. A date that has rows
+        already gets `combine(stored, added)`. Columns that either side lacks are null.
         """
-        if self.create(rows):
-            return
-        if dates := self.dates_of(rows):
-            stored = self.read(dates)
-            kept = stored.join(rows, list(keys), "left_anti").select(stored.columns)
-            self.replace(kept.unionByName(rows, allowMissingColumns=True), dates)
-
-    def _state(self) -> dict:
-        if version := self.version():
-            return json.loads(self._versions.read_text(_file_name(version)))
-        return {"version": 0, "folders": {}, "batches": {}}
+        current = self._current()
+        fields = [*StructType.fromJson(current.schema), *rows.schema]
+        schema = StructType(list({field.name: field for field in fields}.values()))
+        written = self._write(rows)
+        dates = sorted(written)
+        if shared := written.keys() & current.folders.keys():
+            stored = self._scan([current.folders[date] for date in shared], schema)
+            added = self._scan([written.pop(date) for date in shared], schema)
+            written |= self._write(combine(stored, added))
+        self._commit(current, schema, dates, written, batch)
+        return dates
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """`merge` rows in place of the stored ones with their non-null keys. A key must keep to one date."""
+        return self.merge(rows, lambda stored, added: stored.join(added, list(keys), "left_anti").unionByName(added))
+
+    def _current(self) -> _Version:
+        if number := self.version():
+            return _Version(**json.loads(self._versions.read_text(_file_name(number))))
+        return _Version(0, StructType().jsonValue(), {}, {})
+
+    def _commit(
+        self, base: _Version, schema: StructType, dates: Collection[str], written: dict[str, str], batch: Batch | None
+    ) -> None:
+        """Add the version after `base`, with `written` in place of `dates`. Fails if another writer was first."""
+        kept = {date: folder for date, folder in base.folders.items() if date not in dates}
+        batches = base.batches | ({batch.stream: batch.number} if batch else {})
+        version = _Version(base.number + 1, schema.jsonValue(), kept | written, batches)
+        self._versions.add_text(_file_name(version.number), json.dumps(version._asdict()))
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name = f"write=w{uuid.uuid4().hex}"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from adfunnel.operators.events import decode_messages, reject_reason
 from adfunnel.plans.ingest.raw_events import quarantine_lines
 from adfunnel.schemas import EVENT_FIELDS, TOPIC
-from adfunnel.scratch import materialize
 from adfunnel.sources.append_table import AppendTable, empty_frame
 from adfunnel.sources.exports import LINE_ORDER, number_lines, winning_rows
 from adfunnel.sources.raw_table import ParquetRawTable
@@ -52,11 +51,12 @@ def start_export_ingest(
     a newer row, and a repeated batch changes nothing.
     """
 
-    def load(text: DataFrame, _: Batch | None = None) -> None:
+    def load(text: DataFrame, _: Batch) -> None:
         lines = number_lines(text)
         quarantine_lines(lines, quarantine)
-        raw_events.keep_latest(materialize(winning_rows(lines)), LINE_ORDER)
+        raw_events.keep_latest(winning_rows(lines), LINE_ORDER)
 
     if not raw_events.version():
-        load(empty_frame(export_files.sparkSession, export_files.schema))
+        no_lines = number_lines(empty_frame(export_files.sparkSession, export_files.schema))
+        raw_events.upsert(winning_rows(no_lines).limit(0))
     return for_each_batch(export_files, load, settings)

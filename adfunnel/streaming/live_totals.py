@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adfunnel.functions.measures import TOTALS, funnel_totals, summed
 from adfunnel.operators.events import topic_events
 from adfunnel.schemas import TOPIC
-from adfunnel.scratch import materialize
 from adfunnel.sources.append_table import empty_frame
 from adfunnel.sources.versioned_table import Batch, VersionedTable
 from adfunnel.streaming.runtime import StreamJob, StreamSettings, for_each_batch
@@ -21,16 +20,16 @@ def _hourly_totals(messages: DataFrame) -> DataFrame:
     return hours.agg(*funnel_totals()).withColumn("dates", F.to_date("hour_start"))
 
 
+def _added_up(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    return stored.union(increments).groupBy("job_id", "hour_start", "dates").agg(*summed(*TOTALS))
+
+
 def start_hourly_totals(messages: DataFrame, table: VersionedTable, settings: StreamSettings) -> StreamJob:
     """Keep the funnel per `job_id` and `hour_start` current in `table`, which is divided by `dates`."""
 
     def add(batch_messages: DataFrame, batch: Batch) -> None:
-        if table.has(batch):
-            return
-        increments = materialize(_hourly_totals(batch_messages))
-        dates = table.dates_of(increments)
-        hours = table.read(dates).unionByName(increments).groupBy("job_id", "hour_start", "dates")
-        table.replace(hours.agg(*summed(*TOTALS)), dates, batch)
+        if not table.has(batch):
+            table.merge(_hourly_totals(batch_messages), _added_up, batch)
 
     table.create(_hourly_totals(empty_frame(table.spark, TOPIC)))
     return for_each_batch(messages, add, settings)

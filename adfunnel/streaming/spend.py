@@ -11,7 +11,7 @@ from adfunnel.operators.events import topic_events
 from adfunnel.schemas import CLICK
 from adfunnel.scratch import materialize
 from adfunnel.sources.append_table import AppendTable
-from adfunnel.sources.versioned_table import Batch, VersionedTable
+from adfunnel.sources.versioned_table import Batch, VersionedTable, distinct_dates
 from adfunnel.streaming.runtime import StreamJob, StreamSettings, for_each_batch
 from adfunnel.streaming.watermark import WAIT, duration, event_time, with_clock
 
@@ -54,7 +54,7 @@ class SpendAlerts:
             return
         per_second = topic_events(messages, [CLICK]).groupBy("campaign_id", F.to_date("ts").alias("dates"), "ts")
         steps = materialize(per_second.agg(F.sum("bid").alias("spend"), F.count("*").alias("clicks")))
-        dates = self.totals.dates_of(steps)
+        dates = distinct_dates(steps, "dates")
         steps = steps.withColumn("peak", F.lit(None).cast("double"))
         if self.totals.exists():
             # A stored total has no ts, so it comes first in its campaign's day.

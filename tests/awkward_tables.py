@@ -60,7 +60,7 @@ _BROWSER_VALUES = {
     "ed": [
         *['{"jobId":2}', '{"jobId":"003"}', '{"jobId":2.0}', '{"jobId":-2}', '{"jobId":" 2"}', '{"jobid":2}'],
         *['{"jobId":2', '{"x":{"jobId":2}}', '[{"jobId":2}]', '{"jobId":1234567890123456}', '{"jobId":"٢"}', None],
-        *['{"jobId":1e1}', '{"jobId":2} x', "{'jobId':2}", '{ "jobId" : 77 } '],
+        *['{"jobId":1e1}', '{"jobId":2} x', "{'jobId':2}", '{ "jobId" : 77, "position" : 3 } '],
     ],
 }
 _BAD_KEYS = ["", "no key", "00000000-0000-4000-8000-000000000000", " " + key_at(0), key_at(0) + "0"]

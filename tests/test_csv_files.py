@@ -22,10 +22,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, setting,
 def test_the_load_date_comes_from_the_path_or_else_the_file(spark, tmp_path):
     write_export(tmp_path / "2024-04-01" / "a.csv", [])
     write_export(tmp_path / "2024-04-01" / "b-2024-04-02.csv", [])
-    write_export(tmp_path / "c.csv", [])
-    os.utime(tmp_path / "c.csv", (0, at(0).timestamp()))
-    loads = dict(sorted_rows(read_export_files(spark, str(tmp_path)).select("file_name", "load_date")))
-    assert loads == {"a.csv": date(2024, 4, 1), "b-2024-04-02.csv": date(2024, 4, 2), "c.csv": at(0).date()}
+    write_export(tmp_path / "load_date=2024-04-03" / "c-2024-04-02.csv", [])
+    write_export(tmp_path / "d 1+1%.csv", [])
+    os.utime(tmp_path / "d 1+1%.csv", (0, at(0).timestamp()))
+    assert sorted_rows(read_export_files(spark, str(tmp_path)).select("file_name", "load_date")) == [
+        ("a.csv", date(2024, 4, 1)),
+        ("b-2024-04-02.csv", date(2024, 4, 2)),
+        ("c-2024-04-02.csv", date(2024, 4, 3)),
+        ("d 1+1%.csv", at(0).date()),
+    ]
 
 
 def test_the_last_line_of_the_latest_load_wins_whole(spark, tmp_path):

@@ -3,6 +3,7 @@
 import math
 import uuid
 from datetime import datetime
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -74,7 +75,7 @@ def test_invalid_keys_have_no_time(spark):
             },
         ),
         (
-            web.detail_job_id,
+            partial(web.detail_number, name="jobId"),
             {
                 '{"jobId": 12}': 12,
                 '{"jobId": "007"}': 7,

@@ -1,5 +1,7 @@
 """Every query with an SQL statement beside it returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adfunnel.catalog import QUERIES
@@ -7,13 +9,29 @@ from adfunnel.sql_specs import load_sql, spec_files
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results that the selected tests need. Small queries mostly wait for planning, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_files()])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(load_sql(name), data_dir))
+def test_query_matches_its_sql(request, results, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(load_sql(name), request.getfixturevalue(tables)))
 
 
+@pytest.mark.parametrize("tables", ["empty_data"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in spec_files()])
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_query_without_sql_gives_no_rows_for_no_input(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
