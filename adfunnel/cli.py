@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.catalog import QUERIES
 from adfunnel.operators.funnel import DEFAULT_SOURCE
-from adfunnel.plans.ingest.publishing import import_and_publish, publish_table
+from adfunnel.plans.ingest.publishing import import_and_publish, publish_raw_events
 from adfunnel.plans.ingest.raw_events import import_exports
 from adfunnel.plans.reports.funnel_report import load_and_refresh, rebuild_report
 from adfunnel.schemas import REPORT
@@ -33,6 +34,8 @@ from adfunnel.streaming.watermark import WAIT
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that `argv`, or else the process's arguments, name."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("adfunnel").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -58,8 +61,7 @@ def _import_jobs(options: Namespace) -> None:
 
 def _publish(options: Namespace) -> None:
     """Publish every raw event to the topic."""
-    warehouse = _warehouse(options)
-    publish_table(warehouse.raw_events.read(), warehouse.topic, warehouse.unpublished_rows, options.run_name)
+    publish_raw_events(_warehouse(options), options.run_name)
 
 
 def _daily(options: Namespace) -> None:

@@ -15,7 +15,7 @@ _TICKS_PER_SECOND = 1e7
 
 def is_valid_key(key: Column) -> Column:
     """Whether `key` is exactly a version 1 UUID, in either case. Never null."""
-    return key.isNotNull() & key.rlike(_TIME_UUID)
+    return F.coalesce(key.rlike(_TIME_UUID), F.lit(False))
 
 
 def valid_key_time(key: Column) -> Column:

@@ -30,14 +30,9 @@ def _parsed_value() -> Column:
     return F.from_json(F.try_validate_utf8(F.col("msg_value").cast("string")), MESSAGE)
 
 
-def message_member(name: str) -> Column:
-    """One member of `msg_value` as sent, for when the others are not needed."""
-    return _parsed_value()[name]
-
-
 def message_time() -> Column:
-    """The event time in `msg_value`, if it has one."""
-    return F.transform(F.array(message_member("ts")), parse_time)[0]
+    """The event time in `msg_value`, if it has one. Going through an array makes Spark parse only once."""
+    return F.transform(F.array(_parsed_value()["ts"]), parse_time)[0]
 
 
 def message_members(messages: DataFrame) -> DataFrame:
@@ -88,7 +83,7 @@ def priced_clicks(tracking: DataFrame) -> DataFrame:
     return stored_clicks(tracking.where(is_number("bid")))
 
 
-def may_be_on(tracks: Sequence[str]) -> Column:
+def _may_be_on(tracks: Sequence[str]) -> Column:
     """A test of `msg_value` that is far cheaper than parsing it and passes every message on one of `tracks`.
 
     JSON can spell a track only with its own letters or with Unicode escapes.
@@ -99,7 +94,7 @@ def may_be_on(tracks: Sequence[str]) -> Column:
 
 def job_messages(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS) -> DataFrame:
     """The decoded messages with a job and one of `tracks`, values as sent."""
-    return decode_messages(messages.where(may_be_on(tracks))).where(on_job_tracks(tracks))
+    return decode_messages(messages.where(_may_be_on(tracks))).where(on_job_tracks(tracks))
 
 
 def usable_messages(messages: DataFrame, tracks: Sequence[str] = FUNNEL_TRACKS) -> DataFrame:

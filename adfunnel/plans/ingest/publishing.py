@@ -1,5 +1,7 @@
 """Publish raw events to the topic as JSON messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,13 +26,19 @@ def publish_table(tracking: DataFrame, topic: Topic, quarantine: BatchTarget, pu
     topic.publish(encode_messages(tracking), publication)
 
 
+def publish_raw_events(warehouse: Warehouse, run_name: str) -> None:
+    """Publish the warehouse's whole raw table, unless the run `run_name` has done so."""
+    publish = partial(publish_table, warehouse.raw_events.read(), warehouse.topic, warehouse.unpublished_rows, run_name)
+    warehouse.once(run_name, "publish", publish)
+
+
 def import_and_publish(lines: DataFrame, warehouse: Warehouse, run_name: str) -> None:
     """The daily run: import the exports and, once that has succeeded, publish the whole raw table.
 
     After a stop at any point, start it again under the same `run_name`, such as the day's date.
     """
-    import_exports(lines, warehouse.raw_events, warehouse.rejected_lines)
-    publish_table(warehouse.raw_events.read(), warehouse.topic, warehouse.unpublished_rows, run_name)
+    warehouse.once(run_name, "import", partial(import_exports, lines, warehouse.raw_events, warehouse.rejected_lines))
+    publish_raw_events(warehouse, run_name)
 
 
 def changed_events(rows: DataFrame, published: DataFrame) -> DataFrame:

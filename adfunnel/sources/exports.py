@@ -56,7 +56,8 @@ def number_lines(text: DataFrame) -> DataFrame:
 def _load_date() -> Column:
     """That of a folder `load_date=yyyy-MM-dd`, else the last date in the path, else the day the file was written."""
     named = [F.regexp_extract("file_path", rf".*{lead}(\d{{4}}-\d\d-\d\d)", 1) for lead in ("/load_date=", "")]
-    return F.coalesce(*[text.try_cast("date") for text in named], F.to_date("file_modification_time")).alias("load_date")
+    written = F.to_date("file_modification_time")
+    return F.coalesce(*[text.try_cast("date") for text in named], written).alias("load_date")
 
 
 def _file_name() -> Column:
@@ -79,21 +80,21 @@ def cell_count() -> Column:
     return F.regexp_count(F.regexp_replace("line_text", _QUOTED_CELL, ""), F.lit(",")) + 1
 
 
-def line_key() -> Column:
+def _line_key() -> Column:
     """A line's `create_time` cell. Only a line that quotes one of its first two cells needs the parser."""
     head = F.substring_index("line_text", ",", 2)
-    plain = F.nullif(F.split_part(head, F.lit(","), F.lit(2)), F.lit(""))
-    return F.when(head.contains('"'), cells()["create_time"]).otherwise(plain)
+    plain = F.substring_index(head, ",", -1)
+    return F.when(head.contains('"'), cells()["create_time"]).when(head.contains(","), plain)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The data lines that cannot be stored, for lack of a valid key."""
-    return data_lines(lines).where(~is_valid_key(line_key()))
+    return data_lines(lines).where(~is_valid_key(_line_key()))
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """The data lines with a valid key, which is added in lower case as `create_time`."""
-    return data_lines(lines).where(is_valid_key(line_key())).withColumn("create_time", F.lower(line_key()))
+    return data_lines(lines).where(is_valid_key(_line_key())).withColumn("create_time", F.lower(_line_key()))
 
 
 def parse_lines(keyed: DataFrame) -> DataFrame:

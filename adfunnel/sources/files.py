@@ -2,18 +2,36 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def unsplittable_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows if `path` is a single Parquet file with a single row group; else 0."""
+    location, system = _locate(spark, path)
+    if not system.isFile(location):
+        return 0
+    with closing(getattr(spark._jvm, _PARQUET_READER).open(system.getConf(), location)) as reader:
+        return reader.getRecordCount() if reader.getRowGroups().size() == 1 else 0
+
 
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, _HADOOP_PATH)
+        self._root, self._system = _locate(spark, self.path)
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -51,17 +69,11 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         def write(path: str) -> None:
-            stream = self._system.create(self._hadoop_path(path), False)
-            try:
+            with closing(self._system.create(self._hadoop_path(path), False)) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
 
         self.add(name, write)
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._hadoop_path(self.child(name)))
-        try:
+        with closing(self._system.open(self._hadoop_path(self.child(name)))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from adfunnel import schemas
 from adfunnel.session import configure
+from adfunnel.sources.files import unsplittable_rows
 
 LAYOUTS = {
     "tracking": schemas.TRACKING,
@@ -15,6 +16,9 @@ LAYOUTS = {
     "job_changes": schemas.JOB_CHANGES,
 }
 
+# Parsing fewer messages than this is not worth a task of its own.
+_MESSAGES_PER_TASK = 20_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -22,7 +26,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `LAYOUTS`. The session is configured on the way."""
-    return configure(spark).read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    rows = configure(spark).read.schema(LAYOUTS[name]).parquet(path)
+    return _dealt_out(rows, path) if name == "topic_messages" else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -31,4 +37,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at or anywhere under `path` as a stream, starting with those already there."""
-    return configure(spark).readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return configure(spark).readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def _dealt_out(messages: DataFrame, path: str) -> DataFrame:
+    """Spread messages that one task would have to parse alone. Files that Spark can split stay as they are read."""
+    spark = messages.sparkSession
+    tasks = min(unsplittable_rows(spark, path) // _MESSAGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return messages.repartition(tasks, "msg_offset") if tasks > 1 else messages

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from adfunnel.schemas import TOPIC
 from adfunnel.sources.append_table import AppendTable
+from adfunnel.sources.files import Folder
 from adfunnel.sources.tables import stream_parquet
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def read(self) -> DataFrame:
         """Every message that the topic holds, in the layout `TOPIC`."""
 
@@ -26,12 +29,15 @@ class FolderTopic:
     """A topic in a folder. A publication appears whole and only once; its messages get no offsets."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, TOPIC)
+        self._folder, self._table = Folder(spark, path), AppendTable(spark, path, TOPIC)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def read_stream(self) -> DataFrame:
+        # A consumer may start before the first publication.
+        if not self._folder.exists():
+            self._folder.create()
         return stream_parquet(self._table.spark, self._table.path, TOPIC)
 
     def publish(self, messages: DataFrame, publication: str) -> None:

@@ -1,5 +1,8 @@
 """Where the tables that the main jobs keep lie under one root folder."""
 
+import logging
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -10,10 +13,13 @@ from adfunnel.scratch import scratch_folder
 from adfunnel.session import configure
 from adfunnel.sources.append_table import AppendTable
 from adfunnel.sources.database import DatabaseJobs, DatabaseReport
+from adfunnel.sources.files import Folder
 from adfunnel.sources.raw_table import ParquetRawTable, RawTable
 from adfunnel.sources.topics import FolderTopic, Topic
 from adfunnel.sources.versioned_table import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 _UNPUBLISHED_ROWS = StructType([TRACKING[name] for name in ("create_time", *EVENT_VALUES)])
 
 
@@ -61,3 +67,15 @@ class Warehouse:
     def dated_table(self, name: str) -> VersionedTable:
         """A further table, divided by its `dates` column."""
         return VersionedTable(self.spark, self.path(name), "dates")
+
+    def once(self, run_name: str, step: str, work: Callable[[], object]) -> None:
+        """Do a step of a named run unless it has finished before. One that failed is done again from its start."""
+        if not re.fullmatch(r"\w[\w.-]*", run_name):
+            raise ValueError(f"a run name may hold only letters, digits, '_', '.' and '-': {run_name!r}")
+        finished = Folder(self.spark, self.path(f"runs/{run_name}"))
+        if finished.has(step):
+            _log.info("run %s: %s had finished already", run_name, step)
+            return
+        work()
+        finished.add_text(step, "")
+        _log.info("run %s: %s finished", run_name, step)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.event_time import key_time
 from adfunnel.functions.measures import TOTALS
-from adfunnel.operators.events import may_be_on, message_member, message_time
+from adfunnel.operators.events import message_time
 from adfunnel.plans.ingest.job_table import EDITED_COLUMNS, apply_changes
 from adfunnel.schemas import EVENT_VALUES, FUNNEL_TRACKS, REPORT_COUNTS, REPORT_KEYS
 from adfunnel.scratch import materialize
@@ -155,9 +155,8 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_separate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One funnel from four streams, one per track, none of which can stall the others."""
-    topic, track_sent = _archived_topic(spark, data_dir), message_member("custom_track")
-    streams = [topic.read_stream().where(may_be_on([track]) & (track_sent == track)) for track in FUNNEL_TRACKS]
-    return _appended(merged_funnel(streams))
+    topic = _archived_topic(spark, data_dir)
+    return _appended(merged_funnel({track: topic.read_stream() for track in FUNNEL_TRACKS}))
 
 
 def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

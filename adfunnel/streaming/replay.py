@@ -58,17 +58,14 @@ class Replay:
 
     def run_and_log_drops(self, job: StreamJob, log: Folder) -> None:
         """Like `run`, leaving in `log` a JSON file per delivery: its rows, and the groups dropped as late."""
-        (query,) = job.queries
-        last_batch = -1
         with job:
             for delivery in self.pending():
                 self.deliver(job, delivery)
-                batches = [p for p in query.recentProgress if p.batchId > last_batch and "addBatch" in p.durationMs]
-                last_batch = max((progress.batchId for progress in batches), default=last_batch)
+                batches = job.new_progress()
                 entry = {
                     "delivery": delivery,
-                    "input_rows": sum(progress.numInputRows for progress in batches),
-                    "late_groups": sum(s.numRowsDroppedByWatermark for p in batches for s in p.stateOperators),
+                    "input_rows": sum(batch.input_rows for batch in batches),
+                    "late_groups": sum(batch.late_groups for batch in batches),
                 }
                 log.add_text(f"{delivery}.json", json.dumps(entry))
 

@@ -1,9 +1,11 @@
 """Starting, awaiting and stopping streams."""
 
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,8 @@ from adfunnel.session import configure
 from adfunnel.sources.append_table import BatchTarget
 from adfunnel.sources.versioned_table import Batch
 
+_log = logging.getLogger(__name__)
+
 DEFAULT_TRIGGER_SECONDS = 500
 
 
@@ -37,11 +41,20 @@ class StreamSettings:
         return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
 
 
+class BatchProgress(NamedTuple):
+    """What a micro-batch read, and how many groups of its messages it dropped as late."""
+
+    batch: Batch
+    input_rows: int
+    late_groups: int
+
+
 class StreamJob:
     """The running queries of one job. As a context manager, it stops them on exit."""
 
     def __init__(self, *queries: StreamingQuery):
         self.queries = queries
+        self._last_reported: dict[str, int] = {}
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -62,12 +75,25 @@ class StreamJob:
         for query in self.queries:
             query.processAllAvailable()
 
+    def new_progress(self) -> list[BatchProgress]:
+        """The micro-batches that have finished since the last call."""
+        finished = []
+        for progress in (progress for query in self.queries for progress in query.recentProgress):
+            batch = Batch(str(progress.id), progress.batchId)
+            if "addBatch" in progress.durationMs and batch.number > self._last_reported.get(batch.stream, -1):
+                self._last_reported[batch.stream] = batch.number
+                late_groups = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                finished.append(BatchProgress(batch, progress.numInputRows, late_groups))
+        return finished
+
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Log progress until all queries have ended. If one fails, stop the others and raise its error."""
         with self:
             running = self.queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                for progress in self.new_progress():
+                    _log.info("batch %s: %d rows read, %d groups dropped as late", *progress)
 
     def stop(self) -> None:
         for query in self.queries:

@@ -49,15 +49,17 @@ def test_cells_are_read_by_position_and_bad_ones_are_null(spark):
         f'"1","{key_at(0)}",NaN,""',
         f"2,{key_at(0)}",
         "3,no key,1.0",
+        key_at(0),
     ]
     lines = frame(spark, "tracking_csv", export_file(texts))
     parsed = sorted_rows(winning_rows(lines).select("bid", "bn"))
     assert parsed == [("NaN", None), (None, ' a "b", c '), (None, None)]
-    assert sorted_rows(rejected_lines(lines).select("line_no")) == [(4,)]
+    assert sorted_rows(rejected_lines(lines).select("line_no")) == [(4,), (5,)]
 
 
 def test_every_fault_of_a_line_is_listed(spark):
-    texts = [export_line(event(0, dt="a, b")), "x,", export_line(event(0)) + ",", export_line(event(0, create_time="k"))]
+    sound = export_line(event(0, dt="a, b"))
+    texts = [sound, "x,", f"{sound},", export_line(event(0, create_time="no key"))]
     faults = line_faults(frame(spark, "tracking_csv", export_file(texts)))
     assert sorted_rows(faults.select("line_no", "fault", "rejected")) == [
         (2, "bad_number", True),

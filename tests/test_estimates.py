@@ -23,7 +23,8 @@ def crowded_data(tmp_path_factory):
         return event(rng.randrange(10 * DAY), uid=str(rng.randrange(50_000 * publisher)), bid=rng.expovariate(1), **ids)
 
     sent = [message(0, job_id=int(rng.paretovariate(0.1)) % 10**9, publisher_id=n % 2) for n in range(60_000)]
-    return write_tables(tmp_path_factory.mktemp("crowded"), tracking=[click() for _ in range(150_000)], topic_messages=sent)
+    clicked = [click() for _ in range(150_000)]
+    return write_tables(tmp_path_factory.mktemp("crowded"), tracking=clicked, topic_messages=sent)
 
 
 @pytest.fixture(scope="module", params=["awkward_data", "crowded_data"])

@@ -53,6 +53,18 @@ def test_the_daily_run_publishes_only_after_the_import_and_only_once(warehouse,
         assert published_bids(warehouse.topic) == [3, 9]
 
 
+def test_a_finished_run_touches_no_store_again(warehouse, lines):
+    import_and_publish(lines, warehouse, "monday")
+    import_and_publish(lines, replace(warehouse, raw_events=out_of_service(), topic=out_of_service()), "monday")
+    import_and_publish(lines, warehouse, "tuesday")
+    assert published_bids(warehouse.topic) == [3, 3, 9, 9]
+
+
+def test_a_run_name_must_be_usable_as_a_folder_name(warehouse, lines):
+    with pytest.raises(ValueError, match="run name"):
+        import_and_publish(lines, warehouse, "../monday")
+
+
 def test_rows_without_a_time_are_quarantined_instead_of_published(spark, warehouse):
     rows = frame(spark, "tracking", [STORED, event(0, create_time="no key")])
     publish_table(rows, warehouse.topic, warehouse.unpublished_rows, "monday")

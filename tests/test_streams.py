@@ -99,10 +99,10 @@ def test_replays_count_once_across_restarts_and_are_then_forgotten(topic, counte
 
 
 def test_quiet_streams_hold_nothing_back(spark, topic, tmp_path):
-    deliver(tmp_path / "early", "topic_messages", [message(0, "conversion")])
-    deliver(tmp_path / "empty", "topic_messages", [])
-    quiet = [stream_parquet(spark, str(tmp_path / name), TOPIC) for name in ("early", "empty")]
-    closed = topic.append(lambda clicks: merged_funnel([clicks, *quiet]), message(0), message(500))
+    deliver(tmp_path / "conversion", "topic_messages", [message(0, "conversion")])
+    deliver(tmp_path / "qualified", "topic_messages", [])
+    quiet = {track: stream_parquet(spark, str(tmp_path / track), TOPIC) for track in ("conversion", "qualified")}
+    closed = topic.append(lambda clicks: merged_funnel({"click": clicks, **quiet}), message(0), message(500))
     assert sorted_rows(closed.select("ts", "clicks", "conversion")) == [(at(0), 1, 1)]
 
 
