@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.catalog import QUERIES
 from adfunnel.operators.funnel import DEFAULT_SOURCE
-from adfunnel.plans.ingest.publishing import import_and_publish, publish_raw_events
+from adfunnel.plans.ingest.publishing import ChangePublisher, import_and_publish, publish_raw_events
 from adfunnel.plans.ingest.raw_events import import_exports
 from adfunnel.plans.reports.funnel_report import load_and_refresh, rebuild_report
 from adfunnel.schemas import REPORT
 from adfunnel.session import build_session
 from adfunnel.sources.append_table import AppendTable
 from adfunnel.sources.database import Database, DatabaseJobs, DatabaseReport
-from adfunnel.sources.exports import read_export_files, stream_export_files
+from adfunnel.sources.exports import read_export_files, stream_export_files, winning_rows
 from adfunnel.sources.job_file import read_job_file
 from adfunnel.sources.raw_table import CassandraRawTable
 from adfunnel.sources.topics import FolderTopic, KafkaTopic
 from adfunnel.sources.warehouse import Warehouse
-from adfunnel.streaming.landing import start_export_ingest
+from adfunnel.streaming.landing import MessageRouter, start_export_ingest
+from adfunnel.streaming.live_totals import start_hourly_totals
 from adfunnel.streaming.report import ReportRules, exports_to_report, start_warehouse_report
 from adfunnel.streaming.runtime import DEFAULT_TRIGGER_SECONDS, StreamSettings
+from adfunnel.streaming.spend import DEFAULT_THRESHOLDS, SpendAlerts
 from adfunnel.streaming.watermark import WAIT
 
 
@@ -64,6 +66,13 @@ def _publish(options: Namespace) -> None:
     publish_raw_events(_warehouse(options), options.run_name)
 
 
+def _publish_changes(options: Namespace) -> None:
+    """Publish only those events of export files that this command has not sent in their present form."""
+    warehouse = _warehouse(options)
+    publisher = ChangePublisher(warehouse.spark, warehouse.path("change_feed"), warehouse.topic)
+    publisher.publish(winning_rows(_export_lines(options)))
+
+
 def _daily(options: Namespace) -> None:
     """Import export files, then publish the raw event table."""
     import_and_publish(_export_lines(options), _warehouse(options), options.run_name)
@@ -76,6 +85,27 @@ def _stream_report(options: Namespace) -> None:
     start_warehouse_report(warehouse, _stream_settings(options, warehouse.report_checkpoint), rules).wait()
 
 
+def _route_messages(options: Namespace) -> None:
+    """Stream the topic into a table of usable events and one of rejects with their reasons."""
+    warehouse = _warehouse(options)
+    router = MessageRouter(warehouse.topic.read_stream(), warehouse.path("events"), warehouse.path("rejects"))
+    router.start(_stream_settings(options, warehouse.path("checkpoints/routing"))).wait()
+
+
+def _hourly_totals(options: Namespace) -> None:
+    """Keep hourly totals per job current, however late a message comes."""
+    warehouse = _warehouse(options)
+    settings = _stream_settings(options, warehouse.path("checkpoints/hourly_totals"))
+    start_hourly_totals(warehouse.topic.read_stream(), warehouse.dated_table("hourly_totals"), settings).wait()
+
+
+def _spend_alerts(options: Namespace) -> None:
+    """Append an alert whenever a campaign's spend for the day reaches a threshold."""
+    warehouse = _warehouse(options)
+    watch = SpendAlerts(warehouse.spark, warehouse.path("spend"), options.thresholds)
+    watch.start(warehouse.topic.read_stream(), _stream_settings(options, warehouse.path("checkpoints/spend"))).wait()
+
+
 def _run_all(options: Namespace) -> None:
     """Go from export files and the job file to the funnel report in one run."""
     jobs = read_job_file(_session(options), options.job_file)
@@ -193,11 +223,16 @@ def _parser() -> ArgumentParser:
     command("watch-exports", _watch_exports, root, exports, stream)
     command("import-jobs", _import_jobs, root, job_file, stores)
     command("publish", _publish, root, run_name, stores)
+    command("publish-changes", _publish_changes, root, exports, stores)
     command("daily", _daily, root, exports, run_name, stores)
     report = command("stream-report", _stream_report, root, stream, stores)
     report.add_argument("--wait-seconds", type=int, default=WAIT.seconds, help="for stragglers; default: %(default)s")
     report.add_argument("--drop-replays", action="store_true", help="count a message that was sent again only once")
     report.add_argument("--source-label", default=DEFAULT_SOURCE, help="the column sources; default: %(default)s")
+    command("route-messages", _route_messages, root, stream, stores)
+    command("hourly-totals", _hourly_totals, root, stream, stores)
+    alerts = command("spend-alerts", _spend_alerts, root, stream, stores)
+    alerts.add_argument("--thresholds", nargs="+", type=int, default=DEFAULT_THRESHOLDS, help="default: %(default)s")
     command("run-all", _run_all, root, exports, job_file, run_name, stores)
     backfill = command("backfill", _backfill, root, stores)
     backfill.add_argument("--dates", nargs="+", type=date.fromisoformat, help="only these event dates")

@@ -26,6 +26,11 @@ def zero_if_missing(name: str) -> Column:
     return F.coalesce(F.nanvl(name, F.lit(0.0)), F.lit(0.0)) + 0.0
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """`value` moved into the range from `low` to `high`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def is_track(track: str) -> Column:
     """Whether the event is on exactly this track; case and white space matter."""
     return F.col("custom_track") == track

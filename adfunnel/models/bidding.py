@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.measures import count_track, is_finite, is_track, summed
+from adfunnel.functions.measures import clamp, count_track, is_finite, is_track, summed
 from adfunnel.operators.events import stored_clicks, stored_events
 from adfunnel.operators.job_lookup import job_attributes
 from adfunnel.operators.keyed import join_lookup
@@ -66,7 +66,7 @@ def recommend_bids(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
         _placement_yields(tracking, jobs)
         .withColumns({"current_spend": clicks * bid, "current_qualified": clicks * rate})
         .withColumn("elasticity", campaign_sum(elasticity * clicks) / campaign_sum(clicks))
-        .withColumn("factor", _clamp(merit, 1 / _MAX_STEP, _MAX_STEP))
+        .withColumn("factor", clamp(merit, 1 / _MAX_STEP, _MAX_STEP))
         .withColumn("overspend", campaign_sum(spend * factor ** (1 + elasticity)) / campaign_sum(spend))
         .withColumn("factor", factor / F.col("overspend") ** (1 / (1 + elasticity)))
         .select(
@@ -85,10 +85,6 @@ def recommend_bids(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def _shrunk_rate(qualified: Column, clicks: Column, expected_rate: Column) -> Column:
     return (qualified + _PRIOR_CLICKS * expected_rate) / (clicks + _PRIOR_CLICKS)
 
@@ -121,7 +117,7 @@ def _placement_yields(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
         lifts = cells.groupBy(key).agg((_shrunk_rate(qualified, clicks, overall) / overall).alias(f"{key}_lift"))
         rated = join_lookup(rated, lifts, [key])
     expected_rate = overall * F.col("publisher_id_lift") * F.coalesce("category_lift", F.lit(1.0))
-    elasticity = _clamp(F.coalesce("slope", F.lit(sum(_ELASTICITY_RANGE) / 2)), *_ELASTICITY_RANGE)
+    elasticity = clamp(F.coalesce("slope", F.lit(sum(_ELASTICITY_RANGE) / 2)), *_ELASTICITY_RANGE)
 
     def per_click(value: Column) -> Column:
         return F.try_divide(F.sum(value * F.col("clicks")), clicks)

@@ -6,59 +6,60 @@ from pyspark.sql import functions as F
 from adfunnel.functions.event_time import time_slot
 from adfunnel.operators.keyed import grand_total, join_lookup, top_per_key
 from adfunnel.operators.sequences import number_by_size
-from adfunnel.scratch import materialize
+from adfunnel.scratch import materialize, materialize_as_table
 
-# Jobs are related if a visitor first clicked them in one hour, at most this many jobs apart.
+# Two jobs go together each time that a visitor first clicks them in one hour, at most this many jobs apart.
 _CONTEXT = 3
-# The size of a job's neighbourhood in the nearest-neighbour model.
-_NEIGHBOURS = 20
-# Added to a job's count of relations, so that a few chance ones carry little weight.
+# Added to the times that a job went with any other, so that a few chance meetings give little confidence.
 _SHRINKAGE = 10
 _POPULARITY_WEIGHT = 0.3
 
 
-def recommend_jobs(clicks: DataFrame, places: int = 5) -> DataFrame:
-    """For each visitor in `clicks`, the best `places` of the clicked jobs that it has not clicked itself.
+def recommend_jobs(clicks: DataFrame, places: int = 5, min_confidence: float = 0.02) -> DataFrame:
+    """For each visitor in `clicks`, the best `places` of all the clicked jobs that it has not clicked itself.
 
-    A job scores its mean affinity to the visitor's jobs, plus a little for its share of all visits. Inside, jobs
-    go by their `rank` in popularity.
+    The model is a set of association rules from job to job, of at least `min_confidence`. A job scores the mean
+    confidence with which the visitor's jobs lead to it, plus a little for its share of all visits. The ranking is
+    exact: a job that no rule leads to can place only by popularity. Inside, jobs go by their `rank` in that.
     """
     visits = materialize(clicks.dropna(subset="uid").groupBy("uid", "job_id").agg(F.min("ts").alias("ts")))
-    jobs = materialize(number_by_size(visits.groupBy("job_id").count(), "job_id", "count", "rank"))
+    jobs = materialize_as_table(number_by_size(visits.groupBy("job_id").count(), "job_id", "count", "rank"))
     visits = materialize(visits.join(jobs, "job_id").select("uid", "ts", "rank"))
     visited = visits.groupBy("uid").agg(F.count("*").alias("visited"))
-    related = join_lookup(visits, _neighbours(visits), ["rank"], "inner")
+    suggested = join_lookup(visits, _rules(visits, min_confidence), ["rank"], "inner")
     candidates = (
-        related.select("uid", F.col("neighbour").alias("rank"), "affinity")
-        .unionByName(_fallbacks(visits, visited, places), allowMissingColumns=True)
+        suggested.select("uid", F.col("consequent").alias("rank"), "confidence")
+        .unionByName(_most_popular_unseen(visits, visited, places), allowMissingColumns=True)
         .unionByName(visits.select("uid", "rank", F.lit(True).alias("seen")), allowMissingColumns=True)
         .groupBy("uid", "rank")
-        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("seen").alias("seen"))
+        .agg(F.zeroifnull(F.sum("confidence")).alias("confidence"), F.count("seen").alias("seen"))
         .where(F.col("seen") == 0)
     )
     popularity = F.col("count") / grand_total(jobs, F.sum("count"))
     scored = join_lookup(candidates.join(jobs, "rank"), visited, ["uid"], "inner").select(
-        "uid", "job_id", (F.col("affinity") / F.col("visited") + _POPULARITY_WEIGHT * popularity).alias("score")
+        "uid", "job_id", (F.col("confidence") / F.col("visited") + _POPULARITY_WEIGHT * popularity).alias("score")
     )
     return top_per_key(scored, ["uid"], [F.desc("score"), "job_id"], places).select("uid", "place", "job_id", "score")
 
 
-def _neighbours(visits: DataFrame) -> DataFrame:
+def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
+    """From each job's `rank` to a `consequent`; the `confidence` is that one's share of what went with the job."""
     in_order = Window.partitionBy("uid", time_slot("ts", 3600)).orderBy("ts", "rank")
     around = [shift("rank", by).over(in_order) for shift in (F.lag, F.lead) for by in range(1, _CONTEXT + 1)]
-    relations = materialize(
+    meetings = materialize(
         visits.select("rank", F.array(*around).alias("around"))
-        .select("rank", F.explode("around").alias("neighbour"))
-        .dropna(subset="neighbour")
-        .groupBy("rank", "neighbour")
+        .select("rank", F.explode("around").alias("consequent"))
+        .dropna(subset="consequent")
+        .groupBy("rank", "consequent")
         .count()
     )
-    totals = relations.groupBy("rank").agg(F.sum("count").alias("total"))
-    nearest = top_per_key(relations, ["rank"], [F.desc("count"), "neighbour"], _NEIGHBOURS).join(totals, "rank")
-    return nearest.select("rank", "neighbour", (F.col("count") / (F.col("total") + _SHRINKAGE)).alias("affinity"))
+    totals = meetings.groupBy("rank").agg(F.sum("count").alias("total"))
+    confidence = (F.col("count") / (F.col("total") + _SHRINKAGE)).alias("confidence")
+    rules = join_lookup(meetings, totals, ["rank"], "inner").select("rank", "consequent", confidence)
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
-def _fallbacks(visits: DataFrame, visited: DataFrame, places: int) -> DataFrame:
+def _most_popular_unseen(visits: DataFrame, visited: DataFrame, places: int) -> DataFrame:
     """Ranks that are sure to include each visitor's most popular unseen jobs, however many it has seen.
 
     Each of those lies at most `places` behind the top of the ranking or behind a job that the visitor has seen.

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.measures import funnel_totals, is_finite
+from adfunnel.functions.measures import funnel_totals
 from adfunnel.operators.events import stored_events
 from adfunnel.scratch import materialize
 
@@ -14,6 +14,8 @@ FEATURES = ("log_clicks", "cost_per_click", "conversion_rate", "qualified_per_cl
 # A start that leaves more than this share of the variance unexplained is followed by another.
 _GOOD_FIT = 0.5
 _MAX_STARTS = 5
+# Squares of larger values would overflow.
+_MEASURABLE = 1e100
 
 
 def job_features(tracking: DataFrame) -> DataFrame:
@@ -42,8 +44,8 @@ def segment_jobs(tracking: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _standard_scores(jobs: DataFrame) -> tuple[list[Column], int]:
-    """Each feature's standard score, 0 where it is constant or not finite, and their total sum of squares."""
-    values = [F.when(is_finite(name), F.col(name)) for name in FEATURES]
+    """Each feature's standard score, 0 where it is constant or immeasurable, and their total sum of squares."""
+    values = [F.when(F.abs(name) < _MEASURABLE, F.col(name)) for name in FEATURES]
     moments = jobs.select([F.struct(F.avg(value), F.stddev_pop(value), F.count(value)) for value in values]).first()
     scores = [
         F.zeroifnull((value - mean) / spread) if spread else F.lit(0.0)

@@ -7,7 +7,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from adfunnel.functions.event_time import is_valid_key
 from adfunnel.functions.structs import digest, expand_once
 from adfunnel.schemas import EXPORT_CELLS, EXPORT_LINES, TRACKING
+from adfunnel.scratch import materialize
 from adfunnel.sources.exports import LINE_ORDER, cell_count, cells, data_lines, keyed_lines, parse_lines
+from adfunnel.sources.raw_table import event_date, on_event_dates
+from adfunnel.sources.versioned_table import distinct_dates
 
 _CELLS_AS_TEXT = StructType([StructField(name, StringType()) for name in EXPORT_CELLS.names])
 _NUMBER_CELLS = [field.name for field in EXPORT_CELLS if field.dataType != StringType()]
@@ -38,7 +41,10 @@ def line_faults(lines: DataFrame) -> DataFrame:
 
 
 def key_conflicts(lines: DataFrame, tracking: DataFrame) -> DataFrame:
-    """The keys on several export lines or already stored, and the `effect` that loading each would have."""
+    """The keys on several export lines or already stored, and the `effect` that loading each would have.
+
+    Rows are compared by digest, and only the stored rows of the export's own event dates are digested.
+    """
     content = digest(TRACKING.fields[1:])
     variants = (
         parse_lines(keyed_lines(lines))
@@ -51,10 +57,12 @@ def key_conflicts(lines: DataFrame, tracking: DataFrame) -> DataFrame:
         F.max("last_line")["line_id"].alias("winning_line_id"),
         F.max_by("content", "last_line").alias("loaded"),
     )
+    keys = materialize(keys)
+    candidates = on_event_dates(tracking, distinct_dates(keys, event_date()))
     stored = F.col("stored")
     effect = F.when(stored.isNull(), "insert").when(stored == F.col("loaded"), "none").otherwise("update")
     return (
-        keys.join(tracking.select("create_time", content.alias("stored")), "create_time", "left")
+        keys.join(candidates.select("create_time", content.alias("stored")), "create_time", "left")
         .where((F.col("line_count") > 1) | stored.isNotNull())
         .select("create_time", "line_count", "variants", "winning_line_id", effect.alias("effect"))
     )

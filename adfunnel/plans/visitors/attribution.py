@@ -20,8 +20,10 @@ _CREDIT = "decimal(38,22)"
 
 def last_clicks(tracking: DataFrame, lookback: int = WEEK_SECONDS) -> DataFrame:
     """Each application with the visitor's last click on that job at most `lookback` seconds before, if any."""
-    conversions = stored_events(tracking, [CONVERSION]).select("create_time", "uid", "job_id", "ts")
+    conversions = materialize(stored_events(tracking, [CONVERSION]).select("create_time", "uid", "job_id", "ts"))
     clicks = stored_clicks(tracking).select("uid", "job_id", "ts", "create_time", *_CHANNEL)
+    # Most clicks lead to no application at all and need not be sorted.
+    clicks = join_lookup(clicks, conversions.select("uid", "job_id").distinct(), ["uid", "job_id"], "left_semi")
     delay = F.unix_seconds("ts") - F.unix_seconds("latest.ts")
     credited = {
         "click_key": F.col("latest.create_time"),
@@ -29,7 +31,7 @@ def last_clicks(tracking: DataFrame, lookback: int = WEEK_SECONDS) -> DataFrame:
         "campaign_id": F.col("latest.campaign_id"),
         "seconds_to_apply": delay,
     }
-    return join_as_of(conversions, clicks, ["uid", "job_id"]).select(
+    return join_as_of(conversions, materialize(clicks), ["uid", "job_id"]).select(
         "create_time", "job_id", "ts", *[F.when(delay <= lookback, value).alias(to) for to, value in credited.items()]
     )
 

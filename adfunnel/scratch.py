@@ -33,8 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark plans with the true size of the rows.
 
-    A checkpoint keeps the size that was estimated for it. Where a loop joins rows with something derived from
-    them, that estimate is squared on every pass, until merely computing it stalls the planner.
+    A checkpoint keeps the size that was estimated for it. That hides when one side of a join is small. And where a
+    loop joins rows with something derived from them, the estimate is squared on every pass, until merely computing
+    it stalls the planner.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)

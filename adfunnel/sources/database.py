@@ -4,13 +4,16 @@ Rows always travel between executors and the database. They go to a staging tabl
 makes them visible, so that neither a retried task nor a retried batch can add a row twice.
 """
 
+import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adfunnel.functions.measures import clamp, is_number
 from adfunnel.schemas import REPORT_COUNTS
 from adfunnel.scratch import materialize
 
@@ -162,7 +165,7 @@ class DatabaseReport:
             f"TRIM(CAST({column} AS CHAR(20)))" if name in REPORT_COUNTS.values() else column
             for name, column in columns.items()
         ]
-        with self.database.staged(rows, "sources VARCHAR(255)") as staging:
+        with self.database.staged(_storable(rows), "sources VARCHAR(255)") as staging:
             self.database.execute(
                 f"INSERT INTO {self._landed} VALUES ({_text(batch)})",
                 f"INSERT INTO {self.table} ({', '.join(columns.values())}) "
@@ -173,6 +176,13 @@ class DatabaseReport:
         return self.database.read(self.table, "hours")
 
 
+def _storable(rows: DataFrame) -> DataFrame:
+    """Put null for NaN and the largest double for infinity: a database refuses both, which would stall the stream."""
+    largest = sys.float_info.max
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.when(is_number(name), clamp(F.col(name), -largest, largest)) for name in doubles})
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 

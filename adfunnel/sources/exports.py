@@ -12,7 +12,7 @@ from adfunnel.functions.event_time import is_valid_key
 from adfunnel.functions.structs import expand_once
 from adfunnel.operators.keyed import latest_per_key
 from adfunnel.schemas import EXPORT_CELLS, EXPORT_LINES
-from adfunnel.scratch import materialize
+from adfunnel.scratch import materialize, materialize_as_table
 
 # Of several lines with one key, the last in this order wins.
 LINE_ORDER = ("load_date", "line_id")
@@ -49,7 +49,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         .agg(F.min("position").alias("first"), F.count("*").alias("size"))
         .select(*block, (lines_before - F.col("first")).alias("shift"), _load_date(), _file_name())
     )
-    numbered = lines.join(blocks, block).withColumn("line_no", F.col("position") + F.col("shift"))
+    numbered = lines.join(materialize_as_table(blocks), block).withColumn("line_no", F.col("position") + F.col("shift"))
     return numbered.withColumn("line_id", F.struct("file_path", "line_no")).select(EXPORT_LINES.names)
 
 

@@ -18,6 +18,11 @@ def event_date() -> Column:
     return F.to_date(key_time(F.col("create_time")))
 
 
+def on_event_dates(tracking: DataFrame, dates: Collection[str]) -> DataFrame:
+    """The rows of some event dates, from a table that is not divided by them."""
+    return tracking.where(event_date().cast("string").isin(list(dates)))
+
+
 class RawTable(Protocol):
     """What the jobs need of a store for raw events."""
 
@@ -65,7 +70,7 @@ class CassandraRawTable:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.read.load(format=self._FORMAT, **self.options).select(TRACKING.names)
-        return rows if dates is None else rows.where(event_date().cast("string").isin(list(dates)))
+        return rows if dates is None else on_event_dates(rows, dates)
 
     def upsert(self, rows: DataFrame) -> list[str]:
         rows = materialize(rows)

@@ -69,9 +69,17 @@ class VersionedTable:
         return self.version() > 0
 
     def folders(self) -> dict[str, str]:
-        """The folders in use, relative to the table, by date. No current reader needs any other."""
+        """The folders in use, relative to the table, by date."""
         return self._current().folders
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only past versions or failed writes have left, for a retention job. Ask between writes."""
+        found = set()
+        for write in Folder(self.spark, self.path).names():
+            dated = [f"{write}/{child}" for child in Folder(self.spark, f"{self.path}/{write}").names() if "=" in child]
+            found.update(dated or [write])
+        return sorted(found - set(self.folders().values()))
+
     def has(self, batch: Batch) -> bool:
         """Whether a write for this micro-batch was completed."""
         return self._current().batches.get(batch.stream, -1) >= batch.number

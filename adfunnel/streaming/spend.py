@@ -15,6 +15,8 @@ from adfunnel.sources.versioned_table import Batch, VersionedTable, distinct_dat
 from adfunnel.streaming.runtime import StreamJob, StreamSettings, for_each_batch
 from adfunnel.streaming.watermark import WAIT, duration, event_time, with_clock
 
+DEFAULT_THRESHOLDS = (10, 100, 1000)
+
 _ALERTS = "campaign_id double, dates date, threshold int, reached_ts timestamp, spend double, clicks bigint"
 
 
@@ -41,7 +43,7 @@ class SpendAlerts:
     running totals. A click that arrives after newer ones counts from the batch that brings it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, thresholds: Sequence[int] = (10, 100, 1000)):
+    def __init__(self, spark: SparkSession, path: str, thresholds: Sequence[int] = DEFAULT_THRESHOLDS):
         self.alerts = AppendTable(spark, f"{path}/alerts", StructType.fromDDL(_ALERTS))
         self.totals = VersionedTable(spark, f"{path}/totals", "dates")
         self.thresholds = list(thresholds)

@@ -185,6 +185,11 @@ def test_equal_jobs_share_a_segment(spark, tmp_path):
     assert checked_segments(spark, data_dir).segment.nunique() == 1
 
 
+def test_absurd_bids_do_not_break_the_segments(spark, tmp_path):
+    clicks = [event(0, job_id=job, bid=bid) for job, bid in enumerate([1.0, 2.0, 1e200, math.inf])]
+    checked_segments(spark, write_tables(tmp_path, tracking=clicks))
+
+
 def test_segments_are_compact(spark, large_data):
     jobs = checked_segments(spark, large_data)
     features = jobs.drop(columns="segment")

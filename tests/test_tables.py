@@ -1,5 +1,7 @@
 """Stored tables stay whole when a write fails or is repeated."""
 
+import math
+import sys
 from datetime import date
 
 import pytest
@@ -62,7 +64,25 @@ def test_an_upsert_rewrites_only_its_own_dates(spark, dated):
     before = dated.folders()
     dated.upsert(rows_of(spark, (2, None, TUESDAY), (4, "new", TUESDAY), (3, "new", None)), ["key"])
     assert texts(dated.read()) == [(1, "old"), (2, None), (3, "new"), (4, "new")]
-    assert dated.folders()[str(MONDAY)] == before[str(MONDAY)]
+    assert dated.folders()[str(MONDAY)] == before.pop(str(MONDAY))
+    assert set(before.values()) <= set(dated.unused_folders())
+    assert set(dated.folders().values()).isdisjoint(dated.unused_folders())
+
+
+def test_an_upsert_may_bring_and_lack_columns(spark, dated):
+    assert dated.upsert(table(spark, "key int, dates date, more int", [(4, MONDAY, 9)]), ["key"]) == [str(MONDAY)]
+    stored = sorted_rows(dated.read().select("key", "text", "more"))
+    assert stored == [(1, "old", None), (2, "old", None), (3, "old", None), (4, None, 9)]
+
+
+def test_of_two_writers_the_slower_one_fails(spark, dated):
+    def overtaken(stored, added):
+        VersionedTable(spark, dated.path, "dates").replace(rows_of(spark, (5, "faster", MONDAY)))
+        return stored.union(added)
+
+    with pytest.raises(FileExistsError):
+        dated.merge(rows_of(spark, (6, "slower", MONDAY)), overtaken)
+    assert texts(dated.read()) == [(5, "faster")]
 
 
 def test_a_reader_keeps_its_version(spark, dated):
@@ -116,3 +136,11 @@ def test_the_database_stores_counts_as_text_and_requires_a_job(database, twin_ro
         report.append(twin_rows.withColumn("job_id", F.lit(None).cast("double")), "one")
     report.append(twin_rows, "one")
     assert sorted_rows(report.read().select("clicks", "conversion")) == [("2", None)] * 2
+
+
+def test_an_infinite_bid_does_not_stop_the_database_report(spark, database):
+    clicks = [event(0, bid=math.inf), event(1, bid=math.inf), event(1, bid=-math.inf), event(2)]
+    report = DatabaseReport(database)
+    report.create()
+    report.append(full_report(frame(spark, "tracking", clicks), frame(spark, "jobs", [])), "one")
+    assert [row.spend_hour for row in report.read().orderBy("ts").collect()] == [sys.float_info.max, None, 1.0]
