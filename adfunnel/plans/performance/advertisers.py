@@ -1,6 +1,6 @@
 """The funnel from the advertiser's side. Events are totalled per job before they meet the job table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.measures import TOTALS, funnel_totals, summed
@@ -31,10 +31,15 @@ def best_jobs(tracking: DataFrame, jobs: DataFrame, places: int = 3) -> DataFram
     return best.select("company_id", "place", "job_id", *TOTALS)
 
 
+def _history(changes: DataFrame, name: str, value: Column) -> DataFrame:
+    """One row per `job_id` and moment `ts` with edits, holding `value` of that moment's last edit as `name`."""
+    moments = listed_jobs(changes).groupBy("job_id", F.col("changed_at").alias("ts"))
+    return moments.agg(F.max_by(value, "change_id").alias(name))
+
+
 def spend_by_owner(tracking: DataFrame, jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Clicks and spend per day and company, each click billed to whoever owned the job at that moment."""
-    edits = listed_jobs(changes).groupBy("job_id", F.col("changed_at").alias("ts"))
-    later_owners = edits.agg(F.max_by(owner_after_change(), "change_id").alias("company_id"))
+    later_owners = _history(changes, "company_id", owner_after_change())
     owners = later_owners.unionByName(job_attributes(jobs, "company_id"), allowMissingColumns=True)
     billed = join_as_of(stored_clicks(tracking).select("job_id", "ts", "bid"), owners, ["job_id"])
     return billed.groupBy(F.col("latest.company_id").alias("company_id"), F.to_date("ts").alias("dates")).agg(
@@ -47,7 +52,7 @@ def clicks_after_deletion(tracking: DataFrame, changes: DataFrame) -> DataFrame:
 
     These are ads that the publisher failed to take down, and grounds for a refund.
     """
-    edits = listed_jobs(changes).select("job_id", F.col("changed_at").alias("ts"), "change_id", "op")
+    edits = _history(changes, "op", F.col("op"))
     ever_deleted = edits.where(F.col("op") == "delete").select("job_id").distinct()
     clicks = stored_clicks(tracking).select("job_id", "ts", "publisher_id", "bid")
     return (

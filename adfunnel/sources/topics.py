@@ -59,9 +59,15 @@ class KafkaTopic:
         self.spark = spark
         connection = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.write_options = {"topic": name, **connection}
-        # Start at the earliest message, and carry on past offsets that the topic no longer has.
-        self.read_options = {"subscribe": name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
-        self.read_options |= connection
+        self.read_options = {
+            "subscribe": name,
+            # Start at the earliest message, and carry on past offsets that the topic no longer has.
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            # Split a busy partition's offsets over many tasks.
+            "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
+            **connection,
+        }
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options))
