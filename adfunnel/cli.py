@@ -81,7 +81,8 @@ def _daily(options: Namespace) -> None:
 def _stream_report(options: Namespace) -> None:
     """Stream the topic into the funnel report."""
     warehouse = _warehouse(options)
-    rules = ReportRules(timedelta(seconds=options.wait_seconds), options.drop_replays, options.source_label)
+    wait = timedelta(seconds=options.wait_seconds)
+    rules = ReportRules(wait, options.drop_replays, options.source_label, options.unique_jobs)
     start_warehouse_report(warehouse, _stream_settings(options, warehouse.report_checkpoint), rules).wait()
 
 
@@ -229,6 +230,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--wait-seconds", type=int, default=WAIT.seconds, help="for stragglers; default: %(default)s")
     report.add_argument("--drop-replays", action="store_true", help="count a message that was sent again only once")
     report.add_argument("--source-label", default=DEFAULT_SOURCE, help="the column sources; default: %(default)s")
+    report.add_argument("--unique-jobs", action="store_true", help="stop if the job table repeats an id")
     command("route-messages", _route_messages, root, stream, stores)
     command("hourly-totals", _hourly_totals, root, stream, stores)
     alerts = command("spend-alerts", _spend_alerts, root, stream, stores)

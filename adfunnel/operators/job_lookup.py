@@ -11,6 +11,13 @@ def listed_jobs(jobs: DataFrame) -> DataFrame:
     return jobs.where(F.col("id").isNotNull()).withColumn("job_id", F.col("id").cast("double"))
 
 
+def require_unique_ids(jobs: DataFrame) -> DataFrame:
+    """Return `jobs`, or fail if an id is repeated, which would count that job's clicks more than once."""
+    if repeated := listed_jobs(jobs).groupBy("id").count().where(F.col("count") > 1).first():
+        raise ValueError(f"job {repeated['id']} has {repeated['count']} rows in the job table")
+    return jobs
+
+
 def job_attributes(jobs: DataFrame, *names: str) -> DataFrame:
     """One row per `job_id` with the smallest non-null value of each named column."""
     return listed_jobs(jobs).groupBy("job_id").agg(*[F.min(name).alias(name) for name in names])

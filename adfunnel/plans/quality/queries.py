@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfunnel.plans.quality.clocks import clock_errors
 from adfunnel.plans.quality.column_profile import profile_columns
 from adfunnel.plans.quality.export_checks import key_conflicts, line_faults
 from adfunnel.plans.quality.job_coverage import recovered_jobs, repeated_jobs, unbillable_jobs
@@ -30,6 +31,11 @@ def tracking_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "tracking"))
 
 
+def visitor_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the visitors' own clocks are wrong, per device and browser."""
+    return clock_errors(read_table(spark, data_dir, "tracking"))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets missing from the topic, which a stream skips in silence."""
     return offset_gaps(read_table(spark, data_dir, "topic_messages"))

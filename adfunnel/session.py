@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -12,12 +13,16 @@ _DEFAULTS = {
     # Split the partitions of a hot join key even if that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that catches up on a backlog holds more open groups than fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+    _STATE_STORE: _ROCKSDB_STATE,
+    # Collapse a very busy visitor's events into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# Further defaults where streams keep their state in RocksDB.
+_ROCKSDB_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Collapse a very busy visitor's events into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Keep a stream-stream join's state in one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -28,6 +33,7 @@ _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
+_MIN_LOCAL_PARTITIONS = 8
 
 # Settings that a running session cannot change.
 _LAUNCH_DEFAULTS = {
@@ -51,8 +57,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. The time zone is forced: every date and hour in the library is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     defaults = dict(_DEFAULTS)
+    if spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB_STATE):
+        defaults |= _ROCKSDB_DEFAULTS
     if is_local(spark):
-        defaults |= _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = max(spark.sparkContext.defaultParallelism, _MIN_LOCAL_PARTITIONS)
+        defaults |= _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(partitions)}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -93,7 +93,9 @@ def _planted_rows() -> list[dict]:
     chain = [event(n, "view", uid=f"chain-{7 * (n // 2) % 31}", id=f"chain-{(n + 1) // 2}") for n in range(60)]
     shared = [event(0, "view", uid=uid, id="") for uid in ("😀", "￮", None)]
     timeless = [event(0, uid="timeless", create_time=key) for key in [*_BAD_KEYS, key_at(0) + "\n"]]
-    return floods + chain + shared + timeless
+    claimed_times = ["", "soon", "1711324861000", *(str(at(lead)) for lead in (-61, -60, 60.5, 61, DAY))]
+    clocks = [event(0, "view", ts=text) for text in claimed_times]
+    return floods + chain + shared + timeless + clocks
 
 
 def _export_lines(rng: random.Random, stored: list[dict]) -> list[dict]:

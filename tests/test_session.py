@@ -18,6 +18,13 @@ def test_own_settings_are_kept_but_the_zone_is_utc(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
+def test_another_state_store_keeps_the_join_format_that_it_supports(spark):
+    session = spark.newSession()
+    heap_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", heap_store)
+    assert configure(session).conf.get("spark.sql.streaming.join.stateFormatVersion") == "2"
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (scratch_folder(spark, "work") for _ in range(2))
     assert first != second

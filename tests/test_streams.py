@@ -129,6 +129,16 @@ def test_the_report_follows_its_rules_and_quarantines_untimed_messages(spark, to
     assert sorted_rows(quarantined) == sorted_rows(frame(spark, "topic_messages", untimed))
 
 
+def test_a_repeated_job_can_stop_the_stream_until_it_is_repaired(spark, topic, warehouse):
+    start = reporting(topic, warehouse, ReportRules(unique_jobs=True))
+    warehouse.jobs.create(frame(spark, "jobs", [{"id": 1}] * 2))
+    with pytest.raises(StreamingQueryException, match="job 1 has 2 rows"):
+        topic.run(start, message(0), message(200))
+    warehouse.jobs.replace(frame(spark, "jobs", [{"id": 1, "company_id": 7}, {}, {}]))
+    topic.run(start)
+    assert sorted_rows(warehouse.report.read().select("ts", "company_id")) == [(at(0), 7)]
+
+
 def test_each_delivery_logs_what_it_dropped(spark, tmp_path):
     next_day = {"appended_at": at(DAY)}
     sent = [message(0), message(500), message(1) | next_day, message(2) | next_day, message(DAY)]
