@@ -81,9 +81,7 @@ def _daily(options: Namespace) -> None:
 def _stream_report(options: Namespace) -> None:
     """Stream the topic into the funnel report."""
     warehouse = _warehouse(options)
-    wait = timedelta(seconds=options.wait_seconds)
-    rules = ReportRules(wait, options.drop_replays, options.source_label, options.unique_jobs)
-    start_warehouse_report(warehouse, _stream_settings(options, warehouse.report_checkpoint), rules).wait()
+    start_warehouse_report(warehouse, _stream_settings(options, warehouse.report_checkpoint), _rules(options)).wait()
 
 
 def _route_messages(options: Namespace) -> None:
@@ -110,7 +108,7 @@ def _spend_alerts(options: Namespace) -> None:
 def _run_all(options: Namespace) -> None:
     """Go from export files and the job file to the funnel report in one run."""
     jobs = read_job_file(_session(options), options.job_file)
-    exports_to_report(_export_lines(options), jobs, _warehouse(options), options.run_name)
+    exports_to_report(_export_lines(options), jobs, _warehouse(options), options.run_name, _rules(options))
 
 
 def _backfill(options: Namespace) -> None:
@@ -153,6 +151,11 @@ def _stream_settings(options: Namespace, usual_checkpoint: str) -> StreamSetting
     return StreamSettings(options.checkpoint or usual_checkpoint, None if options.once else options.trigger_seconds)
 
 
+def _rules(options: Namespace) -> ReportRules:
+    wait = timedelta(seconds=options.wait_seconds)
+    return ReportRules(wait, options.drop_replays, options.source_label, options.unique_jobs)
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     """The Parquet warehouse, with those stores swapped out that the options place elsewhere."""
     spark, stores = _session(options), {}
@@ -204,6 +207,15 @@ def _stream_options() -> ArgumentParser:
     return options
 
 
+def _rule_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--wait-seconds", type=int, default=WAIT.seconds, help="for stragglers; default: %(default)s")
+    options.add_argument("--drop-replays", action="store_true", help="count a message that was sent again only once")
+    options.add_argument("--source-label", default=DEFAULT_SOURCE, help="the column sources; default: %(default)s")
+    options.add_argument("--unique-jobs", action="store_true", help="stop if the job table repeats an id")
+    return options
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="adfunnel", description="Funnel analytics for the click logs of a job board.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
@@ -218,7 +230,7 @@ def _parser() -> ArgumentParser:
     exports = _required("--exports", "a tracking CSV file or a folder of them")
     job_file = _required("--job-file", "the job CSV file or a folder of them")
     run_name = _required("--run-name", "a name, such as the day's date, by which a retry of this run is recognised")
-    stores, stream = _store_options(), _stream_options()
+    stores, stream, rules = _store_options(), _stream_options(), _rule_options()
 
     command("import-exports", _import_exports, root, exports, stores)
     command("watch-exports", _watch_exports, root, exports, stream)
@@ -226,16 +238,12 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, root, run_name, stores)
     command("publish-changes", _publish_changes, root, exports, stores)
     command("daily", _daily, root, exports, run_name, stores)
-    report = command("stream-report", _stream_report, root, stream, stores)
-    report.add_argument("--wait-seconds", type=int, default=WAIT.seconds, help="for stragglers; default: %(default)s")
-    report.add_argument("--drop-replays", action="store_true", help="count a message that was sent again only once")
-    report.add_argument("--source-label", default=DEFAULT_SOURCE, help="the column sources; default: %(default)s")
-    report.add_argument("--unique-jobs", action="store_true", help="stop if the job table repeats an id")
+    command("stream-report", _stream_report, root, stream, rules, stores)
     command("route-messages", _route_messages, root, stream, stores)
     command("hourly-totals", _hourly_totals, root, stream, stores)
     alerts = command("spend-alerts", _spend_alerts, root, stream, stores)
     alerts.add_argument("--thresholds", nargs="+", type=int, default=DEFAULT_THRESHOLDS, help="default: %(default)s")
-    command("run-all", _run_all, root, exports, job_file, run_name, stores)
+    command("run-all", _run_all, root, exports, job_file, run_name, rules, stores)
     backfill = command("backfill", _backfill, root, stores)
     backfill.add_argument("--dates", nargs="+", type=date.fromisoformat, help="only these event dates")
     command("refresh", _refresh, root, exports, stores)
