@@ -23,6 +23,9 @@ Usage = dict[str, tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    """Two settings keep the network from learning single documents by heart: each step hides a share `dropout` of the
+    words, and pulls all embeddings back towards their start by `sparsity` times the learning rate."""
+
     window: int = 32
     stride: int = 24
     vocabulary_size: int = 2000
@@ -33,6 +36,8 @@ class NetworkSettings:
     documents_per_step: int = 64
     windows_per_document: int = 3
     learning_rate: float = 0.02
+    dropout: float = 0.1
+    sparsity: float = 0.1
     seed: int = 0
 
     def __post_init__(self):
@@ -42,6 +47,8 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The recurrent network's `weights` with two embedding tables, and the keys of each table's rows."""
+
     settings: NetworkSettings
     vocabularies: dict[str, pd.Index]
     weights: recurrent.Weights
@@ -49,7 +56,7 @@ class ToxicityModel:
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """For each text, the chance that its worst window is toxic; 0 if it has no words."""
         windows = WordWindows(texts, self.settings.window, self.settings.stride)
-        logits = self.window_logits(windows, self.usage(windows)).astype(np.float64)
+        logits = self.window_logits(windows, self.usage(windows))
         return reduce_segments(np.maximum, sigmoid(logits), windows.bounds)
 
     def usage(self, windows: WordWindows) -> Usage:
@@ -63,7 +70,7 @@ class ToxicityModel:
         return np.hstack([_sum_by(codes, self.weights[table][rows], n_words) for table, (rows, codes) in usage.items()])
 
     def window_logits(self, windows: WordWindows, usage: Usage) -> np.ndarray:
-        vectors, logits = self.embed(usage, len(windows.word_keys)), np.empty(len(windows), np.float32)
+        vectors, logits = self.embed(usage, len(windows.word_keys)), np.empty(len(windows))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             logits[some] = self.trace(vectors, *windows.take(some)).logits
@@ -123,6 +130,7 @@ def _train(model: ToxicityModel, windows: WordWindows, toxic: np.ndarray, random
     settings, usage = model.settings, model.usage(windows)
     optimiser = recurrent.Adam(model.weights, epsilon=1e-4)
     rates = np.linspace(settings.learning_rate, 0, settings.rounds * settings.steps_per_round, endpoint=False)
+    starts = {table: model.weights[table].copy() for table in _TABLES}
     balanced = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     # Until the network has learned anything, the windows with the most evidence in their words stand in.
     codes, present = windows.take(slice(None))
@@ -133,7 +141,12 @@ def _train(model: ToxicityModel, windows: WordWindows, toxic: np.ndarray, random
         worst = _highest_windows(suspicion, windows.bounds, settings.windows_per_document)
         for rate in round_rates.tolist():
             batch = random.choice(len(toxic), settings.documents_per_step, p=balanced)
-            optimiser.step(loss_gradients(model, usage, *windows.take(worst[batch].ravel()), toxic[batch]), rate)
+            heard = random.random(len(windows.word_keys)) >= settings.dropout
+            thinned = {table: (rows[heard[users]], users[heard[users]]) for table, (rows, users) in usage.items()}
+            optimiser.step(loss_gradients(model, thinned, *windows.take(worst[batch].ravel()), toxic[batch]), rate)
+            for table, start in starts.items():
+                drift = model.weights[table] - start
+                model.weights[table] -= np.clip(drift, -rate * settings.sparsity, rate * settings.sparsity)
 
 
 def _highest_windows(values: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
