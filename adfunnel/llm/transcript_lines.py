@@ -21,8 +21,9 @@ _LINE_BREAK = re.compile(r"\r?\n")
 _NAME_BUCKETS = 4096
 _ENDINGS = ".?!:,"
 
-# How many values each feature of `read_lines` can take: marker, speaker's name, speaker's turn, length, start, end.
-FEATURE_SIZES = (3, _NAME_BUCKETS + 1, 7, 7, 3, len(_ENDINGS) + 1)
+# How many values each feature of a line can take: its marker (none, of the transcript's usual form, of another), the
+# speaker's name, turn and whether the name recurs, then the line's length, start and end.
+FEATURE_SIZES = (3, _NAME_BUCKETS + 1, 7, 3, 7, 3, len(_ENDINGS) + 1)
 
 
 class Line(NamedTuple):
@@ -37,13 +38,13 @@ def read_lines(transcript: str) -> list[Line]:
     markers = [_MARKER.match(text) for text in texts]
     forms = Counter(marker.lastindex for marker in markers if marker)
     usual_form = max(forms, key=forms.get, default=None)
-    lines, speakers = [], []
-    for text, marker in zip(texts, markers):
-        speaker_features = 0, 0, 0
+    names = [marker[marker.lastindex].casefold() if marker else None for marker in markers]
+    lines, speakers, mentions = [], [], Counter(names)
+    for text, marker, name in zip(texts, markers, names):
+        speaker_features = 0, 0, 0, 0
         if marker:
-            name = marker[marker.lastindex].casefold()
-            bucket = zlib.crc32(name.encode()) % _NAME_BUCKETS
-            speaker_features = 1 + (marker.lastindex != usual_form), 1 + bucket, _speaker_turn(name, speakers)
+            form, bucket = 1 + (marker.lastindex != usual_form), 1 + zlib.crc32(name.encode()) % _NAME_BUCKETS
+            speaker_features = form, bucket, _speaker_turn(name, speakers), min(mentions[name], 2)
             speakers.append(name)
         lines.append(Line(text, marker.end() if marker else 0, (*speaker_features, *_shape(text.strip()))))
     return lines

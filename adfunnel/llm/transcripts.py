@@ -30,6 +30,7 @@ _STATES = len(_ROLE_OF_STATE)
 _FEATURE_BOUNDS = bounds_of(FEATURE_SIZES)
 _COLUMNS = int(_FEATURE_BOUNDS[-1]) + _STATES + 1
 _PRIOR_LINES = 5.0
+_POOLED_SHARE = 0.01
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -59,7 +60,7 @@ def train_role_model(transcripts: DataFrame) -> RoleModel:
     *emitted, arrivals = np.hsplit(counts.reshape(_STATES, _COLUMNS), _FEATURE_BOUNDS[1:])
     emitted[0][np.arange(_STATES), (_PART_OF_STATE == _OPENS).astype(int)] += 10 * _PRIOR_LINES
     steps = _log_shares(np.where(_step_prior() > 0, arrivals.T + _step_prior(), 0))
-    return RoleModel(steps[-1], steps[:-1], np.hstack([_log_shares(_smoothed(table)) for table in emitted]).T)
+    return RoleModel(steps[-1], steps[:-1], np.hstack([np.log(_smoothed(table)) for table in emitted]).T)
 
 
 def format_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
@@ -92,7 +93,7 @@ def viterbi(model: RoleModel, evidence: np.ndarray, bounds: np.ndarray) -> np.nd
 
 
 def _step_prior() -> np.ndarray:
-    """Pseudo-counts of the steps from each state, and in the last row from none. Only a new turn can change the role."""
+    """Pseudo-counts of the steps from each state, and in the last row from none. Only a new turn changes roles."""
     opens = _PART_OF_STATE == _OPENS
     before = np.append(_ROLE_OF_STATE, -1)[:, None]
     expected = np.where(before == ROLES.index("user"), ROLES.index("assistant"), ROLES.index("user"))
@@ -102,7 +103,8 @@ def _step_prior() -> np.ndarray:
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """Blend each state's shares with those of all states, so that a value seen in none speaks for none."""
     pooled = (counts.sum(axis=0) + 1) / (counts.sum() + counts.shape[1])
-    return (counts + _PRIOR_LINES * pooled) / (counts.sum(axis=1, keepdims=True) + _PRIOR_LINES) + 0.01 * pooled
+    own = (counts + _PRIOR_LINES * pooled) / (counts.sum(axis=1, keepdims=True) + _PRIOR_LINES)
+    return np.where(counts.any(axis=0), (1 - _POOLED_SHARE) * own + _POOLED_SHARE * pooled, pooled)
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
