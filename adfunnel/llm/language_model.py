@@ -43,8 +43,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, broadcast
       ASCII white space and one end. The text has `n_tokens`, of which `n_known` are among the `train_tokens`.
 
     A null text is an empty one, and has just its end. Rows are scored one by one, so null ids need nothing special, and
-    repeated rows count and return once each. A null `held_out` is true. With nothing to learn from, a byte costs 8 bits.
-    `broadcast_keys` bounds what is sent to every executor, and doesn't change the result.
+    repeated rows count and return once each. A null `held_out` is true. With nothing to learn from, a byte costs 8
+    bits. `broadcast_keys` bounds what is sent to every executor, and doesn't change the result.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must lie between 0 and {MAX_DEPTH}")
@@ -110,8 +110,8 @@ def _most_used(model: DataFrame, limit: int) -> pd.DataFrame:
 def _sum_over_texts(texts: DataFrame, model: DataFrame, depth: int, broadcast_keys: int) -> DataFrame:
     """Replace `text` by the `size`, `known` and `log10` sums over its `tokens` and its `grams`."""
     listed = texts.sparkSession.sparkContext.broadcast(_most_used(model, broadcast_keys))
-    sums = with_fields(texts, map_texts(partial(_sum_listed, listed, depth), f"struct<tokens: {_SUMS}, grams: {_SUMS}>"))
-    sums = staged(sums.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    partial_sums = map_texts(partial(_sum_listed, listed, depth), f"struct<tokens: {_SUMS}, grams: {_SUMS}>")
+    sums = staged(with_fields(texts, partial_sums).drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     unlisted = sums.select("row", F.explode(F.concat("tokens.unlisted", "grams.unlisted")).alias("key"))
     kinds = {"tokens": F.col("key") < 0, "grams": F.col("key") >= 0}

@@ -28,7 +28,7 @@ _MAX_STRENGTH = 100
 
 @dataclass(frozen=True)
 class QualityRanker:
-    """Weights for the ramps between each feature's `knots`, and the line that turns strength into log odds of label 1."""
+    """Weights for the ramps between each feature's `knots`, and the line from strength to the log odds of label 1."""
 
     knots: np.ndarray
     weights: np.ndarray
@@ -40,7 +40,7 @@ class QualityRanker:
         return np.clip(_ramps(features, self.knots) @ self.weights, -_MAX_STRENGTH, _MAX_STRENGTH).round(_DECIMALS)
 
 
-def fit_preferences(features: np.ndarray, preferred: np.ndarray, other: np.ndarray, ridge: float = 1.0) -> QualityRanker:
+def fit_preferences(features: np.ndarray, preferred: np.ndarray, other: np.ndarray, ridge: float = 1) -> QualityRanker:
     """The ranker that best explains why the rows `preferred` of `text_features` each beat their row in `other`."""
     knots = np.quantile(features if len(features) else text_features([b""]), _KNOT_QUANTILES, axis=0).T
     ramps = _ramps(features, knots)
