@@ -37,7 +37,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the 80% of the tokens that come closest to the target mix. A null language or source is one like any other."""
+    """Keep the 80% of the tokens that come closest to the target mix. A null language or source is a value too."""
     configure_for_texts(spark)
     epoch = spare_name()
     return mix_sources(docs, MIX, epoch).drop(epoch)
