@@ -22,8 +22,10 @@ _NAME_BUCKETS = 4096
 _ENDINGS = ".?!:,"
 
 # How many values each feature of a line can take: its marker (none, of the transcript's usual form, of another), the
-# speaker's name, turn and whether the name recurs, then the line's length, start and end.
+# speaker's name, turn and whether the name recurs, then the length, start and end of what is said.
 FEATURE_SIZES = (3, _NAME_BUCKETS + 1, 7, 3, 7, 3, len(_ENDINGS) + 1)
+# The features of the speaker. They are 0 exactly where a line has no marker.
+SPEAKER_FEATURES = (1, 2, 3)
 
 
 class Line(NamedTuple):
@@ -46,7 +48,9 @@ def read_lines(transcript: str) -> list[Line]:
             form, bucket = 1 + (marker.lastindex != usual_form), 1 + zlib.crc32(name.encode()) % _NAME_BUCKETS
             speaker_features = form, bucket, _speaker_turn(name, speakers), min(mentions[name], 2)
             speakers.append(name)
-        lines.append(Line(text, marker.end() if marker else 0, (*speaker_features, *_shape(text.strip()))))
+        marker_end = marker.end() if marker else 0
+        said = text[marker_end:].strip() or text.strip()
+        lines.append(Line(text, marker_end, (*speaker_features, *_shape(said))))
     return lines
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adfunnel.llm.arrays import bounds_of
 from adfunnel.llm.batches import map_texts, structs
 from adfunnel.llm.frames import with_fields
-from adfunnel.llm.transcript_lines import FEATURE_SIZES, Line, read_lines
+from adfunnel.llm.transcript_lines import FEATURE_SIZES, SPEAKER_FEATURES, Line, read_lines
 
 ROLES = ("user", "assistant", "system")
 # The ChatML tokens around a turn.
@@ -60,7 +60,12 @@ def train_role_model(transcripts: DataFrame) -> RoleModel:
     *emitted, arrivals = np.hsplit(counts.reshape(_STATES, _COLUMNS), _FEATURE_BOUNDS[1:])
     emitted[0][np.arange(_STATES), (_PART_OF_STATE == _OPENS).astype(int)] += 10 * _PRIOR_LINES
     steps = _log_shares(np.where(_step_prior() > 0, arrivals.T + _step_prior(), 0))
-    return RoleModel(steps[-1], steps[:-1], np.hstack([np.log(_smoothed(table)) for table in emitted]).T)
+    # A speaker's features are taken given a marker, or a missing marker would count against a new turn once for each.
+    shares = [
+        np.insert(_smoothed(table[:, 1:]), 0, 1, axis=1) if feature in SPEAKER_FEATURES else _smoothed(table)
+        for feature, table in enumerate(emitted)
+    ]
+    return RoleModel(steps[-1], steps[:-1], np.log(np.hstack(shares)).T)
 
 
 def format_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
