@@ -1,52 +1,48 @@
 """For each item, the exact top few items that share the most baskets with it, however large baskets get.
 
-Pairing up a basket's items is quadratic, so that is done only for narrow baskets, of bounded size. Wide baskets
-are searched instead, with the prefix and bitmap filters of set-similarity joins (Xiao et al., ICDE 2009; Sandes
-et al., Information Systems 2020): an item looks through its wide baskets in item order, in ever larger stretches,
-only for as long as something unseen could still displace its weakest companion.
+Pairing up a basket's items is quadratic, so that is done only for narrow baskets, of bounded size. Of the wide baskets,
+each item has a bitmap. Items with equal bitmaps are folded, tiles of bitmaps are compared inside tasks, and only each
+bitmap's best few companions leave a task. An item's true best are among those and its narrow pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.keyed import join_lookup, top_per_key
 from adfunnel.operators.sequences import Sequences, number_by_size
-from adfunnel.scratch import materialize
+from adfunnel.scratch import materialize_as_table
 
 NARROW_SIZE = 128
+TILE_SIZE = 2048
 
 _STRETCH_GROWTH = 8
-_TILE_SIZE = 256
 
 
-def top_companions(memberships: DataFrame, places: int, narrow_size: int = NARROW_SIZE) -> DataFrame:
+def top_companions(
+    memberships: DataFrame, places: int, narrow_size: int = NARROW_SIZE, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Rank companions from distinct `basket`, `item` rows; items are numbers, and ties go to the smaller one.
 
-    Returns `item`, `companion`, the number of baskets `shared`, and `place`. `narrow_size` affects only speed.
+    Returns `item`, `companion`, the number of baskets `shared`, and `place`. The two sizes affect only speed.
     """
     sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    wide_baskets = materialize(sizes.where(F.col("size") > narrow_size))
-    (largest,) = wide_baskets.select(F.max("size")).first()
-    if largest is None:
-        return _best(_narrow_pairs(memberships), places)
-    wide = _WideBaskets(memberships, wide_baskets)
-    pairs = _narrow_pairs(memberships.join(wide_baskets, "basket", "left_anti"))
-    best = materialize(_best(wide.add_shared(materialize(pairs)), places))
-    first, last = 1, places + 1
-    while first <= largest:
-        contenders = materialize(wide.contenders(best.where(F.col("place") == places), first, last))
-        # A contender that was a narrow pair is undercounted here, but its true count was ranked already.
-        known = best.drop("place").unionByName(wide.add_shared(contenders))
-        best = materialize(_best(known.groupBy("item", "companion").agg(F.max("shared").alias("shared")), places))
-        first, last = last + 1, last * _STRETCH_GROWTH
-    return best
+    wide = materialize_as_table(number_by_size(sizes.where(F.col("size") > narrow_size), "basket", "size", "number"))
+    # An item's wide baskets as a sparse bitmap, one row per word of 64.
+    words = memberships.join(wide, "basket").groupBy("item", F.shiftright("number", 6).alias("word"))
+    bitmaps = materialize_as_table(words.agg(F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")))
+    narrow_pairs = _add_wide_baskets(_pairs(memberships.join(wide, "basket", "left_anti")), bitmaps)
+    # A pair that is found both ways has its full count among the narrow ones.
+    pairs = narrow_pairs.union(_best_in_wide_baskets(bitmaps, places, tile_size))
+    return _best(pairs.groupBy("item", "companion").agg(F.max("shared").alias("shared")), places)
 
 
 def _best(pairs: DataFrame, places: int) -> DataFrame:
     return top_per_key(pairs, ["item"], [F.desc("shared"), "companion"], places)
 
 
-def _narrow_pairs(memberships: DataFrame) -> DataFrame:
+def _pairs(memberships: DataFrame) -> DataFrame:
     return (
         memberships.groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
@@ -58,79 +54,67 @@ def _narrow_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _could_displace(shared: Column, companion: Column) -> Column:
-    weakest = F.col("weakest_shared")
-    return (shared > weakest) | ((shared == weakest) & (companion < F.col("weakest")))
+def _add_wide_baskets(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add to each pair's `shared` the wide baskets that hold both."""
+    in_both = F.zeroifnull(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))))
+    return (
+        pairs.join(bitmaps, "item", "left")
+        .join(bitmaps.toDF("companion", "word", "other_bits"), ["companion", "word"], "left")
+        .groupBy("item", "companion")
+        .agg((F.max("shared") + in_both).alias("shared"))
+    )
 
 
-class _WideBaskets:
-    """The members of the wide baskets, which are numbered from the largest down.
+def _best_in_wide_baskets(bitmaps: DataFrame, places: int, tile_size: int) -> DataFrame:
+    """Each item's best companions if only wide baskets counted.
 
-    A member's `position` is its rank in the basket by item. Its `depth` counts the item's baskets numbered up to
-    this one, and so limits what it can share with a companion that it meets here last. Searching a pair only in
-    its last, smallest basket is what lets an item skip its largest ones.
+    Of items with equal bitmaps, the first searches for all, and only the first few can be anyone's companion. Those are
+    searched in item order, in ever larger stretches. A search ends once it has enough that share all its baskets.
     """
-
-    def __init__(self, memberships: DataFrame, baskets: DataFrame):
-        numbered = number_by_size(baskets, "basket", "size", "number")
-        members = materialize(join_lookup(memberships, numbered, ["basket"], "inner").select("number", "item"))
-        # An item's baskets as a sparse bitmap, one row per word of 64.
-        words = members.groupBy("item", F.shiftright("number", 6).alias("word"))
-        self._words = materialize(words.agg(F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")))
-        self._profiles = self._words.groupBy("item").agg(
-            F.sum(F.bit_count("bits")).alias("baskets"), F.bit_or("bits").alias("signature")
-        )
-        by_basket = Sequences(["number"], ["item"], F.floor(F.col("item") / 65_536))
-        by_item = Sequences(["item"], ["number"], F.shiftright("number", 16))
-        members = by_item.with_position(by_basket.with_position(members, "position"), "depth")
-        self._members = materialize(join_lookup(members, self._profiles, ["item"], "inner"))
-
-    def add_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add to each pair's `shared` the wide baskets that hold both, starting from its rarer item."""
-        counted = pairs
-        for side in ("item", "companion"):
-            counts = self._profiles.select(F.col("item").alias(side), F.col("baskets").alias(f"{side}_baskets"))
-            counted = join_lookup(counted, counts, [side], "inner")
-        item_is_rarer = F.col("item_baskets") <= F.col("companion_baskets")
-        overlaps = (
-            counted.withColumn("rarer", F.when(item_is_rarer, F.col("item")).otherwise(F.col("companion")))
-            .withColumn("other", F.when(item_is_rarer, F.col("companion")).otherwise(F.col("item")))
-            .join(self._words.toDF("rarer", "word", "rarer_bits"), "rarer")
-            .join(self._words.toDF("other", "word", "other_bits"), ["other", "word"])
-            .withColumn("shared", F.bit_count(F.col("rarer_bits").bitwiseAND(F.col("other_bits"))))
-        )
-        both = pairs.union(overlaps.select(pairs.columns))
-        return both.groupBy("item", "companion").agg(F.sum("shared").alias("shared"))
-
-    def contenders(self, weakest: DataFrame, first: int, last: int) -> DataFrame:
-        """The members at positions `first` to `last` that could displace an item's `weakest` companion."""
-        stretch = self._members.where(F.col("position").between(first, last)).select(
-            "number",
-            F.floor(F.col("position") / _TILE_SIZE).alias("tile"),
-            F.col("item").alias("companion"),
-            F.struct("depth", "baskets", "signature").alias("other"),
-        )
-        extents = stretch.groupBy("number").agg(
-            F.min("companion").alias("lowest"), F.min("tile").alias("first_tile"), F.max("tile").alias("last_tile")
-        )
-        bars = weakest.select("item", F.col("companion").alias("weakest"), F.col("shared").alias("weakest_shared"))
-        searchers = (
-            join_lookup(self._members.join(bars, "item", "left"), extents, ["number"], "inner")
-            .fillna(0, "weakest_shared")
-            .where(_could_displace(F.col("depth"), F.col("lowest")))
-            .withColumn("tile", F.explode(F.sequence("first_tile", "last_tile")))
-        )
-        # Every signature bit that only one item has stands for at least one basket that the other lacks.
-        mine, theirs = F.col("signature"), F.col("other.signature")
-        at_most = F.least(
-            F.col("depth"),
-            F.col("other.depth"),
-            F.col("baskets") - F.bit_count(mine.bitwiseAND(F.bitwise_not(theirs))),
-            F.col("other.baskets") - F.bit_count(theirs.bitwiseAND(F.bitwise_not(mine))),
-        )
-        return (
-            searchers.join(stretch, ["number", "tile"])
-            .where((F.col("item") != F.col("companion")) & _could_displace(at_most, F.col("companion")))
-            .select("item", "companion", F.lit(0).cast("long").alias("shared"))
-            .distinct()
-        )
+    # A search also finds the item itself.
+    wanted = places + 1
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")).alias(f"h{seed}") for seed in (0, 1)))
+    items = bitmaps.groupBy("item").agg(fingerprint.alias("bitmap"), F.sum(F.bit_count("bits")).alias("baskets"))
+    in_order = Sequences([], ["item"], F.floor(F.col("item") / 65_536))
+    firsts = in_order.with_position(top_per_key(items, ["bitmap"], ["item"], wanted), "position")
+    firsts = materialize_as_table(firsts.withColumn("tile", F.ceil(F.col("position") / tile_size)))
+    searchers = firsts.where(F.col("place") == 1)
+    (tiles,) = firsts.select(F.zeroifnull(F.max("tile"))).first()
+
+    best, searched = bitmaps.selectExpr("item", "item AS companion", "bits AS shared", "0 AS place").limit(0), 0
+    while searched < tiles:
+        last = max(searched, 1) * _STRETCH_GROWTH
+        weakest = best.where(F.col("place") == wanted).select("item", F.col("shared").alias("baskets"))
+        unfinished = searchers.join(weakest, ["item", "baskets"], "left_anti")
+        found = _search_tiles(unfinished, firsts.where(F.col("tile").between(searched + 1, last)), bitmaps, wanted)
+        best, searched = materialize_as_table(_best(best.drop("place").union(found), wanted)), last
+
+    of_bitmap = searchers.join(best, "item").select("bitmap", "companion", "shared")
+    pairs = join_lookup(items, of_bitmap, ["bitmap"], "inner").select("item", "companion", "shared")
+    return pairs.where(F.col("item") != F.col("companion"))
+
+
+def _search_tiles(searchers: DataFrame, candidates: DataFrame, bitmaps: DataFrame, wanted: int) -> DataFrame:
+    """For every two tiles that have a word in common, each searcher's best `wanted` candidates."""
+
+    def compare(mine: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        (items, rows), (companions, columns) = (np.unique(side["item"], return_inverse=True) for side in (mine, theirs))
+        my_bits, their_bits = (side["bits"].to_numpy().view(np.uint64) for side in (mine, theirs))
+        shared, their_words = np.zeros((len(items), len(companions)), np.int64), theirs.groupby("word").indices
+        for word, own in mine.groupby("word").indices.items():
+            other = their_words[word]
+            shared[np.ix_(rows[own], columns[other])] += np.bitwise_count(my_bits[own, None] & their_bits[other])
+        top = np.argsort(-shared, axis=1, kind="stable")[:, :wanted]
+        row, place = np.nonzero(np.take_along_axis(shared, top, axis=1))
+        column = top[row, place]
+        return pd.DataFrame({"item": items[row], "companion": companions[column], "shared": shared[row, column]})
+
+    def facing(side: DataFrame, tile: str, other: DataFrame, other_tile: str) -> DataFrame:
+        words = other.join(bitmaps, "item").select("word", F.col("tile").alias(other_tile)).distinct()
+        own = side.join(bitmaps, "item").select("item", "word", "bits", F.col("tile").alias(tile))
+        return materialize_as_table(join_lookup(own, words, ["word"], "inner"))
+
+    mine = facing(searchers, "mine", candidates, "theirs").groupBy("mine", "theirs")
+    theirs = facing(candidates, "theirs", searchers, "mine").groupBy("mine", "theirs")
+    item_type = bitmaps.schema["item"].dataType.simpleString()
+    return mine.cogroup(theirs).applyInPandas(compare, f"item {item_type}, companion {item_type}, shared long")

@@ -1,18 +1,16 @@
 """Where random walks over weighted `source`-`target` edges lead."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.functions.measures import summed
 from adfunnel.operators.keyed import grand_total, join_lookup
-from adfunnel.scratch import materialize
+from adfunnel.scratch import materialize, materialize_as_table
 
 _STEPS_PER_CHECKPOINT = 8
 _MAX_CHECKPOINTS = 500
-
-# The largest chain that is solved as one matrix, which then takes 8 MB.
-MAX_MATRIX_STATES = 1000
+_MAX_DOUBLINGS = 60
 
 
 def step_chances(edges: DataFrame) -> DataFrame:
@@ -76,46 +74,35 @@ def _blend(move_products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def visit_chances(edges: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
+def visit_chances(edges: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """The `chance` that a walk from `source` ever visits `target`, where it is above 0.
 
-    States are text. Every walk must end, by reaching a state without edges. A chain of few states is solved
-    exactly as one matrix; a larger one is iterated on the cluster until it no longer changes.
+    Every walk must end, by reaching a state without edges. Staying in place changes no such chance, so those steps are
+    taken out first. The step matrix is then squared again and again, which doubles the length of the walks whose visits
+    are counted, until at most `tolerance` of the walks go on.
     """
-    steps = materialize(step_chances(materialize(edges)))
-    states = steps.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    names = [name for (name,) in states.limit(max_matrix_states + 1).collect()]
-    return _solve(steps, names) if len(names) <= max_matrix_states else _iterate(steps, states)
-
-
-def _solve(steps: DataFrame, names: list[str]) -> DataFrame:
-    index = {name: at for at, name in enumerate(names)}
-    system = np.eye(len(names))
-    for source, target, chance in steps.collect():
-        system[index[source], index[target]] -= chance
-    expected_visits = np.linalg.inv(system)
-    chances = expected_visits / np.diag(expected_visits)
-    sources, targets = np.nonzero(chances > 0)
-    labels = pa.array(names, pa.string())
-    table = {"source": labels.take(sources), "target": labels.take(targets), "chance": chances[sources, targets]}
-    return steps.sparkSession.createDataFrame(pa.table(table))
-
-
-def _iterate(steps: DataFrame, states: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    already_there = states.select(F.col("state").alias("source"), F.col("state").alias("target"), F.lit(1.0))
-    chances, total = already_there.toDF(*steps.columns), 0.0
-    for _ in range(_MAX_CHECKPOINTS):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            chances = (
-                steps.toDF("source", "via", "first_step")
-                .join(chances.withColumnRenamed("source", "via"), "via")
-                .where(F.col("source") != F.col("target"))
-                .groupBy("source", "target")
-                .agg(F.sum(F.col("first_step") * F.col("chance")).alias("chance"))
-                .union(already_there)
-            )
-        chances = materialize(chances)
-        before, total = total, chances.select(F.sum("chance")).first()[0]
-        if total - before <= tolerance * total:
-            return chances
-    raise RuntimeError("visit chances did not converge")
+    edges = materialize_as_table(edges)
+    steps = step_chances(edges.where(F.col("source") != F.col("target")))
+    walks = steps.select("source", "target", F.col("chance").alias("at_end"), F.col("chance").alias("visits"))
+    for _ in range(_MAX_DOUBLINGS):
+        walks = materialize_as_table(walks)
+        if walks.select(F.zeroifnull(F.sum("at_end"))).first()[0] <= tolerance:
+            break
+        walks = _twice_as_long(walks)
+    else:
+        raise ValueError("some walks never end")
+    states = edges.select(F.explode(F.array("source", "target")).alias("state")).distinct()
+    with_start = walks.drop("at_end").union(states.select("state", "state", F.lit(1.0)))
+    visits = with_start.groupBy("source", "target").agg(F.sum("visits").alias("visits"))
+    once_there = visits.where(F.col("source") == F.col("target")).select("target", F.col("visits").alias("once_there"))
+    chance = (F.col("visits") / F.col("once_there")).alias("chance")
+    return join_lookup(visits, once_there, ["target"], "inner").select("source", "target", chance)
+
+
+def _twice_as_long(walks: DataFrame) -> DataFrame:
+    """From walks of n steps to those of 2n: the chance to be at `target` `at_end`, and the `visits` on the way."""
+    first_halves = walks.where(F.col("at_end") > 0).select("source", "target", "at_end").toDF("source", "via", "chance")
+    onward = [(F.col("chance") * F.col(name)).alias(name) for name in ("at_end", "visits")]
+    later = first_halves.join(walks.withColumnRenamed("source", "via"), "via").select("source", "target", *onward)
+    both = walks.withColumn("at_end", F.lit(0.0)).union(later)
+    return both.groupBy("source", "target").agg(*summed("at_end", "visits"))

@@ -7,10 +7,12 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
+from adfunnel.operators import companions
 from adfunnel.operators.companions import top_companions
 from adfunnel.operators.components import connected_components
 from adfunnel.operators.random_walks import page_rank, visit_chances
 from adfunnel.plans.visitors.queries import job_navigation_rank, markov_attribution
+from adfunnel.scratch import materialize_as_table
 from tests.comparison import sorted_rows, sql_records
 from tests.made_up import event, table, write_tables
 
@@ -45,8 +47,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(components.values(), key=min) == [set(chain), set(range(5000, 5200)), {9000}]
 
 
-@pytest.mark.parametrize("narrow_size", [3, 1000])
-def test_companions_are_exact_whichever_baskets_count_as_wide(spark, narrow_size):
+@pytest.mark.parametrize(("narrow_size", "tile_size"), [(1, 7), (3, 2048), (1000, 2048)])
+def test_companions_are_exact_whichever_baskets_count_as_wide(spark, narrow_size, tile_size):
     rng = random.Random(2)
     baskets = [rng.sample(range(60), rng.choice([1, 2, 3, 4, 6, 25])) for _ in range(150)] + [range(-5, 100)]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -54,10 +56,27 @@ def test_companions_are_exact_whichever_baskets_count_as_wide(spark, narrow_size
     for (item, companion), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
         expected[item].append((item, companion, count, len(expected[item]) + 1))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = top_companions(table(spark, "basket int, item double", members), 3, narrow_size)
+    found = top_companions(table(spark, "basket int, item double", members), 3, narrow_size, tile_size)
     assert sorted(map(tuple, found.collect())) == sorted(row for ranked in expected.values() for row in ranked[:3])
 
 
+def test_wide_baskets_store_rows_in_line_with_their_items(spark, monkeypatch):
+    stored_rows = []
+
+    def counting(rows):
+        stored = materialize_as_table(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(companions, "materialize_as_table", counting)
+    holds = np.random.default_rng(0).random((3000, 140)) < 0.3
+    members = table(spark, "item long, basket long", np.argwhere(holds).tolist())
+    found = top_companions(members, 5).orderBy("item", "place").toArrow()["companion"].to_numpy()
+    shared = holds.astype(float) @ holds.T - 1000 * np.eye(len(holds))
+    assert (found.reshape(-1, 5) == np.argsort(-shared, kind="stable")[:, :5]).all()
+    assert sum(stored_rows) < 30 * len(holds)
+
+
 def test_page_rank_converges_on_a_cycle_with_a_tail_and_a_lone_node(spark):
     nodes, weights = list(range(14)), {**dict.fromkeys(pairwise(range(13)), 1), (12, 2): 3, (12, 11): 1}
     edges = table(spark, "source long, target long, weight long", [(*edge, n) for edge, n in weights.items()])
@@ -79,14 +98,27 @@ def test_navigation_rank_equals_the_solved_system(spark, awkward_data):
     assert all(row.moves_in == sum(n for (_, job), n in moves.items() if job == row.job_id) for row in ranked)
 
 
-@pytest.mark.parametrize("max_matrix_states", [0, 10])
-def test_visit_chances_of_a_chain_with_a_loop(spark, max_matrix_states):
-    steps = [("a", "b", 1), ("a", "lost", 9), ("b", "a", 1), ("b", "won", 9)]
-    chances = visit_chances(table(spark, "source string, target string, weight long", steps), max_matrix_states)
+@pytest.mark.parametrize("stays", [0, 4990])
+def test_visit_chances_of_a_chain_with_loops(spark, stays):
+    steps = [("a", "b", 1), ("a", "lost", 9), ("b", "a", 1), ("b", "won", 9), ("b", "b", stays)]
+    chances = visit_chances(table(spark, "source string, target string, weight long", steps))
     from_a = {row.target: row.chance for row in chances.collect() if row.source == "a"}
     assert from_a == pytest.approx({"a": 1, "b": 0.1, "won": 1 / 11, "lost": 10 / 11})
 
 
+def test_visit_chances_of_over_a_thousand_states_and_a_slow_cycle(spark):
+    weights = {}
+    for one, two in zip(range(1, 1100, 2), range(2, 1101, 2)):
+        weights |= {(0, one): one, (one, two): 5000, (two, one): 5000, (one, -1): 1, (two, -2): one % 7 + 1}
+    states = [*range(1101), -2, -1]
+    visits = np.linalg.inv(np.eye(len(states)) - transition_matrix(states, weights))
+    edges = table(spark, "source long, target long, weight long", [(*edge, n) for edge, n in weights.items()])
+    found = np.zeros(visits.shape)
+    for source, target, chance in visit_chances(edges).collect():
+        found[source, target] = chance
+    assert np.allclose(found, visits / np.diag(visits), rtol=1e-9)
+
+
 def test_removal_effects_equal_removing_each_publisher_in_turn(spark, awkward_data):
     steps = Counter()
     for visit in events_by_visitor(sql_records("stored_events", awkward_data)):
