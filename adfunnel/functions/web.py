@@ -56,6 +56,13 @@ def search_term(url: Column) -> Column:
 
 def detail_number(details: Column, name: str) -> Column:
     """The top-level member `name` of complete JSON event details, if it is written as 1 to 15 digits."""
-    member = F.from_json(details, f"{name} string", {"allowSingleQuotes": "false"})[name]
-    digits = F.regexp_extract(member, r"\A[0-9]{1,15}\z", 0)
-    return F.when(details.rlike(r"\}\s*\z"), digits.try_cast("long"))
+    # The parser would read -0 as 0, and ignore whatever follows the first value. So that zero is made a negative
+    # number, and the details must be followed by a seal that they cannot contain: their own hash.
+    signed, seal = F.regexp_replace(details, "-0(?![0-9])", "-1"), F.md5(details)
+    sealed = F.concat(F.lit("["), signed, F.lit(f',{{"{name}":"'), seal, F.lit('"}]'))
+    members = F.from_json(sealed, f"array<struct<{name}: string>>", {"allowSingleQuotes": "false"})[name]
+
+    def sealed_digits(pair: Column) -> Column:
+        return F.when(F.get(pair, 1) == seal, F.regexp_extract(F.get(pair, 0), r"\A[0-9]{1,15}\z", 0))
+
+    return F.transform(F.array(members), sealed_digits)[0].try_cast("long")

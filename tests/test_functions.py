@@ -80,6 +80,8 @@ def test_invalid_keys_have_no_time(spark):
                 '{"jobId": 12}': 12,
                 '{"jobId": "007"}': 7,
                 **dict.fromkeys(['{"jobId": 1.0}', '{"jobId": 12', '{"x": {"jobId": 1}}', None]),
+                ' {"x": -0, "jobId": 0} ': 0,
+                **dict.fromkeys(['{"jobId":-0}', '{"jobId":2}{"a":1}', '{"jobId":2},{"a":1}', '{"jobId":2}]{}']),
             },
         ),
     ],
