@@ -92,6 +92,15 @@ class Sequences:
         return marked.where(F.col(name).isNotNull()).select(output).union(across_cuts.select(output))
 
 
+def with_previous_of_visitor(events: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """Add `previous`: `columns` of the visitor's event before, among those with the same further `keys`.
+
+    Events without a `uid` are nobody's. They have none, and are neither shuffled nor sorted.
+    """
+    paced = Sequences.of_events("uid", *keys).with_previous(events.where(F.col("uid").isNotNull()), *columns)
+    return paced.unionByName(events.where(F.col("uid").isNull()), allowMissingColumns=True)
+
+
 def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
     """Add `latest`, a struct of the last `history` row with the same keys at or before each row's time.
 

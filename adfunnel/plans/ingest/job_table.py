@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.operators.job_lookup import listed_jobs
 from adfunnel.operators.keyed import latest_per_key, top_per_key
 from adfunnel.operators.sequences import Sequences
 from adfunnel.sources.versioned_table import VersionedTable
@@ -16,6 +17,12 @@ def owner_after_change() -> Column:
     return F.when(F.col("op") != "delete", F.col("company_id"))
 
 
+def edit_history(changes: DataFrame, name: str, value: Column) -> DataFrame:
+    """One row per `job_id` and moment `ts` with edits, holding `value` of that moment's last edit as `name`."""
+    moments = listed_jobs(changes).groupBy("job_id", F.col("changed_at").alias("ts"))
+    return moments.agg(F.max_by(value, "change_id").alias(name))
+
+
 def apply_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Let each id's last edit replace or delete all its rows. Repeated and reordered edits change nothing."""
     last = latest_per_key(changes.dropna(subset="id"), ["id"], ["changed_at", "change_id"])

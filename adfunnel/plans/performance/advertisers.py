@@ -1,6 +1,6 @@
 """The funnel from the advertiser's side. Events are totalled per job before they meet the job table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.measures import TOTALS, funnel_totals, summed
@@ -8,7 +8,8 @@ from adfunnel.operators.events import stored_clicks, stored_events
 from adfunnel.operators.job_lookup import job_attributes, listed_jobs, with_company
 from adfunnel.operators.keyed import join_lookup, top_per_key
 from adfunnel.operators.sequences import join_as_of
-from adfunnel.plans.ingest.job_table import owner_after_change
+from adfunnel.plans.ingest.job_table import edit_history, owner_after_change
+from adfunnel.scratch import materialize_as_table
 
 
 def daily_funnel_by_company(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -31,20 +32,13 @@ def best_jobs(tracking: DataFrame, jobs: DataFrame, places: int = 3) -> DataFram
     return best.select("company_id", "place", "job_id", *TOTALS)
 
 
-def _history(changes: DataFrame, name: str, value: Column) -> DataFrame:
-    """One row per `job_id` and moment `ts` with edits, holding `value` of that moment's last edit as `name`."""
-    moments = listed_jobs(changes).groupBy("job_id", F.col("changed_at").alias("ts"))
-    return moments.agg(F.max_by(value, "change_id").alias(name))
-
-
 def spend_by_owner(tracking: DataFrame, jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """Clicks and spend per day and company, each click billed to whoever owned the job at that moment."""
-    later_owners = _history(changes, "company_id", owner_after_change())
+    later_owners = edit_history(changes, "company_id", owner_after_change())
     owners = later_owners.unionByName(job_attributes(jobs, "company_id"), allowMissingColumns=True)
-    billed = join_as_of(stored_clicks(tracking).select("job_id", "ts", "bid"), owners, ["job_id"])
-    return billed.groupBy(F.col("latest.company_id").alias("company_id"), F.to_date("ts").alias("dates")).agg(
-        F.count("*").alias("clicks"), F.sum("bid").alias("spend")
-    )
+    billed = join_as_of(_click_totals(stored_clicks(tracking), changes), owners, ["job_id"])
+    company_days = billed.groupBy(F.col("latest.company_id").alias("company_id"), F.to_date("ts").alias("dates"))
+    return company_days.agg(*summed("clicks", "spend"))
 
 
 def clicks_after_deletion(tracking: DataFrame, changes: DataFrame) -> DataFrame:
@@ -52,16 +46,25 @@ def clicks_after_deletion(tracking: DataFrame, changes: DataFrame) -> DataFrame:
 
     These are ads that the publisher failed to take down, and grounds for a refund.
     """
-    edits = _history(changes, "op", F.col("op"))
+    edits = edit_history(changes, "op", F.col("op"))
     ever_deleted = edits.where(F.col("op") == "delete").select("job_id").distinct()
-    clicks = stored_clicks(tracking).select("job_id", "ts", "publisher_id", "bid")
+    clicks = join_lookup(stored_clicks(tracking), ever_deleted, ["job_id"], "left_semi")
+    delay = F.unix_seconds("ts") - F.unix_seconds("latest.ts")
     return (
-        join_as_of(join_lookup(clicks, ever_deleted, ["job_id"], "left_semi"), edits, ["job_id"])
+        join_as_of(_click_totals(clicks, changes, "publisher_id"), edits, ["job_id"])
         .where(F.col("latest.op") == "delete")
         .groupBy("job_id", "publisher_id")
-        .agg(
-            F.count("*").alias("clicks"),
-            F.sum("bid").alias("spend"),
-            F.max(F.unix_seconds("ts") - F.unix_seconds("latest.ts")).alias("max_seconds_since_deletion"),
-        )
+        .agg(*summed("clicks", "spend"), F.max(delay).alias("max_seconds_since_deletion"))
     )
+
+
+def _click_totals(clicks: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
+    """`clicks`, `spend` and the last `ts` per job, further `keys` and day; on days with an edit of the job, per second.
+
+    No edit falls within such a total, so it can stand for its clicks in an as-of join. The clicks are read only once.
+    """
+    edited = listed_jobs(changes).select("job_id", F.to_date("changed_at").alias("dates"), F.lit(True).alias("edited"))
+    marked = join_lookup(clicks.withColumn("dates", F.to_date("ts")), edited.distinct(), ["job_id", "dates"])
+    periods = marked.groupBy("job_id", *keys, "dates", F.when(F.col("edited"), F.col("ts")).alias("second"))
+    totals = periods.agg(F.count("*").alias("clicks"), F.sum("bid").alias("spend"), F.max("ts").alias("ts"))
+    return materialize_as_table(totals.drop("dates", "second"))

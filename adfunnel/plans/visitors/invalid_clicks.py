@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from adfunnel.functions.measures import click_spend
 from adfunnel.operators.events import stored_clicks
 from adfunnel.operators.keyed import join_lookup
-from adfunnel.operators.sequences import Sequences
+from adfunnel.operators.sequences import with_previous_of_visitor
 from adfunnel.scratch import materialize
 
 REPEAT_SECONDS = 10
 
 
+def mark_repeats(clicks: DataFrame, within_seconds: int = REPEAT_SECONDS) -> DataFrame:
+    """Add `is_repeat`: whether the click closely follows the same visitor's last one on the same job."""
+    pause = F.unix_seconds("ts") - F.unix_seconds("previous.ts")
+    paced = with_previous_of_visitor(clicks, ["ts"], "job_id")
+    return paced.withColumn("is_repeat", (pause <= within_seconds).eqNullSafe(True)).drop("previous")
+
+
 def repeated_clicks(tracking: DataFrame, within_seconds: int = REPEAT_SECONDS) -> DataFrame:
     """Per publisher and day, all clicks and those that closely follow the visitor's last one on the same job."""
     clicks = stored_clicks(tracking).select("uid", "job_id", "ts", "create_time", "publisher_id", "bid")
-    pause = F.unix_seconds("ts") - F.unix_seconds("previous.ts")
-    is_repeat = F.col("uid").isNotNull() & (pause <= within_seconds)
+    is_repeat = F.col("is_repeat")
     return (
-        Sequences.of_events("uid", "job_id")
-        .with_previous(clicks, "ts")
+        mark_repeats(clicks, within_seconds)
         .groupBy("publisher_id", F.to_date("ts").alias("dates"))
         .agg(
             F.count("*").alias("clicks"),

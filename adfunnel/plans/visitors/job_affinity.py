@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.operators.companions import top_companions
 from adfunnel.operators.events import stored_clicks
 from adfunnel.operators.random_walks import page_rank
-from adfunnel.operators.sequences import Sequences
+from adfunnel.operators.sequences import with_previous_of_visitor
 from adfunnel.plans.visitors.sessions import SESSION_GAP_SECONDS
 from adfunnel.scratch import materialize
 
@@ -35,14 +35,10 @@ def jobs_clicked_together(tracking: DataFrame, places: int = 5) -> DataFrame:
 def navigation_rank(tracking: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """The PageRank of every clicked job, over the moves that visitors make from one job's ad to another's."""
     clicks = stored_clicks(tracking).select("uid", "ts", "create_time", "job_id")
-    is_move = (
-        F.col("uid").isNotNull()
-        & (F.col("previous.job_id") != F.col("job_id"))
-        & (F.unix_seconds("ts") - F.unix_seconds("previous.ts") <= gap_seconds)
-    )
+    pause = F.unix_seconds("ts") - F.unix_seconds("previous.ts")
+    is_move = (F.col("previous.job_id") != F.col("job_id")) & (pause <= gap_seconds)
     arrivals = materialize(
-        Sequences.of_events("uid")
-        .with_previous(clicks, "ts", "job_id")
+        with_previous_of_visitor(clicks, ["ts", "job_id"])
         .groupBy(F.when(is_move, F.col("previous.job_id")).alias("source"), F.col("job_id").alias("target"))
         .agg(F.count_if(is_move).alias("weight"))
     )

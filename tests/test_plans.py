@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.catalog import QUERIES
+from adfunnel.operators.events import stored_clicks
 from adfunnel.operators.keyed import join_lookup
-from adfunnel.operators.sequences import Sequences
+from adfunnel.operators.sequences import Sequences, with_previous_of_visitor
+from adfunnel.plans.performance import advertisers
 from adfunnel.schemas import EVENT_VALUES
+from adfunnel.scratch import materialize_as_table
+from adfunnel.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -46,6 +50,28 @@ def test_joins_need_no_small_side_and_no_python(spark, small_data, plan_of, noth
     assert not re.search("Broadcast|Cartesian|Python", plan_of(QUERIES[name](spark, small_data)))
 
 
+@pytest.mark.parametrize(
+    ("report", "tables"),
+    [(advertisers.spend_by_owner, ["jobs", "job_changes"]), (advertisers.clicks_after_deletion, ["job_changes"])],
+)
+def test_as_of_reports_scan_the_events_once(spark, small_data, plan_of, monkeypatch, report, tables):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize_as_table(rows)
+
+    monkeypatch.setattr(advertisers, "materialize_as_table", recording)
+    result = report(*read_tables(spark, small_data, "tracking", *tables))
+    assert "".join([*plans, plan_of(result)]).count("ReadSchema: struct<create_time") == 1
+
+
+def test_events_without_a_visitor_reach_no_window(spark, small_data, plan_of):
+    (tracking,) = read_tables(spark, small_data, "tracking")
+    nobodys = stored_clicks(tracking.withColumn("uid", F.lit(None).cast("string")))
+    assert not re.search("Window|Exchange", plan_of(with_previous_of_visitor(nobodys, ["ts"])))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark, setting, plan_of, nothing_is_small):
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
