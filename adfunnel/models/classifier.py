@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from adfunnel.scratch import materialize
 
-# The model has a weight for each of the most common trait values, up to this many.
-_MAX_WEIGHTS = 20_000
+# Trait values are hashed into this many buckets. Every bucket in use gets a weight, so no value is ever left out.
+_BUCKETS = 1 << 20
 # The precision of the normal prior on each weight: rare values stay near 0 until the data speak.
 _PRIOR_PRECISION = 5.0
 
 
 def traits(values: Mapping[str, Column]) -> Column:
-    """The `traits` column: one 'name=value' text per trait. A missing value is a value like any other."""
+    """The `traits` column: the bucket of each trait's 'name=value'. A missing value is a value like any other."""
     texts = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
-    return F.array(*texts).alias("traits")
+    return F.array(*(F.pmod(F.xxhash64(text), F.lit(_BUCKETS)).cast("string") for text in texts)).alias("traits")
 
 
 def train(examples: DataFrame, outcome: str, path: str) -> None:
@@ -34,7 +34,7 @@ def train(examples: DataFrame, outcome: str, path: str) -> None:
     weighted = materialize(counted.union(prior))
     (total,) = weighted.select(F.sum("count")).first()
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_BUCKETS),
         LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4),
     ]
     Pipeline(stages=stages).fit(weighted).save(path)

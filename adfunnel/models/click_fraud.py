@@ -7,31 +7,35 @@ behaviour than the ordinary rate does. Surprises add up, and each stays visible,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.measures import count_track, is_finite, summed
+from adfunnel.functions.measures import clamp, count_track, is_finite, summed
 from adfunnel.functions.web import browser_family, device_kind
 from adfunnel.operators.events import stored_clicks, stored_events
 from adfunnel.operators.keyed import grand_total, join_lookup
-from adfunnel.operators.sequences import Sequences
+from adfunnel.operators.sequences import with_previous_of_visitor
 from adfunnel.plans.visitors.invalid_clicks import REPEAT_SECONDS
 from adfunnel.schemas import CONVERSION
 from adfunnel.scratch import materialize
 
-SIGNS = ("timing", "repetition", "device", "yield")
+SIGNS = ("timing", "repetition", "device", "yield", "anonymity")
 
 # The total surprise at which the score is one half, and how gradually it rises around there.
 _EVEN_ODDS_NATS = 20.0
 _SCALE_NATS = 4.0
+# A publisher may have twice the median publisher's share of clicks without a cookie, within these bounds.
+_ANONYMOUS_SHARES = 0.01, 0.5
 
 
 def fraud_scores(tracking: DataFrame) -> DataFrame:
     """Per visitor and publisher with clicks: the surprise of each sign, the greatest as `reason`, and a `score`.
 
     Scores run from 0 to 1. `visitor_score` and `publisher_score` are their means over the clicks of each.
+    A publisher's clicks without a cookie form one row with a null `uid`. They come from many visitors, so their only
+    sign is anonymity: how far their share of the publisher's clicks exceeds the ordinary one.
     """
     surprises = [F.col(f"{sign}_surprise") for sign in SIGNS]
     named = [F.struct(value.alias("nats"), F.lit(sign).alias("sign")) for sign, value in zip(SIGNS, surprises)]
     scored = materialize(
-        _surprises(_behaviour(tracking.where(F.col("uid").isNotNull()))).withColumns(
+        _surprises(_behaviour(tracking)).withColumns(
             {
                 "reason": F.greatest(*named)["sign"],
                 "score": 1 / (1 + F.exp((_EVEN_ODDS_NATS - sum(surprises)) / _SCALE_NATS)),
@@ -51,8 +55,7 @@ def _behaviour(tracking: DataFrame) -> DataFrame:
     device = F.concat_ws("|", device_kind(F.col("md")), browser_family(F.col("bn")), "sr").alias("device")
     clicks = stored_clicks(tracking).select("uid", "ts", "create_time", "job_id", "publisher_id", "bid", device)
     per_device = materialize(
-        Sequences.of_events("uid")
-        .with_previous(clicks, "ts", "job_id")
+        with_previous_of_visitor(clicks, ["ts", "job_id"])
         .groupBy("uid", "publisher_id", "device")
         .agg(
             F.count("*").alias("clicks"),
@@ -71,28 +74,35 @@ def _behaviour(tracking: DataFrame) -> DataFrame:
             (F.sum(F.col("rarity") * F.col("clicks")) / F.sum("clicks")).alias("rarity"),
         )
     )
-    applications = stored_events(tracking, [CONVERSION]).groupBy("uid", "publisher_id").agg(count_track(CONVERSION))
-    return materialize(pairs.join(applications, ["uid", "publisher_id"], "left").fillna(0, "conversions"))
+    pair = F.struct("uid", "publisher_id").alias("pair")
+    applications = stored_events(tracking, [CONVERSION]).groupBy(pair).agg(count_track(CONVERSION))
+    return materialize(pairs.select("*", pair).join(applications, "pair", "left").fillna(0, "conversions"))
 
 
 def _surprises(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("fruitless", F.greatest(F.col("clicks") - F.col("conversions"), F.lit(0)))
+    has_cookie = F.col("uid").isNotNull()
     norms = F.struct(_ordinary_rate("hasty"), _ordinary_rate("repeated"), F.avg("rarity").alias("rarity"))
-    at_publisher = pairs.groupBy("publisher_id").agg(_ordinary_rate("fruitless").alias("fruitless_rate"))
+    at_publisher = pairs.groupBy("publisher_id").agg(
+        _ordinary_rate("fruitless").alias("fruitless_rate"),
+        F.sum("clicks").alias("publisher_clicks"),
+        (F.sum(F.when(has_cookie, 0).otherwise(F.col("clicks"))) / F.sum("clicks")).alias("anonymous_share"),
+    )
+    allowed_share = clamp(2 * F.percentile_approx("anonymous_share", 0.5), *_ANONYMOUS_SHARES)
+    visitor_signs = {
+        "timing": _excess("hasty", F.col("ordinary.hasty")),
+        "repetition": _excess("repeated", F.col("ordinary.repeated")),
+        "device": F.greatest(F.col("rarity") - F.col("ordinary.rarity"), F.lit(0.0)),
+        "yield": _excess("fruitless", F.col("fruitless_rate")),
+    }
+    signs = {sign: F.when(has_cookie, nats) for sign, nats in visitor_signs.items()}
+    signs["anonymity"] = F.when(~has_cookie, _excess("clicks", F.col("allowed_share"), "publisher_clicks"))
+    surprises = [F.zeroifnull(nats).alias(f"{sign}_surprise") for sign, nats in signs.items()]
     return (
         join_lookup(pairs, at_publisher, ["publisher_id"])
-        .withColumn("ordinary", grand_total(pairs, norms))
-        .select(
-            "uid",
-            "publisher_id",
-            "clicks",
-            "spend",
-            "conversions",
-            _excess("hasty", F.col("ordinary.hasty")).alias("timing_surprise"),
-            _excess("repeated", F.col("ordinary.repeated")).alias("repetition_surprise"),
-            F.greatest(F.col("rarity") - F.col("ordinary.rarity"), F.lit(0.0)).alias("device_surprise"),
-            _excess("fruitless", F.col("fruitless_rate")).alias("yield_surprise"),
-        )
+        .withColumn("ordinary", grand_total(pairs.where(has_cookie), norms))
+        .withColumn("allowed_share", grand_total(at_publisher, allowed_share))
+        .select("uid", "publisher_id", "clicks", "spend", "conversions", *surprises)
     )
 
 
@@ -101,9 +111,9 @@ def _ordinary_rate(name: str) -> Column:
     return ((F.sum(F.col(name) / F.col("clicks")) + 1) / (F.count("*") + 2)).alias(name)
 
 
-def _excess(name: str, ordinary: Column) -> Column:
+def _excess(name: str, ordinary: Column, among: str = "clicks") -> Column:
     """The binomial log-likelihood ratio of a count that exceeds the ordinary rate; else 0."""
-    hits, misses = F.col(name), F.col("clicks") - F.col(name)
-    rate = hits / F.col("clicks")
+    hits, misses = F.col(name), F.col(among) - F.col(name)
+    rate = hits / F.col(among)
     nats = hits * F.log(rate / ordinary) + F.zeroifnull(misses * F.log((1 - rate) / (1 - ordinary)))
     return F.when(rate > ordinary, nats).otherwise(0.0)

@@ -12,45 +12,61 @@ from adfunnel.scratch import materialize
 # How many clicks of its own a pattern needs to weigh as much as the pattern that it is pulled towards.
 _PRIOR_CLICKS_ALL = 200
 _PRIOR_CLICKS_PUBLISHER = 5000
+# A publisher counts as active from the day by which this share of its weighted clicks had come.
+_STRAY_SHARE = 0.005
 
 
-def forecast_week(tracking: DataFrame, first_date: date, history_weeks: int = 4) -> DataFrame:
+def forecast_week(tracking: DataFrame, first_date: date, half_life_days: float = 14.0) -> DataFrame:
     """The `forecast` and the `actual_clicks` for each of the 168 hours from `first_date`, per publisher.
 
-    Only earlier clicks are learnt from. A forecast is the publisher's mean day over the last weeks, times the
-    weekday's factor for all publishers, times the hour's share of the publisher's day. Small publishers borrow
-    that daily pattern from the whole.
+    All earlier clicks are learnt from, with a weight that halves every `half_life_days`. A forecast is the publisher's
+    mean day since it became active, times the weekday's factor for all publishers, times the hour's share of the
+    publisher's day. Small publishers borrow that daily pattern from the whole.
     """
-    start = (first_date - date(1970, 1, 1)).days * 24
+    start, decay = (first_date - date(1970, 1, 1)).days * 24, 0.5 ** (1 / half_life_days)
     hours = materialize(hourly_clicks(tracking).withColumn("hour", F.col("hour") - start))
-    hour, clicks = F.col("hour"), F.col("clicks")
-    is_recent = hour.between(-history_weeks * HOURS_PER_WEEK, -1)
-    observed = hours.groupBy("publisher_id", F.pmod(hour, F.lit(HOURS_PER_WEEK)).alias("hour")).agg(
-        F.sum(F.when(is_recent, clicks)).alias("clicks"),
-        F.sum(F.when(hour.between(0, HOURS_PER_WEEK - 1), clicks)).alias("actual_clicks"),
-    )
+    hour = F.col("hour")
+    past = hours.where(hour < 0).withColumn("age", -F.floor(hour / 24))
+    past = past.withColumn("clicks", F.col("clicks") * F.pow(decay, "age"))
+    observed = past.groupBy("publisher_id", F.pmod(hour, F.lit(HOURS_PER_WEEK)).alias("hour")).sum("clicks")
     week = (
-        hours.where(hour < 0)
-        .select("publisher_id")
-        .distinct()
+        _active_days(past)
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
-        .join(observed, ["publisher_id", "hour"], "left")
+        .join(observed.toDF("publisher_id", "hour", "clicks"), ["publisher_id", "hour"], "left")
+        .join(hours.withColumnRenamed("clicks", "actual_clicks"), ["publisher_id", "hour"], "left")
         .fillna(0, ["clicks", "actual_clicks"])
         .withColumns({"weekday": F.floor(hour / 24), "time_of_day": hour % 24})
-        .withColumn("days", grand_total(hours.where(is_recent), -F.floor(F.min("hour") / 24)))
-        .withColumn("all_clicks", grand_total(hours.where(is_recent), F.sum("clicks")))
+        .withColumn("all_clicks", grand_total(past, F.sum("clicks")))
     )
+    days, weekday = F.col("days"), F.col("weekday")
+    mean_day = _sum_per("clicks", "publisher_id") / _series(F.lit(decay), decay, days)
+    weekdays_seen = _series(F.pow(decay, 7 - weekday), decay**7, F.floor((days + weekday) / 7))
+    week = week.withColumn("mean_day", mean_day).withColumn("even_clicks", F.col("mean_day") * weekdays_seen / 24)
     hour_start = F.timestamp_seconds((hour.cast("long") + start) * 3600).alias("hour_start")
-    return week.select("publisher_id", hour_start, "actual_clicks", F.zeroifnull(_expected()).alias("forecast"))
+    return week.select("publisher_id", hour_start, "actual_clicks", _expected().alias("forecast"))
+
+
+def _active_days(past: DataFrame) -> DataFrame:
+    """For how many `days` each publisher has been active. A few stray clicks long before don't lengthen that."""
+    publisher = Window.partitionBy("publisher_id")
+    so_far, in_all = F.sum("clicks").over(publisher.orderBy(F.desc("age"))), F.sum("clicks").over(publisher)
+    active = past.withColumn("active", so_far >= _STRAY_SHARE * in_all).where("active")
+    return active.groupBy("publisher_id").agg(F.max("age").alias("days"))
+
+
+def _series(first: Column, ratio: float, terms: Column) -> Column:
+    """The sum of a geometric series: the total weight of evenly spaced days."""
+    return first * (1 - F.pow(ratio, terms)) / (1 - ratio)
+
+
+def _sum_per(name: str, *keys: str) -> Column:
+    return F.sum(name).over(Window.partitionBy(*keys))
 
 
 def _expected() -> Column:
-    def clicks_per(*keys: str) -> Column:
-        return F.sum("clicks").over(Window.partitionBy(*keys))
-
-    days, all_clicks, own_clicks = F.col("days"), F.col("all_clicks"), clicks_per("publisher_id")
-    times_seen = F.floor((days + F.col("weekday")) / 7)
-    weekday_factor = (clicks_per("weekday") + _PRIOR_CLICKS_ALL) / (all_clicks / days * times_seen + _PRIOR_CLICKS_ALL)
-    common_share = (clicks_per("time_of_day") + _PRIOR_CLICKS_ALL / 24) / (all_clicks + _PRIOR_CLICKS_ALL)
-    own_hour = clicks_per("publisher_id", "time_of_day") + _PRIOR_CLICKS_PUBLISHER * common_share
-    return own_clicks / days * weekday_factor * own_hour / (own_clicks + _PRIOR_CLICKS_PUBLISHER)
+    on_weekday, if_even = (_sum_per(name, "weekday") + _PRIOR_CLICKS_ALL for name in ("clicks", "even_clicks"))
+    common_hour = _sum_per("clicks", "time_of_day") + _PRIOR_CLICKS_ALL / 24
+    common_share = common_hour / (F.col("all_clicks") + _PRIOR_CLICKS_ALL)
+    own_hour = _sum_per("clicks", "publisher_id", "time_of_day") + _PRIOR_CLICKS_PUBLISHER * common_share
+    own_share = own_hour / (_sum_per("clicks", "publisher_id") + _PRIOR_CLICKS_PUBLISHER)
+    return F.col("mean_day") * on_weekday / if_even * own_share

@@ -1,62 +1,65 @@
-"""Which jobs to show a visitor next: those that others clicked around the same jobs, else popular ones."""
+"""Which jobs to show a visitor next: those that others clicked next to the same jobs, else popular ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.event_time import time_slot
 from adfunnel.operators.keyed import grand_total, join_lookup, top_per_key
-from adfunnel.operators.sequences import number_by_size
+from adfunnel.operators.sequences import Sequences, number_by_size
 from adfunnel.scratch import materialize, materialize_as_table
 
-# Two jobs go together each time that a visitor first clicks them in one hour, at most this many jobs apart.
-_CONTEXT = 3
-# Added to the times that a job went with any other, so that a few chance meetings give little confidence.
-_SHRINKAGE = 10
-_POPULARITY_WEIGHT = 0.3
+# Added to a job's number of steps, so that a few chance meetings give little confidence.
+_SHRINKAGE = 20
 
 
-def recommend_jobs(clicks: DataFrame, places: int = 5, min_confidence: float = 0.02) -> DataFrame:
+def recommend_jobs(clicks: DataFrame, places: int = 5) -> DataFrame:
     """For each visitor in `clicks`, the best `places` of all the clicked jobs that it has not clicked itself.
 
-    The model is a set of association rules from job to job, of at least `min_confidence`. A job scores the mean
-    confidence with which the visitor's jobs lead to it, plus a little for its share of all visits. The ranking is
-    exact: a job that no rule leads to can place only by popularity. Inside, jobs go by their `rank` in that.
+    The model is a Markov chain of all visitors' steps from one job to their next new one, taken both ways. A job scores
+    its best chance of following one of the visitor's jobs, plus its share of all visits. The ranking is exact without
+    scoring every job: it can place only if it is near the top for one of the visitor's jobs, or in popularity.
+    Inside, jobs go by their `rank` in that.
     """
     visits = materialize(clicks.dropna(subset="uid").groupBy("uid", "job_id").agg(F.min("ts").alias("ts")))
-    jobs = materialize_as_table(number_by_size(visits.groupBy("job_id").count(), "job_id", "count", "rank"))
+    jobs = number_by_size(visits.groupBy("job_id").count(), "job_id", "count", "rank")
+    jobs = materialize_as_table(jobs.withColumn("popularity", F.col("count") / grand_total(visits, F.count("*"))))
     visits = materialize(visits.join(jobs, "job_id").select("uid", "ts", "rank"))
     visited = visits.groupBy("uid").agg(F.count("*").alias("visited"))
-    suggested = join_lookup(visits, _rules(visits, min_confidence), ["rank"], "inner")
     candidates = (
-        suggested.select("uid", F.col("consequent").alias("rank"), "confidence")
+        _likeliest_unseen(visits, visited, _steps(visits, jobs), places)
         .unionByName(_most_popular_unseen(visits, visited, places), allowMissingColumns=True)
         .unionByName(visits.select("uid", "rank", F.lit(True).alias("seen")), allowMissingColumns=True)
         .groupBy("uid", "rank")
-        .agg(F.zeroifnull(F.sum("confidence")).alias("confidence"), F.count("seen").alias("seen"))
+        .agg(F.zeroifnull(F.max("chance")).alias("chance"), F.count("seen").alias("seen"))
         .where(F.col("seen") == 0)
     )
-    popularity = F.col("count") / grand_total(jobs, F.sum("count"))
-    scored = join_lookup(candidates.join(jobs, "rank"), visited, ["uid"], "inner").select(
-        "uid", "job_id", (F.col("confidence") / F.col("visited") + _POPULARITY_WEIGHT * popularity).alias("score")
-    )
-    return top_per_key(scored, ["uid"], [F.desc("score"), "job_id"], places).select("uid", "place", "job_id", "score")
+    scored = candidates.join(jobs, "rank").withColumn("score", F.col("chance") + F.col("popularity"))
+    return top_per_key(scored, ["uid"], [F.desc("score"), "rank"], places).select("uid", "place", "job_id", "score")
 
 
-def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
-    """From each job's `rank` to a `consequent`; the `confidence` is that one's share of what went with the job."""
-    in_order = Window.partitionBy("uid", time_slot("ts", 3600)).orderBy("ts", "rank")
-    around = [shift("rank", by).over(in_order) for shift in (F.lag, F.lead) for by in range(1, _CONTEXT + 1)]
-    meetings = materialize(
-        visits.select("rank", F.array(*around).alias("around"))
-        .select("rank", F.explode("around").alias("consequent"))
-        .dropna(subset="consequent")
-        .groupBy("rank", "consequent")
-        .count()
-    )
-    totals = meetings.groupBy("rank").agg(F.sum("count").alias("total"))
-    confidence = (F.col("count") / (F.col("total") + _SHRINKAGE)).alias("confidence")
-    rules = join_lookup(meetings, totals, ["rank"], "inner").select("rank", "consequent", confidence)
-    return rules.where(F.col("confidence") >= min_confidence)
+def _steps(visits: DataFrame, jobs: DataFrame) -> DataFrame:
+    """From each job's rank, as `origin`, to the `rank` of another: its `chance`, and its `position` by score."""
+    moves = Sequences.in_time(["uid"], "ts", "rank").with_previous(visits, "rank").dropna(subset="previous")
+    ends = [F.col("previous.rank"), F.col("rank")]
+    both_ways = [F.struct(origin.alias("origin"), rank.alias("rank")) for origin, rank in (ends, ends[::-1])]
+    counts = materialize(moves.select(F.inline(F.array(*both_ways))).groupBy("origin", "rank").count())
+    totals = counts.groupBy("origin").agg(F.sum("count").alias("total"))
+    chance = (F.col("count") / (F.col("total") + _SHRINKAGE)).alias("chance")
+    steps = join_lookup(counts, totals, ["origin"], "inner").select("origin", "rank", chance).join(jobs, "rank")
+    steps = steps.withColumn("badness", -F.col("chance") - F.col("popularity"))
+    by_score = Sequences(["origin"], ["badness", "rank"], F.floor(-F.log(-F.col("badness")) * 100))
+    return by_score.with_position(steps, "position").select("origin", "rank", "chance", "position")
+
+
+def _likeliest_unseen(visits: DataFrame, visited: DataFrame, steps: DataFrame, places: int) -> DataFrame:
+    """From each of a visitor's jobs, the best steps: enough of them that `places` must lead to unseen jobs.
+
+    Positions are joined by their power of two, so a visit meets at most twice the steps that it needs.
+    """
+    needed = F.col("visited") + places
+    origins = join_lookup(visits, visited, ["uid"], "inner").withColumnRenamed("rank", "origin")
+    origins = origins.withColumn("band", F.explode(F.sequence(F.lit(0), F.floor(F.log2(needed)))))
+    reached = join_lookup(origins, steps.withColumn("band", F.floor(F.log2("position"))), ["origin", "band"], "inner")
+    return reached.where(F.col("position") <= needed).select("uid", "rank", "chance")
 
 
 def _most_popular_unseen(visits: DataFrame, visited: DataFrame, places: int) -> DataFrame:

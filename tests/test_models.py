@@ -3,16 +3,18 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from adfunnel.models import queries
+from adfunnel.models import classifier, forecast, queries, recommendations
+from adfunnel.sources.tables import read_table
 from adfunnel.sql_specs import load_sql
 from tests.comparison import run_sql, sql_records
-from tests.made_up import DAY, START, WEEK, event, write_tables
+from tests.made_up import DAY, START, WEEK, at, event, frame, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +101,15 @@ def test_applications_after_the_cutoff_do_not_train_the_conversion_model(spark,
     assert probabilities[0] == pytest.approx(probabilities[1])
 
 
+def test_a_rare_value_among_very_many_still_predicts(spark, tmp_path):
+    common = spark.range(60_000).selectExpr("string(id div 2) AS host", "id % 2 = 0 AS applied")
+    rows = common.union(spark.range(100).selectExpr("'planted'", "true"))
+    examples = rows.select("host", "applied", classifier.traits({"host": F.col("host")}))
+    classifier.train(examples, "applied", str(tmp_path / "model"))
+    scored = classifier.score(examples.where("host IN ('7', 'planted')"), str(tmp_path / "model"))
+    assert dict(scored.select("host", "probability").collect()) == pytest.approx({"7": 0.5, "planted": 0.9}, abs=0.05)
+
+
 def checked_recommendations(spark, data_dir):
     """Jobs recommended, clicked before and clicked after per visitor, once the lists have proved well-formed."""
     before, after, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -121,6 +132,21 @@ def test_every_awkward_visitor_gets_unseen_jobs(spark, awkward_data):
     checked_recommendations(spark, awkward_data)
 
 
+def test_recommendations_equal_scoring_every_job(spark):
+    rng = random.Random(3)
+    paths = [list(dict.fromkeys(int(60 * rng.random() ** 2) for _ in range(rng.choice([1, 3, 40])))) for _ in range(90)]
+    clicks = [(str(uid), float(job), at(900 * step)) for uid, path in enumerate(paths) for step, job in enumerate(path)]
+    steps, visits = np.zeros((60, 60)), np.bincount(np.concatenate(paths), minlength=60)
+    for path in paths:
+        for one, two in pairwise(path):
+            steps[[one, two], [two, one]] += 1
+    scores = steps / (steps.sum(axis=1, keepdims=True) + 20) + visits / visits.sum()
+    found = recommendations.recommend_jobs(table(spark, "uid string, job_id double, ts timestamp", clicks))
+    found = found.orderBy("place").toPandas().groupby("uid").score.agg(list)
+    for uid, path in enumerate(paths):
+        assert found[str(uid)] == pytest.approx(sorted(np.delete(scores[path].max(axis=0), path), reverse=True)[:5])
+
+
 def test_recommendations_are_clicked_more_often_than_the_most_popular_jobs(spark, large_data):
     recommended, before, after = checked_recommendations(spark, large_data)
     visitors = Counter(job for seen in before.values() for job in seen)
@@ -162,6 +188,22 @@ def test_steady_traffic_is_forecast_to_go_on_whatever_came_later(spark, tmp_path
     assert list(checked_forecast(spark, write_tables(tmp_path, tracking=clicks)).forecast) == pytest.approx([2] * 168)
 
 
+def test_one_stray_old_click_hardly_moves_the_forecast(spark, large_data):
+    tracking = read_table(spark, large_data, "tracking")
+    busiest = tracking.where("custom_track = 'click'").select(F.mode("publisher_id")).first()[0]
+    with_stray = tracking.union(frame(spark, "tracking", [event(-4 * WEEK, publisher_id=busiest)]))
+    totals = [forecast.forecast_week(rows, START.date()).toPandas().forecast.sum() for rows in (tracking, with_stray)]
+    assert totals[1] == pytest.approx(totals[0], rel=0.001)
+
+
+def test_late_starters_are_not_diluted_and_old_publishers_not_forgotten(spark, tmp_path):
+    spans = {1.0: (-8 * WEEK, 0), 2.0: (-2 * DAY, 0), 3.0: (-8 * WEEK, -6 * WEEK)}
+    clicks = [event(second, publisher_id=name) for name, span in spans.items() for second in range(*span, 3600)]
+    means = checked_forecast(spark, write_tables(tmp_path, tracking=clicks)).groupby("publisher_id").forecast.mean()
+    assert list(means[[1.0, 2.0]]) == pytest.approx([1, 1], rel=0.01)
+    assert 0 < means[3.0] < 0.1
+
+
 def checked_segments(spark, data_dir):
     """The segmented jobs, once their features have proved right."""
     totals = events_of(data_dir).groupby("job_id").agg(
@@ -228,7 +270,14 @@ def test_only_the_bot_is_suspect(spark, planted_data):
 def test_every_awkward_visitor_and_publisher_gets_a_fraud_score(spark, awkward_data):
     clicks = Counter((click["uid"], click["publisher_id"]) for click in sql_records("stored_clicks", awkward_data))
     rows = queries.click_fraud_scores(spark, awkward_data).collect()
-    assert {(row.uid, row.publisher_id): row.clicks for row in rows} == {
-        (uid, publisher): count for (uid, publisher), count in clicks.items() if uid is not None
-    }
+    assert {(row.uid, row.publisher_id): row.clicks for row in rows} == clicks
     assert all(0 <= row.score <= 1 for row in rows)
+
+
+def test_a_flood_without_cookies_makes_its_publisher_suspect(spark, tmp_path):
+    ordinary = [event(60 * n, uid=f"v{n}" if n % 41 else None, publisher_id=float(n % 4)) for n in range(1200)]
+    floods = [event(n, publisher_id=publisher) for publisher, size in ((3.0, 500), (9.0, 40)) for n in range(size)]
+    rows = queries.click_fraud_scores(spark, write_tables(tmp_path, tracking=ordinary + floods)).collect()
+    scores = {row.publisher_id: row.publisher_score for row in rows}
+    assert max(scores[0.0], scores[1.0], scores[2.0]) < 0.02 and scores[3.0] > 0.6 and scores[9.0] > 0.99
+    assert {(row.uid, row.reason) for row in rows if row.score > 0.5} == {(None, "anonymity")}
