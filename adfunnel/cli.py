@@ -15,14 +15,17 @@ from adfunnel.catalog import QUERIES
 from adfunnel.operators.funnel import DEFAULT_SOURCE
 from adfunnel.plans.ingest.publishing import ChangePublisher, import_and_publish, publish_raw_events
 from adfunnel.plans.ingest.raw_events import import_exports
+from adfunnel.plans.ingest.retention import expire_events
+from adfunnel.plans.performance.billing import close_billing
 from adfunnel.plans.reports.funnel_report import load_and_refresh, rebuild_report
 from adfunnel.schemas import REPORT
 from adfunnel.session import build_session
 from adfunnel.sources.append_table import AppendTable
-from adfunnel.sources.database import Database, DatabaseJobs, DatabaseReport
+from adfunnel.sources.database import Database
 from adfunnel.sources.exports import read_export_files, stream_export_files, winning_rows
 from adfunnel.sources.job_file import read_job_file
-from adfunnel.sources.raw_table import CassandraRawTable
+from adfunnel.sources.raw_store import CassandraStore, set_up_raw_store
+from adfunnel.sources.tables import read_tables
 from adfunnel.sources.topics import FolderTopic, KafkaTopic
 from adfunnel.sources.warehouse import Warehouse
 from adfunnel.streaming.landing import MessageRouter, start_export_ingest
@@ -50,9 +53,9 @@ def _import_exports(options: Namespace) -> None:
 def _watch_exports(options: Namespace) -> None:
     """Upsert export files into the raw event table as they appear in a folder."""
     warehouse = Warehouse.at(_session(options), options.warehouse)
-    files = stream_export_files(warehouse.spark, options.exports)
+    files = stream_export_files(warehouse.spark, options.exports, options.export_names)
     settings = _stream_settings(options, warehouse.path("checkpoints/exports"))
-    start_export_ingest(files, warehouse.raw_events, warehouse.rejected_lines, settings).wait()
+    start_export_ingest(files, warehouse.raw_events, warehouse.rejected_lines, settings, options.indexed).wait()
 
 
 def _import_jobs(options: Namespace) -> None:
@@ -123,6 +126,20 @@ def _refresh(options: Namespace) -> None:
     print("rebuilt:", *sorted(load_and_refresh(_export_lines(options), warehouse, warehouse.jobs.read())))
 
 
+def _expire(options: Namespace) -> None:
+    """Move old raw events to the archive, and print the folders that are then left to delete."""
+    warehouse = Warehouse.at(_session(options), options.warehouse)
+    for folder in expire_events(warehouse.raw_events, warehouse.archive, options.before):
+        print(folder)
+
+
+def _close_billing(options: Namespace) -> None:
+    """Replace the ledger of clicks and the companies' weekly statements."""
+    warehouse = Warehouse.at(_session(options), options.warehouse)
+    tables = read_tables(warehouse.spark, options.data, "tracking", "jobs", "job_changes")
+    close_billing(*tables, *warehouse.billing_tables())
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = QUERIES[options.name](_session(options), options.data)
@@ -144,7 +161,7 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _export_lines(options: Namespace) -> DataFrame:
-    return read_export_files(_session(options), options.exports)
+    return read_export_files(_session(options), options.exports, options.export_names, options.indexed)
 
 
 def _stream_settings(options: Namespace, usual_checkpoint: str) -> StreamSettings:
@@ -159,18 +176,18 @@ def _rules(options: Namespace) -> ReportRules:
 def _warehouse(options: Namespace) -> Warehouse:
     """The Parquet warehouse, with those stores swapped out that the options place elsewhere."""
     spark, stores = _session(options), {}
+    warehouse = Warehouse.at(spark, options.warehouse)
     if options.cassandra:
-        stores["raw_events"] = CassandraRawTable(spark, *options.cassandra)
+        stores["raw_events"] = set_up_raw_store(CassandraStore(spark), *options.cassandra)
     if options.kafka:
         stores["topic"] = KafkaTopic(spark, *options.kafka, options.kafka_options)
     if options.topic_folder:
         stores["topic"] = FolderTopic(spark, options.topic_folder)
     if options.jdbc_url:
-        database = Database(spark, options.jdbc_url, options.jdbc_options)
-        stores |= {"jobs": DatabaseJobs(database), "report": DatabaseReport(database)}
+        warehouse = warehouse.with_database(Database(spark, options.jdbc_url, options.jdbc_options))
     if options.report_folder:
         stores["report"] = AppendTable(spark, options.report_folder, REPORT)
-    return replace(Warehouse.at(spark, options.warehouse), **stores)
+    return replace(warehouse, **stores)
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -187,7 +204,7 @@ def _required(flag: str, meaning: str) -> ArgumentParser:
 def _store_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     stores = options.add_argument_group("stores outside the warehouse")
-    stores.add_argument("--cassandra", nargs=2, metavar=("KEYSPACE", "TABLE"), help="the raw event table")
+    stores.add_argument("--cassandra", nargs=2, metavar=("KEYSPACE", "TABLE"), help="raw events; created if absent")
     topic = stores.add_mutually_exclusive_group()
     topic.add_argument("--topic-folder", help="the topic, as a folder of Parquet files")
     topic.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="the topic, in Kafka")
@@ -228,8 +245,11 @@ def _parser() -> ArgumentParser:
 
     root = _required("--warehouse", "the folder under which tables, quarantines and checkpoints are kept")
     exports = _required("--exports", "a tracking CSV file or a folder of them")
+    exports.add_argument("--export-names", default="*", metavar="GLOB", help="read only such files (default: all)")
+    exports.add_argument("--indexed", action="store_true", help="the first cell orders lines across a load's files")
     job_file = _required("--job-file", "the job CSV file or a folder of them")
     run_name = _required("--run-name", "a name, such as the day's date, by which a retry of this run is recognised")
+    data = _required("--data", "the folder of input tables")
     stores, stream, rules = _store_options(), _stream_options(), _rule_options()
 
     command("import-exports", _import_exports, root, exports, stores)
@@ -247,7 +267,10 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", _backfill, root, stores)
     backfill.add_argument("--dates", nargs="+", type=date.fromisoformat, help="only these event dates")
     command("refresh", _refresh, root, exports, stores)
-    query = command("query", _query, _required("--data", "the folder of input tables"))
+    expire = command("expire", _expire, root)
+    expire.add_argument("--before", required=True, type=date.fromisoformat, help="the first event date to keep")
+    command("close-billing", _close_billing, root, data)
+    query = command("query", _query, data)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command list")
     query.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     command("list", _list)

@@ -1,15 +1,20 @@
 """The loading and publishing jobs, run on a folder of tables. Each writes to a new scratch warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.functions.event_time import is_valid_key
 from adfunnel.operators.events import message_members
 from adfunnel.plans.ingest.job_table import EDITED_COLUMNS, merge_job_changes, ownership_periods
 from adfunnel.plans.ingest.publishing import ChangePublisher, import_and_publish, publish_table
 from adfunnel.plans.ingest.raw_events import import_exports, import_load_by_load
-from adfunnel.schemas import EVENT_FIELDS
+from adfunnel.plans.ingest.retention import expire_events
+from adfunnel.schemas import EVENT_FIELDS, EVENT_VALUES
 from adfunnel.sources.exports import winning_rows
 from adfunnel.sources.job_file import parse_job_records
+from adfunnel.sources.raw_store import KEYSPACE, TABLE, FolderStore, set_up_raw_store
 from adfunnel.sources.tables import read_table, read_tables
 from adfunnel.sources.versioned_table import VersionedTable
 from adfunnel.sources.warehouse import Warehouse
@@ -83,3 +88,22 @@ def job_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = VersionedTable(spark, Warehouse.scratch(spark).path("job_company_history"))
     history.replace(ownership_periods(*read_tables(spark, data_dir, "jobs", "job_changes")))
     return history.read()
+
+
+def raw_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up an empty raw event store, load the events with a valid key, set up again, and describe the table."""
+    store = FolderStore(spark, Warehouse.scratch(spark).path("raw_store"))
+    set_up_raw_store(store).upsert(read_table(spark, data_dir, "tracking").where(is_valid_key(F.col("create_time"))))
+    set_up_raw_store(store)
+    return store.describe(KEYSPACE, TABLE)
+
+
+def raw_table_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18)) -> DataFrame:
+    """Move the old events of a copy of the raw event table to an archive without visitor data, and return both."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw_events.upsert(read_table(spark, data_dir, "tracking"))
+    expire_events(warehouse.raw_events, warehouse.archive, cutoff)
+    kept = warehouse.raw_events.read().withColumn("stored_in", F.lit("raw"))
+    archived = warehouse.archive.read().withColumn("stored_in", F.lit("archive"))
+    both = kept.unionByName(archived, allowMissingColumns=True)
+    return both.select("create_time", "stored_in", *EVENT_VALUES, "uid", "id")

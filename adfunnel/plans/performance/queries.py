@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.plans.performance import advertisers, campaigns, channels, publishers
+from adfunnel.plans.performance import advertisers, billing, campaigns, channels, publishers
 from adfunnel.sources.tables import read_table, read_tables
+from adfunnel.sources.warehouse import Warehouse
 
 
 def company_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,13 @@ def deleted_job_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return advertisers.clicks_after_deletion(*read_tables(spark, data_dir, "tracking", "job_changes"))
 
 
+def company_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger of clicks, and return each company's weekly statement with its credits."""
+    ledger, statements = Warehouse.scratch(spark).billing_tables()
+    billing.close_billing(*read_tables(spark, data_dir, "tracking", "jobs", "job_changes"), ledger, statements)
+    return statements.read()
+
+
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel from the grand total down through campaigns and ad groups to jobs."""
     return campaigns.hierarchy_totals(read_table(spark, data_dir, "tracking"))

@@ -10,6 +10,7 @@ from adfunnel.operators.events import stored_events
 from adfunnel.operators.funnel import DEFAULT_SOURCE, METRICS, conform_report, funnel, report_rows
 from adfunnel.operators.job_lookup import with_company
 from adfunnel.plans.ingest.raw_events import import_exports
+from adfunnel.plans.ingest.retention import reportable_events
 from adfunnel.schemas import EVENT_VALUES
 from adfunnel.sources.warehouse import Warehouse
 
@@ -33,8 +34,9 @@ def hourly_report(tracking: DataFrame, jobs: DataFrame, source: str = DEFAULT_SO
 
 
 def rebuild_report(warehouse: Warehouse, jobs: DataFrame, dates: Collection[str] | None = None) -> None:
-    """Replace the warehouse's batch report, or only some of its dates, by that of its raw events."""
-    warehouse.batch_report.replace(full_report(warehouse.raw_events.read(dates), jobs), dates)
+    """Replace the warehouse's batch report, or only some of its dates, by that of its raw and archived events."""
+    events = reportable_events(warehouse.raw_events, warehouse.archive, dates)
+    warehouse.batch_report.replace(full_report(events, jobs), dates)
 
 
 def load_and_refresh(lines: DataFrame, warehouse: Warehouse, jobs: DataFrame) -> list[str]:

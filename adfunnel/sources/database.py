@@ -4,7 +4,6 @@ Rows always travel between executors and the database. They go to a staging tabl
 makes them visible, so that neither a retried task nor a retried batch can add a row twice.
 """
 
-import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -13,9 +12,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.measures import clamp, is_number
+from adfunnel.functions.measures import is_finite
 from adfunnel.schemas import REPORT_COUNTS
-from adfunnel.scratch import materialize
+from adfunnel.scratch import materialize_as_table
+from adfunnel.sources.append_table import BatchTarget
 
 _STAGING_ATTEMPTS = 3
 
@@ -89,10 +89,10 @@ class Database:
     def staged(self, rows: DataFrame, column_types: str | None = None) -> Iterator[str]:
         """Copy `rows` to a new table and yield its name; afterwards drop it, unless it was renamed.
 
-        Each task commits its fixed share of the rows or nothing. So the copy is exact if the counts agree;
-        they differ only if an executor was lost just after committing, and then the copy is made anew.
+        `rows` must be stored ones, so that each task has a fixed share of them, which it commits whole or not at all.
+        The copy is then exact if the counts agree; they differ only if an executor was lost just after committing,
+        and then the copy is made anew.
         """
-        rows = materialize(rows)
         expected = rows.count()
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         if column_types:
@@ -133,7 +133,7 @@ class DatabaseJobs:
             return False
         is_derby = self.database.url.startswith("jdbc:derby")
         rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
-        with self.database.staged(rows) as staging:
+        with self.database.staged(materialize_as_table(rows)) as staging:
             self.database.execute(rename.format(staging, self.table))
         return True
 
@@ -142,10 +142,14 @@ class DatabaseJobs:
 
 
 class DatabaseReport:
-    """The report table in a database, as a `BatchTarget`. A second table records which batches have landed."""
+    """The report table in a database, as a `BatchTarget`. A second table records which batches have landed.
 
-    def __init__(self, database: Database, table: str = "result"):
-        self.database, self.table = database, table
+    A database refuses NaN and infinity, which would stall the stream. A row with such a number is kept as it is in
+    `quarantine`, and stored with null in its place, unless that is the `job_id`, without which it cannot be stored.
+    """
+
+    def __init__(self, database: Database, quarantine: BatchTarget, table: str = "result"):
+        self.database, self.quarantine, self.table = database, quarantine, table
         self._landed = f"{table}_batches"
 
     def create(self) -> None:
@@ -160,12 +164,18 @@ class DatabaseReport:
     def append(self, rows: DataFrame, batch: str) -> None:
         if self.has(batch):
             return
+        rows = materialize_as_table(rows)
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        if not (refused := rows.where(~F.least(*map(is_finite, doubles)))).isEmpty():
+            self.quarantine.append(refused, batch)
+        storable = rows.where(F.col("job_id").isNull() | is_finite("job_id"))
+        storable = storable.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
         columns = {name: self.database.quoted(name) for name in _REPORT_COLUMNS}
         values = [
             f"TRIM(CAST({column} AS CHAR(20)))" if name in REPORT_COUNTS.values() else column
             for name, column in columns.items()
         ]
-        with self.database.staged(_storable(rows), "sources VARCHAR(255)") as staging:
+        with self.database.staged(storable, "sources VARCHAR(255)") as staging:
             self.database.execute(
                 f"INSERT INTO {self._landed} VALUES ({_text(batch)})",
                 f"INSERT INTO {self.table} ({', '.join(columns.values())}) "
@@ -176,13 +186,6 @@ class DatabaseReport:
         return self.database.read(self.table, "hours")
 
 
-def _storable(rows: DataFrame) -> DataFrame:
-    """Put null for NaN and the largest double for infinity: a database refuses both, which would stall the stream."""
-    largest = sys.float_info.max
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: F.when(is_number(name), clamp(F.col(name), -largest, largest)) for name in doubles})
-
-
 def _text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 

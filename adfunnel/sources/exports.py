@@ -17,18 +17,17 @@ from adfunnel.scratch import materialize, materialize_as_table
 # Of several lines with one key, the last in this order wins.
 LINE_ORDER = ("load_date", "line_id")
 
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 _QUOTED_CELL = r'(?<![^,])"(?:[^"\\]++|\\[\s\S])*+"'
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the CSV files at or under `path`."""
-    return number_lines(_with_origin(spark.read.options(**_FILE_OPTIONS).text(path)))
+def read_export_files(spark: SparkSession, path: str, names: str = "*", indexed: bool = False) -> DataFrame:
+    """The `number_lines` of all files at or under `path`, or only of those whose name matches the glob `names`."""
+    return number_lines(_with_origin(spark.read.text(path, pathGlobFilter=names, recursiveFileLookup=True)), indexed)
 
 
-def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files that appear under `folder`. Pass each micro-batch to `number_lines`."""
-    return _with_origin(spark.readStream.options(**_FILE_OPTIONS).text(folder))
+def stream_export_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The lines of the files that appear under `folder`, chosen likewise. Pass each micro-batch to `number_lines`."""
+    return _with_origin(spark.readStream.text(folder, pathGlobFilter=names, recursiveFileLookup=True))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -36,10 +35,11 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(F.col("value").alias("line_text"), *[f"_metadata.{name}" for name in origin])
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, indexed: bool = False) -> DataFrame:
     """Number freshly read lines within their files, although a large file is read in many blocks at once.
 
-    `line_id` is a struct that orders lines by path, then position.
+    `line_id` is a struct that orders lines by path, then position. If the exports are `indexed`, the index in a
+    line's first cell runs through all files of a load, and comes first in that order.
     """
     block = ["file_path", "file_block_start"]
     lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
@@ -50,7 +50,8 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select(*block, (lines_before - F.col("first")).alias("shift"), _load_date(), _file_name())
     )
     numbered = lines.join(materialize_as_table(blocks), block).withColumn("line_no", F.col("position") + F.col("shift"))
-    return numbered.withColumn("line_id", F.struct("file_path", "line_no")).select(EXPORT_LINES.names)
+    index = [F.substring_index("line_text", ",", 1).try_cast("long").alias("index")] if indexed else []
+    return numbered.withColumn("line_id", F.struct(*index, "file_path", "line_no")).select(EXPORT_LINES.names)
 
 
 def _load_date() -> Column:

@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small file operations on any file system that Spark can reach. Nothing here overwrites."""
 
 import uuid
 from collections.abc import Callable
@@ -8,7 +8,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
-_PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -16,15 +15,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def unsplittable_rows(spark: SparkSession, path: str) -> int:
-    """The number of rows if `path` is a single Parquet file with a single row group; else 0."""
-    location, system = _locate(spark, path)
-    if not system.isFile(location):
-        return 0
-    with closing(getattr(spark._jvm, _PARQUET_READER).open(system.getConf(), location)) as reader:
-        return reader.getRecordCount() if reader.getRowGroups().size() == 1 else 0
-
-
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
 
@@ -77,3 +67,16 @@ class Folder:
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._hadoop_path(self.child(name)))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+
+class OwnFolder(Folder):
+    """A folder of a new, random name inside `parent`. Only what lies in such a folder is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def delete_entries(self, is_unwanted: Callable[[str], bool]) -> None:
+        for name in filter(is_unwanted, self.names()):
+            if not self._system.delete(self._hadoop_path(self.child(name)), True):
+                raise OSError(f"could not delete {self.child(name)}")

@@ -1,6 +1,7 @@
 """The raw event table: every tracked row, one per `create_time`."""
 
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,14 @@ class ParquetRawTable:
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         return self._table.read(dates).drop("event_date")
 
+    def dates_before(self, cutoff: date) -> list[str]:
+        """The earlier event dates that have rows. Rows without an event time are filed after every date."""
+        return [day for day in self._table.folders() if day < cutoff.isoformat()]
+
+    def remove_before(self, cutoff: date) -> list[str]:
+        """Remove all earlier event dates, and return the folders that `VersionedTable.drop_dates` leaves of them."""
+        return self._table.drop_dates(lambda day: day < cutoff.isoformat())
+
     def upsert(self, rows: DataFrame) -> list[str]:
         return self._table.upsert(rows.withColumn("event_date", event_date()), ["create_time"])
 
@@ -57,9 +66,10 @@ class ParquetRawTable:
 
 
 class CassandraRawTable:
-    """An existing Cassandra table with `create_time` as its primary key, which makes every append an upsert.
+    """A Cassandra table with `create_time` as its primary key, which makes every append an upsert.
 
-    Needs the Spark Cassandra connector on the class path; `options` are the connector's own.
+    Needs the Spark Cassandra connector on the class path; `options` are the connector's own. See `raw_store` for
+    creating the table.
     """
 
     _FORMAT = "org.apache.spark.sql.cassandra"

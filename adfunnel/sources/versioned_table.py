@@ -6,7 +6,6 @@ midway leaves the previous version intact. A table takes one writer at a time an
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adfunnel.sources.append_table import empty_frame
-from adfunnel.sources.files import Folder
+from adfunnel.sources.files import Folder, OwnFolder
 
 # What Spark calls the folder of rows without a date.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -52,6 +51,7 @@ class VersionedTable:
         self.spark, self.path, self.date_column = spark, path, date_column
         self._versions = Folder(spark, f"{path}/_versions")
         self._newest_seen = 0
+        self._own_writes: list[OwnFolder] = []
 
     def version(self) -> int:
         """How many writes the table has taken; 0 if it does not exist."""
@@ -131,6 +131,23 @@ class VersionedTable:
         """`merge` rows in place of the stored ones with their non-null keys. A key must keep to one date."""
         return self.merge(rows, lambda stored, added: stored.join(added, list(keys), "left_anti").unionByName(added))
 
+    def drop_dates(self, is_dropped: Callable[[str], bool]) -> list[str]:
+        """Take dates out of the table, and delete those of their files, past versions included, that this object wrote.
+
+        Returns the paths of the dates' folders that others wrote. The table no longer reads them, but they remain.
+        """
+
+        def is_dropped_folder(folder: str) -> bool:
+            _, is_dated, date = folder.rpartition(f"{self.date_column}=")
+            return bool(is_dated) and is_dropped(date)
+
+        current = self._current()
+        if dates := list(filter(is_dropped, current.folders)):
+            self._commit(current, StructType.fromJson(current.schema), dates, {}, None)
+        for write in self._own_writes:
+            write.delete_entries(is_dropped_folder)
+        return [f"{self.path}/{folder}" for folder in self.unused_folders() if is_dropped_folder(folder)]
+
     def _current(self) -> _Version:
         if number := self.version():
             return _Version(**json.loads(self._versions.read_text(_file_name(number))))
@@ -152,14 +169,14 @@ class VersionedTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        name = f"write=w{uuid.uuid4().hex}"
-        target = Folder(self.spark, f"{self.path}/{name}")
+        target = OwnFolder(self.spark, self.path, "write=w")
+        self._own_writes.append(target)
         if self.date_column is None:
             rows.write.parquet(target.path)
-            return {"all": name}
+            return {"all": target.name}
         # Rebalancing packs quiet dates into few files and spreads a busy date over many tasks.
         rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(target.path)
-        return {child.partition("=")[2]: f"{name}/{child}" for child in target.names()}
+        return {child.partition("=")[2]: f"{target.name}/{child}" for child in target.names()}
 
 
 def _file_name(version: int) -> str:

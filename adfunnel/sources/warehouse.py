@@ -3,16 +3,16 @@
 import logging
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from adfunnel.schemas import EVENT_VALUES, REPORT, TRACKING
+from adfunnel.schemas import EVENT_VALUES, REPORT, TOPIC, TRACKING
 from adfunnel.scratch import scratch_folder
 from adfunnel.session import configure
 from adfunnel.sources.append_table import AppendTable
-from adfunnel.sources.database import DatabaseJobs, DatabaseReport
+from adfunnel.sources.database import Database, DatabaseJobs, DatabaseReport
 from adfunnel.sources.files import Folder
 from adfunnel.sources.raw_table import ParquetRawTable, RawTable
 from adfunnel.sources.topics import FolderTopic, Topic
@@ -30,13 +30,14 @@ class Warehouse:
     spark: SparkSession
     root: str
     raw_events: RawTable
+    archive: ParquetRawTable
     rejected_lines: VersionedTable
     unpublished_rows: AppendTable
     topic: Topic
     jobs: VersionedTable | DatabaseJobs
     report: AppendTable | DatabaseReport
     report_checkpoint: str
-    untimed_messages: str
+    untimed_messages: AppendTable
     batch_report: VersionedTable
 
     @classmethod
@@ -46,13 +47,14 @@ class Warehouse:
             configure(spark),
             root,
             raw_events=ParquetRawTable(spark, f"{root}/raw_events"),
+            archive=ParquetRawTable(spark, f"{root}/archive"),
             rejected_lines=VersionedTable(spark, f"{root}/quarantine/export_lines", "load_date"),
             unpublished_rows=AppendTable(spark, f"{root}/quarantine/raw_events", _UNPUBLISHED_ROWS),
             topic=FolderTopic(spark, f"{root}/topic"),
             jobs=VersionedTable(spark, f"{root}/jobs"),
             report=AppendTable(spark, f"{root}/report", REPORT),
             report_checkpoint=f"{root}/checkpoints/report",
-            untimed_messages=f"{root}/quarantine/messages",
+            untimed_messages=AppendTable(spark, f"{root}/quarantine/untimed_messages", TOPIC),
             batch_report=VersionedTable(spark, f"{root}/batch_report", "dates"),
         )
 
@@ -61,6 +63,11 @@ class Warehouse:
         """A new, empty warehouse in the shared working space."""
         return cls.at(spark, scratch_folder(spark, "warehouse"))
 
+    def with_database(self, database: Database) -> "Warehouse":
+        """This warehouse with its job table and its report in a SQL database."""
+        quarantine = AppendTable(self.spark, self.path("quarantine/report"), REPORT)
+        return replace(self, jobs=DatabaseJobs(database), report=DatabaseReport(database, quarantine))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -68,6 +75,10 @@ class Warehouse:
         """A further table, divided by its `dates` column."""
         return VersionedTable(self.spark, self.path(name), "dates")
 
+    def billing_tables(self) -> list[VersionedTable]:
+        """The ledger and the statements."""
+        return [VersionedTable(self.spark, self.path(name), "week_start") for name in ("ledger", "statements")]
+
     def once(self, run_name: str, step: str, work: Callable[[], object]) -> None:
         """Do a step of a named run unless it has finished before. One that failed is done again from its start."""
         if not re.fullmatch(r"\w[\w.-]*", run_name):

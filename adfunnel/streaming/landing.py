@@ -10,7 +10,7 @@ from adfunnel.sources.append_table import AppendTable, empty_frame
 from adfunnel.sources.exports import LINE_ORDER, number_lines, winning_rows
 from adfunnel.sources.raw_table import ParquetRawTable
 from adfunnel.sources.versioned_table import Batch, VersionedTable
-from adfunnel.streaming.runtime import StreamJob, StreamSettings, for_each_batch
+from adfunnel.streaming.runtime import Route, StreamJob, StreamSettings, for_each_batch, route_each_batch
 
 _TYPED_COLUMNS = ("msg_partition", "msg_offset", *EVENT_FIELDS)
 
@@ -30,33 +30,30 @@ class MessageRouter:
         self.rejects = AppendTable(spark, rejects_path, self._judged.select(*TOPIC.names, "reason").schema)
 
     def start(self, settings: StreamSettings) -> StreamJob:
-        bytes_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        return for_each_batch(self._judged.withColumn("msg_value", bytes_if_rejected), self._route, settings)
-
-    def _route(self, judged: DataFrame, batch: Batch) -> None:
-        judged.persist()
-        try:
-            self.events.append(judged.where(F.col("reason").isNull()), str(batch))
-            self.rejects.append(judged.where(F.col("reason").isNotNull()), str(batch))
-        finally:
-            judged.unpersist()
+        rejected = F.col("reason").isNotNull()
+        judged = self._judged.withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+        return route_each_batch(judged, [Route(~rejected, self.events), Route(rejected, self.rejects)], settings)
 
 
 def start_export_ingest(
-    export_files: DataFrame, raw_events: ParquetRawTable, quarantine: VersionedTable, settings: StreamSettings
+    export_files: DataFrame,
+    raw_events: ParquetRawTable,
+    quarantine: VersionedTable,
+    settings: StreamSettings,
+    indexed: bool = False,
 ) -> StreamJob:
     """Upsert the files of `stream_export_files` into the raw table as they appear.
 
     Rows are stored with the load and line that they came from, so a file that turns up late cannot overwrite
-    a newer row, and a repeated batch changes nothing.
+    a newer row, and a repeated batch changes nothing. `indexed` is as for `number_lines`, and fixed for a table.
     """
 
     def load(text: DataFrame, _: Batch) -> None:
-        lines = number_lines(text)
+        lines = number_lines(text, indexed)
         quarantine_lines(lines, quarantine)
         raw_events.keep_latest(winning_rows(lines), LINE_ORDER)
 
     if not raw_events.version():
-        no_lines = number_lines(empty_frame(export_files.sparkSession, export_files.schema))
+        no_lines = number_lines(empty_frame(export_files.sparkSession, export_files.schema), indexed)
         raw_events.upsert(winning_rows(no_lines).limit(0))
     return for_each_batch(export_files, load, settings)

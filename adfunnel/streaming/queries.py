@@ -15,7 +15,7 @@ from adfunnel.plans.ingest.job_table import EDITED_COLUMNS, apply_changes
 from adfunnel.schemas import EVENT_VALUES, FUNNEL_TRACKS, REPORT_COUNTS, REPORT_KEYS
 from adfunnel.scratch import materialize
 from adfunnel.sources.append_table import BatchTarget
-from adfunnel.sources.database import DatabaseJobs, DatabaseReport, embedded_database
+from adfunnel.sources.database import embedded_database
 from adfunnel.sources.files import Folder
 from adfunnel.sources.job_file import parse_job_records
 from adfunnel.sources.tables import read_table, read_tables, table_path
@@ -107,12 +107,7 @@ def stream_report_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report stream against an embedded SQL database that holds the job table and takes the report."""
     jobs = parse_job_records(read_table(spark, data_dir, "job_csv"))
     with embedded_database(spark) as database:
-        warehouse = replace(
-            Warehouse.scratch(spark),
-            topic=_archived_topic(spark, data_dir),
-            jobs=DatabaseJobs(database),
-            report=DatabaseReport(database),
-        )
+        warehouse = replace(Warehouse.scratch(spark), topic=_archived_topic(spark, data_dir)).with_database(database)
         warehouse.jobs.create(jobs)
         start_warehouse_report(warehouse, _until_done(warehouse)).wait()
         return materialize(warehouse.report.read())
@@ -140,11 +135,14 @@ def stream_dimension_refresh(spark: SparkSession, data_dir: str, edited_on: date
     return warehouse.report.read().select(*REPORT_KEYS, "company_id", event_count.alias("event_count"), "spend_hour")
 
 
-def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel of the topic delivered by week of arrival, without the messages that come too late."""
+def stream_late_drop(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The funnel of the topic delivered by week of arrival, without the messages that come too late.
+
+    What each delivery dropped is logged, and kept in the new folder `log_dir` or else in the shared working space.
+    """
     arrival_week = F.trunc(F.to_date("appended_at"), "week")
     replay = Replay(read_table(spark, data_dir, "topic_messages"), arrival_week)
-    log = Folder(spark, Warehouse.scratch(spark).path("late_drops"))
+    log = Folder(spark, log_dir or Warehouse.scratch(spark).path("late_drops"))
     return _appended(closed_funnel(replay.stream), lambda job: replay.run_and_log_drops(job, log))
 
 

@@ -1,15 +1,20 @@
 """Replay an archived table through a streaming job in deliveries, to backtest the job or rehearse a crash."""
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.operators.events import usable_messages
 from adfunnel.scratch import scratch_folder
 from adfunnel.sources.append_table import BatchTarget
 from adfunnel.sources.files import Folder
 from adfunnel.sources.tables import stream_parquet
 from adfunnel.streaming.runtime import StreamJob
+from adfunnel.streaming.watermark import event_time
+
+_log = logging.getLogger(__name__)
 
 
 def equal_periods(rows: DataFrame, time: Column, count: int = 3, sized_by: Column | None = None) -> Column:
@@ -57,17 +62,26 @@ class Replay:
                 self.deliver(job, delivery)
 
     def run_and_log_drops(self, job: StreamJob, log: Folder) -> None:
-        """Like `run`, leaving in `log` a JSON file per delivery: its rows, and the groups dropped as late."""
+        """Like `run`, for a funnel of topic messages. Logs, and leaves in `log` as a JSON file per delivery, how many
+        messages it had, and how many of them and of their groups were dropped as late."""
         with job:
             for delivery in self.pending():
                 self.deliver(job, delivery)
                 batches = job.new_progress()
+                dropping = [batch for batch in batches if batch.late_groups]
                 entry = {
                     "delivery": delivery,
                     "input_rows": sum(batch.input_rows for batch in batches),
-                    "late_groups": sum(batch.late_groups for batch in batches),
+                    "late_messages": self._count_behind(delivery, dropping[0].watermark) if dropping else 0,
+                    "late_groups": sum(batch.late_groups for batch in dropping),
                 }
                 log.add_text(f"{delivery}.json", json.dumps(entry))
+                _log.info("%s, kept in %s", entry, log.path)
+
+    def _count_behind(self, delivery: str, watermark: str) -> int:
+        """Spark counts late rows only after folding them into groups, so the delivery is read again."""
+        messages = self.stream.sparkSession.read.parquet(self._released.child(f"delivery={delivery}"))
+        return usable_messages(messages).where(F.col("ts") <= event_time(F.to_timestamp(F.lit(watermark)))).count()
 
 
 class InterruptedTarget:

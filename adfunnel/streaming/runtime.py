@@ -1,13 +1,14 @@
 """Starting, awaiting and stopping streams."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adfunnel.session import configure
@@ -42,11 +43,12 @@ class StreamSettings:
 
 
 class BatchProgress(NamedTuple):
-    """What a micro-batch read, and how many groups of its messages it dropped as late."""
+    """What a micro-batch read, how many groups of its messages it dropped as late, and the watermark it began with."""
 
     batch: Batch
     input_rows: int
     late_groups: int
+    watermark: str | None
 
 
 class StreamJob:
@@ -62,14 +64,6 @@ class StreamJob:
     def __exit__(self, *_) -> None:
         self.stop()
 
-    def and_start(self, start: Callable[[], "StreamJob"]) -> "StreamJob":
-        """This job together with a further one. If that fails to start, this one is stopped."""
-        try:
-            return StreamJob(*self.queries, *start().queries)
-        except BaseException:
-            self.stop()
-            raise
-
     def catch_up(self) -> None:
         """Block until all input that is there now has been processed."""
         for query in self.queries:
@@ -83,7 +77,8 @@ class StreamJob:
             if "addBatch" in progress.durationMs and batch.number > self._last_reported.get(batch.stream, -1):
                 self._last_reported[batch.stream] = batch.number
                 late_groups = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                finished.append(BatchProgress(batch, progress.numInputRows, late_groups))
+                watermark = progress.eventTime.get("watermark")
+                finished.append(BatchProgress(batch, progress.numInputRows, late_groups, watermark))
         return finished
 
     def wait(self) -> None:
@@ -93,7 +88,7 @@ class StreamJob:
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
                 for progress in self.new_progress():
-                    _log.info("batch %s: %d rows read, %d groups dropped as late", *progress)
+                    _log.info("batch %s: %d rows read, %d groups dropped as late, watermark %s", *progress)
 
     def stop(self) -> None:
         for query in self.queries:
@@ -120,19 +115,31 @@ def for_each_batch(
     return StreamJob(query)
 
 
-def append_each_batch(
-    rows: DataFrame, finish: Callable[[DataFrame], DataFrame], target: BatchTarget, settings: StreamSettings
-) -> StreamJob:
-    """Apply the batch step `finish` to each micro-batch, and append the result to `target` exactly once."""
+class Route(NamedTuple):
+    """The rows of a micro-batch that meet `condition` go through the batch step `finish` to `target`."""
 
-    def append(batch_rows: DataFrame, batch: Batch) -> None:
-        if target.has(str(batch)):
-            # A repeated batch must still be computed, or its state would not be saved.
-            batch_rows.write.format("noop").mode("append").save()
-        else:
-            target.append(finish(batch_rows), str(batch))
+    condition: Column
+    target: BatchTarget
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    target.create()
+
+def route_each_batch(rows: DataFrame, routes: Sequence[Route], settings: StreamSettings) -> StreamJob:
+    """Compute each micro-batch once, and append its rows to their targets exactly once."""
+
+    def append(batch_rows: DataFrame, batch: Batch) -> None:
+        pending = [route for route in routes if not route.target.has(str(batch))]
+        batch_rows.persist()
+        try:
+            for route in pending:
+                route.target.append(route.finish(batch_rows.where(route.condition)), str(batch))
+            if not pending:
+                # A repeated batch must still be computed, or its state would not be saved.
+                batch_rows.count()
+        finally:
+            batch_rows.unpersist()
+
+    for route in routes:
+        route.target.create()
     return for_each_batch(rows, append, settings)
 
 

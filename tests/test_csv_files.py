@@ -4,9 +4,11 @@ import gzip
 import os
 from datetime import date
 
+import pytest
+
 from adfunnel.plans.quality.export_checks import line_faults
 from adfunnel.sources.exports import read_export_files, rejected_lines, winning_rows
-from adfunnel.sources.job_file import read_job_file
+from adfunnel.sources.job_file import MissingColumnError, parse_job_records, read_job_file
 from tests.comparison import sorted_rows
 from tests.made_up import EXPORT_HEADER, at, event, export_file, export_line, frame, key_at, write_export
 
@@ -43,6 +45,23 @@ def test_the_last_line_of_the_latest_load_wins_whole(spark, tmp_path):
     assert sorted_rows(winners.select("create_time", "uid", "bid")) == [(row["create_time"], None, 3.0)]
 
 
+def test_every_file_is_read_unless_names_are_chosen(spark, tmp_path):
+    names = ["a.CSV", "b.txt", "c", "d.csv"]
+    for name in names:
+        write_export(tmp_path / name, [export_line(event(0))])
+    for chosen, expected in (({}, names), ({"names": "*.csv"}, ["d.csv"])):
+        rows = winning_rows(read_export_files(spark, str(tmp_path), **chosen))
+        assert sorted(row.file_name for row in rows.collect()) == expected
+
+
+def test_an_index_can_order_lines_across_files(spark, tmp_path):
+    row = event(0)
+    write_export(tmp_path / "a-2024-04-02.csv", [export_line(row | {"bid": 10.0}, 10)])
+    write_export(tmp_path / "b-2024-04-02.csv", [export_line(row | {"bid": 9.0}, 9)])
+    winners = [winning_rows(read_export_files(spark, str(tmp_path), indexed=flag)).first() for flag in (False, True)]
+    assert [winner.bid for winner in winners] == [9.0, 10.0]
+
+
 def test_cells_are_read_by_position_and_bad_ones_are_null(spark):
     texts = [
         export_line(event(0, bid="n/a", bn=' a "b", c ')) + ",extra",
@@ -78,3 +97,33 @@ def test_the_job_file_keeps_line_breaks_quotes_and_repeats(spark, tmp_path):
         (1, 7, " Cook ", None, None, 'Say "hello",\nthen work'),
         *[(None, 8, None, None, None, None)] * 2,
     ]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_both_job_readers_agree_whatever_the_line_ending(spark, tmp_path, ending):
+    records = ['1,7,"a\r\nb",,,"c\nd"', ' 2,+8 ,"",,," e\r"', '"3",-9,#é,,,f\\ ', "4,3000000000"]
+    header = "id,company_id,title,category,city,description"
+    (tmp_path / "job.csv").write_bytes("".join(text + ending for text in [header, *records]).encode())
+    landed = parse_job_records(frame(spark, "job_csv", [{"record_text": text} for text in records]))
+    assert sorted_rows(read_job_file(spark, str(tmp_path))) == sorted_rows(landed)
+    assert sorted_rows(landed.drop("category", "city")) == [
+        (1, 7, "a\r\nb", "c\nd"),
+        (3, -9, "#é", "f\\ "),
+        (4, None, None, None),
+        (None, None, None, " e\r"),
+    ]
+
+
+def test_job_columns_are_found_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("id,status,company_id,title\n7,1,55,Cook\n", encoding="utf-8-sig")
+    (tmp_path / "b.csv").write_bytes(b'"company_id",pay.rate,id\r\n56,high,8\r\n')
+    jobs = read_job_file(spark, str(tmp_path))
+    assert jobs.columns == ["id", "status", "company_id", "title", "pay.rate"]
+    assert sorted_rows(jobs) == [(7, "1", 55, "Cook", None), (8, None, 56, None, "high")]
+
+
+@pytest.mark.parametrize(("text", "missing"), [("id,title\n1,Cook", "company_id"), ("ID,company_id", "id"), ("", "id")])
+def test_a_job_file_without_a_required_column_is_refused(spark, tmp_path, text, missing):
+    (tmp_path / "job.csv").write_text(text)
+    with pytest.raises(MissingColumnError, match=f"lacks the column {missing}"):
+        read_job_file(spark, str(tmp_path))

@@ -6,7 +6,6 @@ import pytest
 
 from adfunnel import configure
 from adfunnel.scratch import scratch_folder
-from adfunnel.sources.tables import read_table
 
 
 def test_own_settings_are_kept_but_the_zone_is_utc(spark):
@@ -36,11 +35,3 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "work")
-
-
-def test_only_a_large_unsplittable_message_file_is_dealt_out(spark, small_data, large_data, tmp_path):
-    dealt_out = read_table(spark, large_data, "topic_messages")
-    dealt_out.coalesce(1).write.parquet(str(tmp_path / "topic_messages.parquet"), compression="zstd")
-    assert dealt_out.rdd.getNumPartitions() > 1
-    for data_dir in (small_data, str(tmp_path)):
-        assert read_table(spark, data_dir, "topic_messages").rdd.getNumPartitions() == 1

@@ -125,10 +125,18 @@ def test_the_report_follows_its_rules_and_quarantines_untimed_messages(spark, to
     untimed = [envelope(b'{"ts": "2024-03'), message(0, ts="yesterday")]
     topic.run(reporting(topic, warehouse, rules), *untimed, *[message(0, create_time="a")] * 2, message(5))
     assert sorted_rows(warehouse.report.read().select("clicks", "sources")) == [(1, "archive")]
-    quarantined = spark.read.parquet(warehouse.untimed_messages)
+    quarantined = warehouse.untimed_messages.read()
     assert sorted_rows(quarantined) == sorted_rows(frame(spark, "topic_messages", untimed))
 
 
+def test_the_report_and_its_quarantine_share_one_scan_and_one_parse(spark, topic, warehouse, capsys):
+    warehouse.jobs.create(frame(spark, "jobs", []))
+    (query,) = topic.run(reporting(topic, warehouse), message(0, ts=None)).queries
+    query.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("from_json"), plan.count("ReusedExchange")) == (1, 1, 1)
+
+
 def test_a_repeated_job_can_stop_the_stream_until_it_is_repaired(spark, topic, warehouse):
     start = reporting(topic, warehouse, ReportRules(unique_jobs=True))
     warehouse.jobs.create(frame(spark, "jobs", [{"id": 1}] * 2))
@@ -141,14 +149,14 @@ def test_a_repeated_job_can_stop_the_stream_until_it_is_repaired(spark, topic, w
 
 def test_each_delivery_logs_what_it_dropped(spark, tmp_path):
     next_day = {"appended_at": at(DAY)}
-    sent = [message(0), message(500), message(1) | next_day, message(2) | next_day, message(DAY)]
+    sent = [message(0), message(500), *(message(second) | next_day for second in (1, 1, 1, 320, 321)), message(DAY)]
     replay = Replay(frame(spark, "topic_messages", sent), F.to_date("appended_at"))
     settings = StreamSettings(str(tmp_path / "checkpoint"), trigger_seconds=0)
     log = Folder(spark, str(tmp_path / "log"))
     replay.run_and_log_drops(append_to_folder(closed_funnel(replay.stream), str(tmp_path / "output"), settings), log)
     assert [json.loads(log.read_text(name)) for name in log.names()] == [
-        {"delivery": "2024-03-25", "input_rows": 2, "late_groups": 0},
-        {"delivery": "2024-03-26", "input_rows": 3, "late_groups": 2},
+        {"delivery": "2024-03-25", "input_rows": 2, "late_messages": 0, "late_groups": 0},
+        {"delivery": "2024-03-26", "input_rows": 6, "late_messages": 4, "late_groups": 2},
     ]
 
 
@@ -205,9 +213,9 @@ def test_a_late_file_of_an_older_load_overwrites_nothing(spark, warehouse, tmp_p
         return sum(progress.numInputRows for progress in job.queries[0].recentProgress)
 
     row = event(0, bid=3.0)
-    appear("2024-04-03.csv", export_line(row))
+    appear("2024-04-03.TXT", export_line(row))
     lines_read = appear("2024-04-02.csv", export_line(row | {"bid": 2.0}), export_line(event(0)), "no key")
     assert lines_read == 4
     stored = warehouse.raw_events.read().select("bid", "file_name")
-    assert sorted_rows(stored) == [(1.0, "2024-04-02.csv"), (3.0, "2024-04-03.csv")]
+    assert sorted_rows(stored) == [(1.0, "2024-04-02.csv"), (3.0, "2024-04-03.TXT")]
     assert sorted_rows(warehouse.rejected_lines.read().select("line_text")) == [("no key",)]

@@ -1,7 +1,6 @@
 """Stored tables stay whole when a write fails or is repeated."""
 
 import math
-import sys
 from datetime import date
 
 import pytest
@@ -10,9 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adfunnel.plans.reports.funnel_report import full_report
-from adfunnel.schemas import REPORT
-from adfunnel.sources.append_table import AppendTable
-from adfunnel.sources.database import DatabaseJobs, DatabaseReport, embedded_database
+from adfunnel.sources.database import DatabaseJobs, embedded_database
 from adfunnel.sources.versioned_table import Batch, VersionedTable
 from tests.comparison import sorted_rows
 from tests.made_up import event, failing_midway, frame, table
@@ -28,10 +25,10 @@ def database(spark):
 
 
 @pytest.fixture(params=["folder", "database"])
-def report_table(request, spark, tmp_path):
+def report_table(request, warehouse):
     if request.param == "folder":
-        return AppendTable(spark, str(tmp_path / "report"), REPORT)
-    return DatabaseReport(request.getfixturevalue("database"))
+        return warehouse.report
+    return warehouse.with_database(request.getfixturevalue("database")).report
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -129,8 +126,8 @@ def test_the_job_table_is_imported_whole_and_only_once(spark, job_table):
     assert sorted_rows(job_table.read()) == sorted_rows(jobs)
 
 
-def test_the_database_stores_counts_as_text_and_requires_a_job(database, twin_rows):
-    report = DatabaseReport(database)
+def test_the_database_stores_counts_as_text_and_requires_a_job(database, warehouse, twin_rows):
+    report = warehouse.with_database(database).report
     report.create()
     with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
         report.append(twin_rows.withColumn("job_id", F.lit(None).cast("double")), "one")
@@ -138,9 +135,12 @@ def test_the_database_stores_counts_as_text_and_requires_a_job(database, twin_ro
     assert sorted_rows(report.read().select("clicks", "conversion")) == [("2", None)] * 2
 
 
-def test_an_infinite_bid_does_not_stop_the_database_report(spark, database):
-    clicks = [event(0, bid=math.inf), event(1, bid=math.inf), event(1, bid=-math.inf), event(2)]
-    report = DatabaseReport(database)
+def test_numbers_that_the_database_refuses_are_null_there_and_quarantined(spark, database, warehouse):
+    clicks = [event(0, bid=1e308), event(0, bid=1e308), event(1, bid=math.inf), event(1, bid=-math.inf), event(2)]
+    rows = full_report(frame(spark, "tracking", [*clicks, event(3, job_id=math.inf)]), frame(spark, "jobs", []))
+    report = warehouse.with_database(database).report
     report.create()
-    report.append(full_report(frame(spark, "tracking", clicks), frame(spark, "jobs", [])), "one")
-    assert [row.spend_hour for row in report.read().orderBy("ts").collect()] == [sys.float_info.max, None, 1.0]
+    report.append(rows, "one")
+    assert [row.spend_hour for row in report.read().orderBy("ts").collect()] == [None, None, 1.0]
+    quarantined = report.quarantine.read().select("job_id", "spend_hour")
+    assert sorted_rows(quarantined) == [(1.0, "NaN"), (1.0, math.inf), (math.inf, 1.0)]
