@@ -20,8 +20,8 @@ from adfunnel.llm.toxicity_model import ToxicityModel
 MIX_LEVELS = (
     Level(
         "source",
-        weights={"web": 5, "books": 3, "reference": 2},
-        groups={"books": ["src1", "src2", "src3", "src4"], "reference": ["src5", "src6", "src7"]},
+        weights={"web": 5, "books": 3, "science": 2},
+        groups={"books": ["src1", "src2", "src3", "src4"], "science": ["src5", "src6", "src7"]},
         rest="web",
     ),
     Level("lang", weights={"en": 8, "de": 4, "fr": 4, "es": 4}, default_weight=1),

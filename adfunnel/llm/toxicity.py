@@ -1,6 +1,6 @@
 """Scoring whole documents for toxicity with a bidirectional recurrent network over all their overlapping windows.
 
-The network is trained on a sample that is bounded in rows and in bytes. It has a few ten thousand weights, which
+The network is trained on a sample that is bounded in rows and in bytes. It has about ten thousand weights, which
 travel with the tasks, and scoring needs no shuffle.
 """
 

@@ -23,21 +23,20 @@ Usage = dict[str, tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Two settings keep the network from learning single documents by heart: each step hides a share `dropout` of the
-    words, and pulls all embeddings back towards their start by `sparsity` times the learning rate."""
+    """To keep the network from learning single documents by heart, each step pulls all embeddings back towards their
+    start by `sparsity` times the learning rate."""
 
     window: int = 32
     stride: int = 24
-    vocabulary_size: int = 2000
+    vocabulary_size: int = 1000
     embedding_size: int = 4
     units: int = 8
-    rounds: int = 3
-    steps_per_round: int = 100
+    passes: int = 3
+    steps_per_pass: int = 100
     documents_per_step: int = 64
     windows_per_document: int = 3
     learning_rate: float = 0.02
-    dropout: float = 0.1
-    sparsity: float = 0.1
+    sparsity: float = 0.5
     seed: int = 0
 
     def __post_init__(self):
@@ -129,21 +128,19 @@ def _initial_model(
 def _train(model: ToxicityModel, windows: WordWindows, toxic: np.ndarray, random: np.random.Generator) -> None:
     settings, usage = model.settings, model.usage(windows)
     optimiser = recurrent.Adam(model.weights, epsilon=1e-4)
-    rates = np.linspace(settings.learning_rate, 0, settings.rounds * settings.steps_per_round, endpoint=False)
+    rates = np.linspace(settings.learning_rate, 0, settings.passes * settings.steps_per_pass, endpoint=False)
     starts = {table: model.weights[table].copy() for table in _TABLES}
     balanced = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     # Until the network has learned anything, the windows with the most evidence in their words stand in.
     codes, present = windows.take(slice(None))
     suspicion = (model.embed(usage, len(windows.word_keys)).sum(axis=1)[codes] ** 2 * present).sum(axis=0)
-    for number, round_rates in enumerate(np.split(rates, settings.rounds)):
+    for number, pass_rates in enumerate(np.split(rates, settings.passes)):
         if number:
             suspicion = model.window_logits(windows, usage)
         worst = _highest_windows(suspicion, windows.bounds, settings.windows_per_document)
-        for rate in round_rates.tolist():
+        for rate in pass_rates.tolist():
             batch = random.choice(len(toxic), settings.documents_per_step, p=balanced)
-            heard = random.random(len(windows.word_keys)) >= settings.dropout
-            thinned = {table: (rows[heard[users]], users[heard[users]]) for table, (rows, users) in usage.items()}
-            optimiser.step(loss_gradients(model, thinned, *windows.take(worst[batch].ravel()), toxic[batch]), rate)
+            optimiser.step(loss_gradients(model, usage, *windows.take(worst[batch].ravel()), toxic[batch]), rate)
             for table, start in starts.items():
                 drift = model.weights[table] - start
                 model.weights[table] -= np.clip(drift, -rate * settings.sparsity, rate * settings.sparsity)

@@ -8,7 +8,7 @@ import pandas as pd
 from adfunnel.llm.arrays import bounds_of, ranges
 from adfunnel.llm.words import ALPHANUMERIC, Words, read_bytes
 
-_GRAM_SIZES = (3, 5, 7)
+_GRAM_SIZES = (4, 6, 8)
 
 
 class WordWindows:

@@ -86,7 +86,7 @@ def test_windows_overlap_and_cover_every_word():
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     texts, toxic = [b"one two three four five", b"two ones", b"three fours five"], np.array([True, False, False])
-    settings = NetworkSettings(window=5, stride=5, embedding_size=2, units=3, rounds=1, steps_per_round=1)
+    settings = NetworkSettings(window=5, stride=5, embedding_size=2, units=3, passes=1, steps_per_pass=1)
     model = toxicity_model.fit_toxicity(texts, toxic, 0.5, settings)
     model.weights.update({name: random.normal(0, 0.5, values.shape) for name, values in model.weights.items()})
     windows = WordWindows(texts, 5, 5)
