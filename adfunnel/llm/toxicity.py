@@ -47,7 +47,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """Add `column`, replacing one of that name: the chance that the worst window of the whole `text` is toxic.
+    """Add `column`, replacing one of that name: the chance that `text` is toxic, by the worst of all its windows.
 
     Nothing but the text counts. Null and wordless texts score 0, repeated rows alike, and no rows give no rows.
     """

@@ -1,17 +1,19 @@
 """The toxicity network's inputs and its training from labels of whole documents.
 
 A word enters the recurrent network as its own embedding beside the sum of its character n-grams' embeddings, so that
-unseen spellings count too. A document is as toxic as its worst window. Labels don't say which window that is, so
-training takes turns: score all windows, then learn from the few highest of each document.
+unseen spellings count too. A document's logit is a soft maximum over its few worst windows: one plain insult suffices,
+several hints support each other, and mere length adds nothing. Labels don't say which windows those are, so training
+takes turns: score all windows, then learn from the worst of each document.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
 from adfunnel.llm import recurrent
-from adfunnel.llm.arrays import distinct_in_segments, owners, reduce_segments, sigmoid
+from adfunnel.llm.arrays import distinct_in_segments, owners, sigmoid
 from adfunnel.llm.word_windows import WordWindows
 
 _TABLES = ("words", "characters")
@@ -35,6 +37,7 @@ class NetworkSettings:
     steps_per_pass: int = 100
     documents_per_step: int = 64
     windows_per_document: int = 3
+    softness: float = 4.0
     learning_rate: float = 0.02
     sparsity: float = 0.5
     seed: int = 0
@@ -53,10 +56,13 @@ class ToxicityModel:
     weights: recurrent.Weights
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """For each text, the chance that its worst window is toxic; 0 if it has no words."""
+        """For each text, the chance that it is toxic; 0 if it has no words."""
         windows = WordWindows(texts, self.settings.window, self.settings.stride)
         logits = self.window_logits(windows, self.usage(windows))
-        return reduce_segments(np.maximum, sigmoid(logits), windows.bounds)
+        worst = _highest_windows(logits, np.unique(windows.bounds), self.settings.windows_per_document)
+        scores = np.zeros(len(texts))
+        scores[windows.words.counts > 0] = sigmoid(_soft_maximum(logits[worst], self.settings.softness))
+        return scores
 
     def usage(self, windows: WordWindows) -> Usage:
         usage = {}
@@ -121,7 +127,8 @@ def _initial_model(
         chosen = np.argsort(-evidence, kind="stable")[: settings.vocabulary_size]
         vocabularies[table] = pd.Index(distinct[chosen])
         weights[table] = np.zeros((len(chosen), settings.embedding_size), np.float32)
-        weights[table][:, 0] = np.where(log_ratio > 0, np.maximum(evidence, 0), 0)[chosen] / 2
+        # Squared, so that many slight chance associations don't add up to a strong one.
+        weights[table][:, 0] = np.where(log_ratio > 0, np.maximum(evidence, 0), 0)[chosen] ** 2 / 4
     return ToxicityModel(settings, vocabularies, weights)
 
 
@@ -152,20 +159,25 @@ def _highest_windows(values: np.ndarray, bounds: np.ndarray, count: int) -> np.n
     return ranked[bounds[:-1, None] + np.arange(count) % np.diff(bounds)[:, None]]
 
 
+def _soft_maximum(logits: np.ndarray, softness: float) -> np.ndarray:
+    """Of each row: near its maximum for a small `softness`, and near its mean for a large one."""
+    return softness * (np.logaddexp.reduce(logits / softness, axis=1) - math.log(logits.shape[1]))
+
+
 def loss_gradients(
     model: ToxicityModel, usage: Usage, codes: np.ndarray, present: np.ndarray, toxic: np.ndarray
 ) -> recurrent.Weights:
-    """The gradients of the mean logistic loss of each document's worst window. All have equally many windows."""
-    local, distinct = pd.factorize(codes.ravel())
-    places = {table: pd.Index(distinct).get_indexer(users) for table, (_, users) in usage.items()}
+    """The gradients of the documents' mean logistic loss, given equally many of the worst windows of each."""
+    local, words = pd.factorize(codes.ravel())
+    places = {table: pd.Index(words).get_indexer(users) for table, (_, users) in usage.items()}
     usage = {table: (usage[table][0][at >= 0], at[at >= 0]) for table, at in places.items()}
-    trace = model.trace(model.embed(usage, len(distinct)), local.reshape(codes.shape), present)
+    trace = model.trace(model.embed(usage, len(words)), local.reshape(codes.shape), present)
 
-    logits = trace.logits.reshape(len(toxic), -1)
-    d_logits = np.zeros_like(logits)
-    d_logits[np.arange(len(toxic)), logits.argmax(axis=1)] = (sigmoid(logits.max(axis=1)) - toxic) / len(toxic)
+    logits, softness = trace.logits.reshape(len(toxic), -1), model.settings.softness
+    pooled = _soft_maximum(logits, softness)[:, None]
+    d_logits = np.exp((logits - pooled) / softness) * (sigmoid(pooled) - toxic[:, None]) / logits.size
     gradients, d_inputs = recurrent.backward(model.weights, trace, d_logits.ravel())
-    d_vectors = _sum_by(local[present.ravel()], d_inputs[present], len(distinct))
+    d_vectors = _sum_by(local[present.ravel()], d_inputs[present], len(words))
     for (table, (rows, users)), d_table in zip(usage.items(), np.hsplit(d_vectors, len(usage))):
         gradients[table] = _sum_by(rows, d_table[users], len(model.weights[table]))
     return gradients

@@ -85,12 +85,12 @@ def test_windows_overlap_and_cover_every_word():
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    texts, toxic = [b"one two three four five", b"two ones", b"three fours five"], np.array([True, False, False])
-    settings = NetworkSettings(window=5, stride=5, embedding_size=2, units=3, passes=1, steps_per_pass=1)
+    texts, toxic = [b"one two three four five six", b"two ones", b"three fours five"], np.array([True, False, False])
+    settings = NetworkSettings(window=5, stride=5, embedding_size=2, units=3, steps_per_pass=1, windows_per_document=2)
     model = toxicity_model.fit_toxicity(texts, toxic, 0.5, settings)
     model.weights.update({name: random.normal(0, 0.5, values.shape) for name, values in model.weights.items()})
     windows = WordWindows(texts, 5, 5)
-    gradients = toxicity_model.loss_gradients(model, model.usage(windows), *windows.take(slice(None)), toxic)
+    gradients = toxicity_model.loss_gradients(model, model.usage(windows), *windows.take([0, 1, 2, 2, 3, 3]), toxic)
 
     def loss() -> float:
         scores = model.scores(texts)
