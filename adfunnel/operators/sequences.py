@@ -34,9 +34,9 @@ class Sequences:
         return cls(keys, [time, *tie_breaks], time_slot(time, SLICE_SECONDS))
 
     @classmethod
-    def of_events(cls, *keys: str) -> "Sequences":
-        """Sequences of raw events: by event time, then by key."""
-        return cls.in_time(keys, "ts", "create_time")
+    def of_events(cls, *keys: str, slice_seconds: int = SLICE_SECONDS) -> "Sequences":
+        """Sequences of raw events: by event time, then by key. Keys that all visitors share need short slices."""
+        return cls(keys, ["ts", "create_time"], time_slot("ts", slice_seconds))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous`, a struct of `columns` from the row before; null on a sequence's first row."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators.events import stored_clicks
 from adfunnel.operators.job_lookup import job_attributes, listed_jobs
+from adfunnel.operators.keyed import join_lookup
 from adfunnel.operators.sequences import Sequences, join_as_of
 from adfunnel.plans.visitors.invalid_clicks import mark_repeats
 from adfunnel.scratch import materialize_as_table
@@ -17,16 +18,20 @@ def close_billing(
     tracking: DataFrame, jobs: DataFrame, changes: DataFrame, ledger: VersionedTable, statements: VersionedTable
 ) -> None:
     """Replace the ledger, check it as stored, and only then replace the statements. A rerun gives the same tables."""
-    clicks = stored_clicks(tracking).select("create_time", "ts", "uid", "job_id", "bid")
-    clicks = materialize_as_table(clicks)
+    clicks = materialize_as_table(stored_clicks(tracking).select("create_time", "ts", "uid", "job_id", "bid"))
     ledger.replace(ledger_lines(clicks, jobs, changes))
     require_each_click_once(ledger.read(), clicks)
     statements.replace(weekly_statements(ledger.read()))
 
 
 def ledger_lines(clicks: DataFrame, jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each click's company at that moment and its `treatment`. A repeat on a deleted job is credited only once."""
-    judged = join_as_of(materialize_as_table(mark_repeats(clicks)), _job_states(jobs, changes), ["job_id"])
+    """Each click's company at that moment and its `treatment`. A repeat on a deleted job is credited only once.
+
+    A job's state is found once for each second with clicks, so a burst on one job is never sorted.
+    """
+    seconds = materialize_as_table(clicks.select("job_id", "ts").distinct())
+    states = join_as_of(seconds, _job_states(jobs, changes), ["job_id"])
+    judged = join_lookup(mark_repeats(clicks), states, ["job_id", "ts"])
     treatment = F.when(F.col("latest.deleted"), DELETED).when(F.col("is_repeat"), REPEAT).otherwise(BILLED)
     week_start = F.trunc(F.to_date("ts"), "week").alias("week_start")
     return judged.select("create_time", "job_id", "latest.company_id", "bid", treatment.alias("treatment"), week_start)

@@ -33,7 +33,7 @@ def spend_trend(tracking: DataFrame) -> DataFrame:
 
 def periods_of_equal_bid(tracking: DataFrame) -> DataFrame:
     """The unbroken runs of clicks at one bid, per job and publisher, numbered in time order."""
-    placements = Sequences.of_events("job_id", "publisher_id")
+    placements = Sequences.of_events("job_id", "publisher_id", slice_seconds=5)
     clicks = priced_clicks(tracking).select("job_id", "publisher_id", "ts", "create_time", "bid")
     opens_period = ~F.col("bid").eqNullSafe(F.col("previous.bid"))
     marked = placements.with_previous(clicks, "bid").withColumn("opens", opens_period.cast("long"))
