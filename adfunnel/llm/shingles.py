@@ -37,12 +37,13 @@ def linkable_sets(texts: DataFrame, members: DataFrame, shingle_words: int, thre
         (F.min("high") == F.max("high")).alias("private"),
     )
     private = holders.where("private").groupBy("fingerprint").agg(F.count("*").alias("n_private"))
-    sets = members.where(F.col("size") > 0).groupBy("fingerprint", "size").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
+    sets = members.where(F.col("size") > 0).groupBy("fingerprint", "size").agg(F.min("document").alias("document"))
     shareable = F.col("size") - F.coalesce("n_private", F.lit(0))
     may_link = shareable * threshold.denominator >= F.col("size") * threshold.numerator
-    rows = staged(sets.join(private, "fingerprint", "left").where(may_link).select("row.*"))
-    whole = shingle_sets(texts.join(rows, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY), shingle_words)
-    return staged(whole.select(F.xxhash64(*ROW_KEY).alias("set_id"), "fingerprint", "size", "shingles"))
+    examples = staged(sets.join(private, "fingerprint", "left").where(may_link).select("document"))
+    whole = shingle_sets(texts.join(examples, "document", "left_semi"), shingle_words)
+    distinct = whole.select("fingerprint", "size", "shingles").dropDuplicates(["fingerprint"])
+    return staged(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _sets(shingle_words: int, share: float, texts: list[bytes]) -> pa.Array:
