@@ -21,6 +21,10 @@ from adfunnel.llm.shingles import linkable_sets, shingle_sets
 from adfunnel.operators.components import connected_components
 from adfunnel.operators.keyed import join_lookup
 
+# Joining and counting one index entry costs about as much as comparing this many shingles.
+_SHINGLES_PER_ENTRY = 8
+_ALL_SETS = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,7 +83,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     `similarity_groups` finds the groups without them.
     """
     members, sets = _members_and_sets(docs, similarity)
-    members = members.withColumn("group", _group_of(F.col("fingerprint")))
+    members = members.withColumn("group", _own_group())
     names = staged(members.groupBy("group", "fingerprint").agg(F.min("doc_id").alias("representative_id")))
     prefixes = _prefixes(sets, similarity).withColumn("hub", F.col("set_id"))
     links = _verified(_candidates(prefixes, similarity), sets, similarity)
@@ -97,10 +101,10 @@ def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     return members, linkable_sets(texts, members, similarity.shingle_words, similarity.ratio)
 
 
-def _group_of(fingerprint: Column) -> Column:
-    """A group is known by the fingerprint of one of its sets, and a row without shingles by its own key."""
-    own_key = F.struct(F.col("document").alias("high"), F.col("text_hash").alias("low"))
-    return F.when(F.col("size") > 0, fingerprint).otherwise(own_key)
+def _own_group() -> Column:
+    """What equal sets have in common. A row without shingles has only its own key."""
+    own_key = F.array(*ROW_KEY, F.lit(0))
+    return F.when(F.col("size") > 0, F.array("fingerprint.high", "fingerprint.low")).otherwise(own_key)
 
 
 def _grouped_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,14 +117,13 @@ def _grouped_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def with_hub(rows: DataFrame) -> DataFrame:
         return rows.join(spokes, "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id"))
 
-    links = _verified(_candidates(with_hub(prefixes), similarity), sets, similarity)
+    links = _verified(_candidates(staged(with_hub(prefixes)), similarity), sets, similarity)
     chained = spokes.join(spokes.select(F.col("hub").alias("set_id")).distinct(), "set_id", "left_semi")
     components = connected_components(links.select("hub", "other_hub").union(chained).toDF("left", "right").distinct())
     labelled = join_lookup(with_hub(sets.select("set_id", "fingerprint")), components.toDF("hub", "component"), ["hub"])
-    labelled = labelled.select("fingerprint", F.coalesce("component", "hub").alias("set_id"))
-    labels = labelled.join(sets.select("set_id", F.col("fingerprint").alias("label")), "set_id").drop("set_id")
+    labels = labelled.select("fingerprint", F.array(F.coalesce("component", "hub")).alias("label"))
     grouped = join_lookup(members, labels, ["fingerprint"])
-    group = _group_of(F.coalesce("label", "fingerprint"))
+    group = F.coalesce("label", _own_group())
     return staged(grouped.select(*ROW_KEY, "doc_id", "size", group.alias("group")))
 
 
@@ -129,43 +132,21 @@ def _ceil_times(count: Column, ratio: Fraction) -> Column:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's `set_id`, `size`, number of `matches`, and the longest prefix that any probe needs of it.
+    """Each set's `set_id`, `size`, and the longest prefix that any probe needs of it.
 
     The `n_private` shingles that no other set has come first in the order. They cannot match, so `prefix` starts after
     them. Sets whose shortest prefix holds nothing else have no links and are left out.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
+    shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
     # A set has about one shingle in each task of the join, so gathering before the shuffle would gain nothing.
     counted = join_lookup(postings, shared, ["shingle"], "inner").repartition("set_id")
-    rarest_first = F.sort_array(F.collect_list(F.struct("others", "shingle")))
-    ordered = counted.groupBy("set_id", "size").agg(rarest_first.alias("all"))
-    shortest = (F.size("all") - _ceil_times(F.col("size"), similarity.ratio) + 1).cast("int")
-    cut = ordered.withColumn("shortest", shortest).where(F.col("shortest") > 0)
-    return staged(
-        cut.select(
-            "set_id",
-            "size",
-            (F.col("size") - F.size("all")).alias("n_private"),
-            _cheapest_matches(F.col("all.others"), max(sets.count(), 1), similarity).alias("matches"),
-            F.slice("all.shingle", 1, F.col("shortest") + similarity.max_matches - 1).alias("prefix"),
-        )
-    )
-
-
-def _cheapest_matches(list_lengths: Column, n_sets: int, similarity: Similarity) -> Column:
-    """The number of matches with the least cost: index entries to read, plus shingles to compare for the candidates.
-
-    Candidates are estimated as if the entries fell on the sets at random, but no higher than the entries allow.
-    """
-    options = []
-    for matches in range(1, similarity.max_matches + 1):
-        length = F.col("shortest") + matches - 1
-        entries = F.aggregate(F.slice(list_lengths, 1, length), F.lit(0.0), lambda total, more: total + more)
-        candidates = F.least(entries / matches, F.pow(entries / n_sets, matches) * n_sets / factorial(matches))
-        option = F.struct((entries + candidates * 2 * F.col("size")).alias("cost"), F.lit(matches).alias("matches"))
-        options.append(F.when(length <= F.size(list_lengths), option))
-    return F.array_min(F.array(*options))["matches"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    ordered = counted.groupBy("set_id", "size").agg(rarest_first.alias("shared"))
+    spare = (F.size("shared") - _ceil_times(F.col("size"), similarity.ratio)).cast("int")
+    n_private, prefix = F.col("size") - F.size("shared"), F.slice("shared", 1, spare + similarity.max_matches)
+    linkable = ordered.where(spare >= 0)
+    return staged(linkable.select("set_id", "size", n_private.alias("n_private"), prefix.alias("prefix")))
 
 
 def _likeliest_hubs(prefixes: DataFrame) -> DataFrame:
@@ -181,32 +162,64 @@ def _likeliest_hubs(prefixes: DataFrame) -> DataFrame:
 
 def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs with different hubs that share enough prefix shingles. The larger set of a pair is its probe."""
-    ratio, size, other_size = similarity.ratio, F.col("size"), F.col("other_size")
-    entries = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    placed = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
     # The number of the set's shingles from this one on.
-    entries = entries.withColumn("remaining", size - F.col("n_private") - F.col("place"))
-
-    def in_prefix(remaining: str, matches: Column | int, overlap: Column) -> Column:
-        return F.col(remaining) + matches > overlap
+    remaining = (F.col("size") - F.col("n_private") - F.col("place")).alias("remaining")
+    entries = placed.select("shingle", "hub", "size", remaining, "set_id")
+    lengths = _entries_reached(entries, similarity).select("set_id", _cheapest_matches(prefixes.count(), similarity))
+    probes = entries.join(staged(lengths), "set_id")
 
-    probes = entries.where(in_prefix("remaining", F.col("matches"), _ceil_times(size, ratio)))
-    probes = probes.select("shingle", "set_id", "hub", "size", "remaining", "matches")
-    index = entries.where(in_prefix("remaining", similarity.max_matches, _ceil_times(2 * size, ratio / (1 + ratio))))
     alike = ["shingle", "other_hub", "other_size", "other_remaining"]
-    index = index.select("shingle", "hub", "size", "remaining", "set_id").toDF(*alike, "other_id")
-
-    overlap = _ceil_times(size + other_size, ratio / (1 + ratio))
+    index = entries.toDF(*alike, "other_id")
     reached = join_lookup(probes, index.select(alike).distinct(), ["shingle"], "inner").where(
-        (F.col("hub") != F.col("other_hub"))
-        & other_size.between(_ceil_times(size, ratio), size)
-        & ((other_size < size) | (F.col("other_hub") < F.col("hub")))
-        & in_prefix("remaining", F.col("matches"), overlap)
-        & in_prefix("other_remaining", F.col("matches"), overlap)
+        (_matches_to_reach(similarity) <= F.col("matches"))
+        & (F.col("hub") != F.col("other_hub"))
+        & ((F.col("other_size") < F.col("size")) | (F.col("other_hub") < F.col("hub")))
     )
     hits = join_lookup(reached, index, alike, "inner").groupBy("set_id", "other_id", "hub", "other_hub", "matches")
     return hits.count().where(F.col("count") >= F.col("matches")).drop("count", "matches")
 
 
+def _matches_to_reach(similarity: Similarity) -> Column:
+    """The least number of matches for which a common shingle lies in both prefixes; null if the sizes don't fit."""
+    ratio, size, other_size = similarity.ratio, F.col("size"), F.col("other_size")
+    shortfall = _ceil_times(size + other_size, ratio / (1 + ratio)) - F.least("remaining", "other_remaining")
+    return F.when(other_size.between(_ceil_times(size, ratio), size), shortfall + 1)
+
+
+def _entries_reached(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set, how many entries of other hubs it has `reached` with 1, 2, ... matches, unless none with 1.
+
+    No pairs of sets are formed: classes of alike entries are counted, over all sets and within each hub.
+    """
+    kind = ["shingle", "scope", "size", "remaining"]
+    scoped = entries.withColumn("scope", F.explode(F.array(F.lit(_ALL_SETS), "hub")))
+    classes = scoped.groupBy(kind).count()
+    met = classes.drop("count").join(classes.toDF(*kind[:2], "other_size", "other_remaining", "count"), kind[:2])
+    needed, options = _matches_to_reach(similarity), range(1, similarity.max_matches + 1)
+    counts = [F.sum(F.when(needed <= matches, F.col("count")).otherwise(0)).alias(f"n{matches}") for matches in options]
+    by_class = met.where(needed <= similarity.max_matches).groupBy(kind).agg(*counts)
+    sign = F.when(F.col("scope") == _ALL_SETS, 1).otherwise(-1)
+    reached = F.array(*(F.sum(sign * F.col(f"n{matches}")) for matches in options)).alias("reached")
+    by_set = join_lookup(scoped, by_class, kind, "inner").groupBy("set_id", "size").agg(reached)
+    return by_set.where(F.col("reached")[0] > 0)
+
+
+def _cheapest_matches(n_sets: int, similarity: Similarity) -> Column:
+    """The number of `matches` with the least cost: entries `reached`, plus shingles to compare for the candidates.
+
+    Candidates are estimated as if the entries fell on the sets at random, but no higher than the entries allow.
+    """
+    options = []
+    for matches in range(1, similarity.max_matches + 1):
+        entries = F.col("reached")[matches - 1]
+        candidates = F.least(entries / matches, F.pow(entries / n_sets, matches) * n_sets / factorial(matches))
+        cost = _SHINGLES_PER_ENTRY * entries + candidates * 2 * F.col("size")
+        option = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
+        options.append(F.when(_ceil_times(F.col("size"), similarity.ratio) >= matches, option))
+    return F.array_min(F.array(*options))["matches"].alias("matches")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `set_id` and `other_id` whose whole sets reach the threshold, with their `jaccard`."""
     for end, name in (("set_id", "one"), ("other_id", "other")):
