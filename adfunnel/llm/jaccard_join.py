@@ -165,18 +165,20 @@ def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     placed = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
     # The number of the set's shingles from this one on.
     remaining = (F.col("size") - F.col("n_private") - F.col("place")).alias("remaining")
-    entries = placed.select("shingle", "hub", "size", remaining, "set_id")
+    entries = placed.select("shingle", "size", remaining, "hub", "set_id")
     lengths = _entries_reached(entries, similarity).select("set_id", _cheapest_matches(prefixes.count(), similarity))
     probes = entries.join(staged(lengths), "set_id")
 
-    alike = ["shingle", "other_hub", "other_size", "other_remaining"]
-    index = entries.toDF(*alike, "other_id")
-    reached = join_lookup(probes, index.select(alike).distinct(), ["shingle"], "inner").where(
-        (_matches_to_reach(similarity) <= F.col("matches"))
-        & (F.col("hub") != F.col("other_hub"))
-        & ((F.col("other_size") < F.col("size")) | (F.col("other_hub") < F.col("hub")))
-    )
-    hits = join_lookup(reached, index, alike, "inner").groupBy("set_id", "other_id", "hub", "other_hub", "matches")
+    # A probe meets classes of alike entries, then the hubs in each class that it reaches, then the other hubs' sets.
+    alike = ["shingle", "other_size", "other_remaining"]
+    alike_in_hub = [*alike, "other_hub"]
+    index = entries.toDF(*alike_in_hub, "other_id")
+    classes = join_lookup(probes, index.select(alike).distinct(), ["shingle"], "inner")
+    classes = classes.where(_matches_to_reach(similarity) <= F.col("matches"))
+    hubs = join_lookup(classes, index.select(alike_in_hub).distinct(), alike, "inner")
+    is_probe = (F.col("other_size") < F.col("size")) | (F.col("other_hub") < F.col("hub"))
+    hits = join_lookup(hubs.where((F.col("hub") != F.col("other_hub")) & is_probe), index, alike_in_hub, "inner")
+    hits = hits.groupBy("set_id", "other_id", "hub", "other_hub", "matches")
     return hits.count().where(F.col("count") >= F.col("matches")).drop("count", "matches")
 
 
