@@ -141,19 +141,34 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
     # A set has about one shingle in each task of the join, so gathering before the shuffle would gain nothing.
     counted = join_lookup(postings, shared, ["shingle"], "inner").repartition("set_id")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     ordered = counted.groupBy("set_id", "size").agg(rarest_first.alias("shared"))
     spare = (F.size("shared") - _ceil_times(F.col("size"), similarity.ratio)).cast("int")
-    n_private, prefix = F.col("size") - F.size("shared"), F.slice("shared", 1, spare + similarity.max_matches)
-    linkable = ordered.where(spare >= 0)
-    return staged(linkable.select("set_id", "size", n_private.alias("n_private"), prefix.alias("prefix")))
+    return staged(
+        ordered.where(spare >= 0).select(
+            "set_id",
+            "size",
+            (F.col("size") - F.size("shared")).alias("n_private"),
+            F.slice("shared.shingle", 1, spare + similarity.max_matches).alias("prefix"),
+            _typicality(F.col("shared")).alias("typicality"),
+        )
+    )
+
+
+def _typicality(shared: Column) -> Column:
+    """From +1 for each shingle that is as common as the set's median one, down to -1 for each rare one.
+
+    Among near copies this is greatest for the text that they all derive from, however many they are.
+    """
+    median = shared[F.shiftright(F.size(shared), 1)]["count"]
+    common = F.aggregate(shared, F.lit(0.0), lambda total, one: total + F.least(one["count"] / median, F.lit(1.0)))
+    return 2 * common - F.col("size")
 
 
 def _likeliest_hubs(prefixes: DataFrame) -> DataFrame:
     """One pair per set at most: it and the set that is the most typical holder of most of its prefix shingles."""
     postings = prefixes.withColumn("shingle", F.explode("prefix"))
-    rank = F.struct("n_private", (-F.col("size")).alias("shortness"), "set_id")
-    typical = postings.groupBy("shingle").agg(F.min(rank)["set_id"].alias("other_id"))
+    typical = postings.groupBy("shingle").agg(F.max(F.struct("typicality", "set_id"))["set_id"].alias("other_id"))
     votes = join_lookup(postings.select("set_id", "shingle"), typical, ["shingle"], "inner")
     votes = votes.groupBy("set_id", "other_id").count()
     elected = votes.groupBy("set_id").agg(F.max(F.struct("count", "other_id"))["other_id"].alias("other_id"))
