@@ -7,6 +7,7 @@ takes turns: score all windows, then learn from the worst of each document.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,9 +67,10 @@ class ToxicityModel:
 
     def usage(self, windows: WordWindows) -> Usage:
         usage = {}
-        for table, (keys, codes) in _features(windows).items():
-            rows = self.vocabularies[table].get_indexer(keys)
-            usage[table] = rows[rows >= 0], codes[rows >= 0]
+        for table, features in _features(windows).items():
+            found = ((self.vocabularies[table].get_indexer(keys), codes) for keys, codes in features)
+            rows, codes = np.hstack([(rows[rows >= 0], codes[rows >= 0]) for rows, codes in found])
+            usage[table] = rows, codes
         return usage
 
     def embed(self, usage: Usage, n_words: int) -> np.ndarray:
@@ -100,10 +102,9 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, toxic_share: float, sett
     return model
 
 
-def _features(windows: WordWindows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """For each embedding table, the keys that the distinct words have, and the code of the word that has each."""
-    grams, codes = map(np.concatenate, zip(*windows.character_grams()))
-    return dict(zip(_TABLES, [(windows.word_keys, np.arange(len(windows.word_keys))), (grams, codes)]))
+def _features(windows: WordWindows) -> dict[str, Iterable[tuple[np.ndarray, np.ndarray]]]:
+    """For each embedding table, the keys that the distinct words have and the code of each one's word, part by part."""
+    return dict(zip(_TABLES, [[(windows.word_keys, np.arange(len(windows.word_keys)))], windows.character_grams()]))
 
 
 def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
@@ -114,24 +115,34 @@ def _initial_model(
     windows: WordWindows, toxic: np.ndarray, settings: NetworkSettings, random: np.random.Generator
 ) -> ToxicityModel:
     """Embed the words and n-grams that tell the labels apart best, starting each from its evidence of toxicity."""
-    codes, _, bounds = distinct_in_segments(windows.codes, windows.words.bounds)
-    in_toxic = toxic[owners(bounds)]
-    documents = np.stack([np.bincount(codes, side, len(windows.word_keys)) for side in (in_toxic, ~in_toxic)], axis=1)
+    documents, size = _documents_per_word(windows, toxic), settings.vocabulary_size
     vocabularies, weights = {}, recurrent.initial_weights(2 * settings.embedding_size, settings.units, random)
-    for table, (keys, codes) in _features(windows).items():
-        numbers, distinct = pd.factorize(keys)
-        counts = _sum_by(numbers, documents[codes], len(distinct)) + 0.5
-        log_ratio = np.log(counts / (documents.sum(axis=0) + 1)) @ [1, -1]
-        # What remains of the log ratio after two standard errors are taken off.
-        evidence = np.abs(log_ratio) - 2 * np.sqrt((1 / counts).sum(axis=1))
-        chosen = np.argsort(-evidence, kind="stable")[: settings.vocabulary_size]
-        vocabularies[table] = pd.Index(distinct[chosen])
+    for table, features in _features(windows).items():
+        parts = [_evidence(keys, codes, documents).nlargest(size, "evidence") for keys, codes in features]
+        chosen = pd.concat(parts).nlargest(size, "evidence")
+        vocabularies[table] = chosen.index
         weights[table] = np.zeros((len(chosen), settings.embedding_size), np.float32)
         # Squared, so that many slight chance associations don't add up to a strong one.
-        weights[table][:, 0] = np.where(log_ratio > 0, np.maximum(evidence, 0), 0)[chosen] ** 2 / 4
+        weights[table][:, 0] = chosen["is_toxic"] * chosen["evidence"].clip(lower=0) ** 2 / 4
     return ToxicityModel(settings, vocabularies, weights)
 
 
+def _documents_per_word(windows: WordWindows, toxic: np.ndarray) -> list[np.ndarray]:
+    """In how many toxic texts each distinct word occurs, and in how many others."""
+    codes, _, bounds = distinct_in_segments(windows.codes, windows.words.bounds)
+    in_toxic = np.repeat(toxic, np.diff(bounds))
+    return [np.bincount(codes[side], minlength=len(windows.word_keys)) for side in (in_toxic, ~in_toxic)]
+
+
+def _evidence(keys: np.ndarray, codes: np.ndarray, documents: list[np.ndarray]) -> pd.DataFrame:
+    """By key, the label that it leans to, and what remains of its log ratio after two standard errors are taken off."""
+    numbers, distinct = pd.factorize(keys)
+    in_toxic, in_others = (np.bincount(numbers, side[codes], len(distinct)) + 0.5 for side in documents)
+    log_ratio = np.log(in_toxic / (documents[0].sum() + 1)) - np.log(in_others / (documents[1].sum() + 1))
+    evidence = np.abs(log_ratio) - 2 * np.sqrt(1 / in_toxic + 1 / in_others)
+    return pd.DataFrame({"is_toxic": log_ratio > 0, "evidence": evidence}, distinct)
+
+
 def _train(model: ToxicityModel, windows: WordWindows, toxic: np.ndarray, random: np.random.Generator) -> None:
     settings, usage = model.settings, model.usage(windows)
     optimiser = recurrent.Adam(model.weights, epsilon=1e-4)
