@@ -16,13 +16,14 @@ from adfunnel.sources.files import Folder
 from adfunnel.sources.tables import LAYOUTS, stream_parquet
 from adfunnel.streaming.landing import MessageRouter, start_export_ingest
 from adfunnel.streaming.live_totals import start_hourly_totals
+from adfunnel.streaming.queries import stream_late_drop
 from adfunnel.streaming.replay import InterruptedTarget, Replay
 from adfunnel.streaming.report import ReportRules, closed_funnel, merged_funnel, start_report_stream
 from adfunnel.streaming.runtime import StreamSettings, append_to_folder
 from adfunnel.streaming.spend import SpendAlerts
 from adfunnel.streaming.visitors import click_conversion_pairs, ended_sessions
 from tests.comparison import sorted_rows
-from tests.made_up import DAY, at, deliver, envelope, event, export_line, frame, message, write_export
+from tests.made_up import DAY, at, deliver, envelope, event, export_line, frame, message, write_export, write_tables
 
 
 class Feed:
@@ -160,6 +161,12 @@ def test_each_delivery_logs_what_it_dropped(spark, tmp_path):
     ]
 
 
+def test_the_caller_names_the_folder_of_the_drop_log(spark, tmp_path):
+    data_dir = write_tables(tmp_path, topic_messages=[message(500), message(0) | {"appended_at": at(7 * DAY)}])
+    stream_late_drop(spark, data_dir, str(tmp_path / "log"))
+    assert json.loads((tmp_path / "log" / "2024-04-01.json").read_text())["late_messages"] == 1
+
+
 def test_each_message_is_routed_once_despite_a_retry(topic, warehouse):
     router = MessageRouter(topic.stream, warehouse.path("events"), warehouse.path("rejects"))
     topic.run(router.start, message(0), envelope(b"\xff"))
