@@ -28,7 +28,8 @@ class RuleEstimate(NamedTuple):
 def standard_rules() -> dict[str, Column]:
     """Conditions that reject a document, by name, on `text` and its base measures. None depends on the language.
 
-    They follow the published MassiveText and C4 filters, with more room for long compound words.
+    They follow the published MassiveText and C4 filters, with more room for long compound words, and for one repeated
+    line, such as a heading that is also the footer.
     """
     n_words, n_lines = F.col("n_words"), F.col("n_lines")
 
@@ -38,7 +39,7 @@ def standard_rules() -> dict[str, Column]:
     return {
         "word_length": ~F.col("word_chars").between(3 * n_words, 12 * n_words),
         "symbols": F.col("n_symbols") * 10 > n_words,
-        "duplicate_lines": F.col("n_dup_lines") * 10 > 3 * n_lines,
+        "duplicate_lines": (F.col("n_dup_lines") - 1) * 10 > 3 * n_lines,
         "words_without_letters": count(r"(?<!\S)[^\s\p{L}]++(?!\S)") * 5 > n_words,
         "capitals": count(r"\p{Lu}{2,}") * 2 > n_words,
         "bullet_lines": count(r"(?md)^[ \t]*+[-*•]") * 10 > 9 * n_lines,

@@ -25,7 +25,7 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     NOT base_failed
         AND word_chars BETWEEN 3 * n_words AND 12 * n_words
         AND 10 * n_symbols <= n_words
-        AND 10 * n_dup_lines <= 3 * len(lines)
+        AND 10 * (n_dup_lines - 1) <= 3 * len(lines)
         AND 5 * len([word FOR word IN words IF NOT regexp_matches(word, '\pL')]) <= n_words
         AND 2 * len(regexp_extract_all(body, '\p{Lu}{2,}')) <= n_words
         AND 10 * len([line FOR line IN lines IF regexp_matches(line, '^[ \t]*[-*•]')]) <= 9 * len(lines)

@@ -35,7 +35,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
     words = words_of(prose("plain", 120))
     lines = [" ".join(words[at : at + 10]) for at in range(0, 120, 10)]
     texts = {
-        None: " ".join(words),
+        None: f"home\n{' '.join(words)}\nhome",
         "base": " ".join(words[:49]),
         "word_length": " ".join(word * 4 for word in words),
         "symbols": "### ".join(words),
