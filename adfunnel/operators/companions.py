@@ -55,11 +55,16 @@ def _pairs(memberships: DataFrame) -> DataFrame:
 
 
 def _add_wide_baskets(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Add to each pair's `shared` the wide baskets that hold both."""
+    """Add to each pair's `shared` the wide baskets that hold both, going through the shorter of its two bitmaps."""
+    lengths = bitmaps.groupBy("item").count()
+    for side in ("item", "companion"):
+        pairs = join_lookup(pairs, lengths.toDF(side, f"{side}_words"), [side])
+    ends = [F.struct(F.col(f"{side}_words").alias("words"), F.col(side).alias("id")) for side in ("item", "companion")]
     in_both = F.zeroifnull(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))))
     return (
-        pairs.join(bitmaps, "item", "left")
-        .join(bitmaps.toDF("companion", "word", "other_bits"), ["companion", "word"], "left")
+        pairs.withColumns({"shorter": F.least(*ends)["id"], "longer": F.greatest(*ends)["id"]})
+        .join(bitmaps.toDF("shorter", "word", "bits"), "shorter", "left")
+        .join(bitmaps.toDF("longer", "word", "other_bits"), ["longer", "word"], "left")
         .groupBy("item", "companion")
         .agg((F.max("shared") + in_both).alias("shared"))
     )
