@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.arrays import bounds_of, distinct_in_segments, owners, ranges, reduce_segments, run_starts, scramble
+from adfunnel.llm.arrays import bounds_of, distinct_in_segments, owners, reduce_segments, run_starts, scramble
 from adfunnel.llm.batches import lists, map_texts, structs
 from adfunnel.llm.frames import ROW_KEY, join_on_row_key, keyed_texts, spare_name, staged, with_fields
 from adfunnel.llm.words import VERBATIM, Words, ngram_hashes
