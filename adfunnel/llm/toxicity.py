@@ -6,6 +6,7 @@ travel with the tasks, and scoring needs no shuffle.
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from adfunnel.llm.batches import map_texts, text_bytes
 from adfunnel.llm.frames import spare_name, staged
 from adfunnel.llm.labelled import labelled_sample, positive_share, usable_labels
 from adfunnel.llm.toxicity_model import NetworkSettings, ToxicityModel, fit_toxicity
-from adfunnel.llm.words import ALPHANUMERIC, Words
 
 # What is assumed of a corpus without any labels: toxic documents are the exception.
 _PRIOR_TOXIC_SHARE = 0.1
+_WORD_CHARACTER = r"[\p{Alnum}\P{ASCII}]"
 
 
 def train_toxicity(
@@ -33,17 +34,9 @@ def train_toxicity(
     gets the smoothed share of toxic labels as its score.
     """
     labels = usable_labels(labels, "toxic")
-    sample = staged(labelled_sample(docs, labels, rows_per_label, settings.seed))
-    room, fitting = {0: bytes_per_label, 1: bytes_per_label}, []
-    for _, doc_id, label, size in sorted(sample.select("draw", "doc_id", "label", F.octet_length("text")).collect()):
-        if size <= room[label]:
-            room[label] -= size
-            fitting.append(doc_id)
-    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": fitting}), sample.select("doc_id").schema)
-    rows = sample.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", text_bytes().alias("text")).toArrow()
-    rows = rows.filter(Words(rows["text"].to_pylist(), ALPHANUMERIC).counts > 0).sort_by("doc_id")
-    toxic_share = positive_share(labels, _PRIOR_TOXIC_SHARE)
-    return fit_toxicity(rows["text"].to_pylist(), rows["label"].to_numpy() == 1, toxic_share, settings)
+    sample = labelled_sample(docs, labels, rows_per_label, settings.seed).where(F.col("text").rlike(_WORD_CHARACTER))
+    texts, toxic = _fetch_within(staged(sample), bytes_per_label)
+    return fit_toxicity(texts, toxic, positive_share(labels, _PRIOR_TOXIC_SHARE), settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -60,5 +53,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
+def _fetch_within(sample: DataFrame, bytes_per_label: int) -> tuple[list[bytes], np.ndarray]:
+    """The whole texts that fit, taken in the order drawn, and which of them are toxic. Sizes are fetched first."""
+    room, fitting = {0: bytes_per_label, 1: bytes_per_label}, []
+    for _, doc_id, label, size in sorted(sample.select("draw", "doc_id", "label", F.octet_length("text")).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(doc_id)
+    chosen = sample.sparkSession.createDataFrame(pa.table({"doc_id": fitting}), sample.select("doc_id").schema)
+    rows = sorted(sample.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", text_bytes()).collect())
+    return [bytes(text) for *_, text in rows], np.array([row.label for row in rows], bool)
+
+
 def _score(model: ToxicityModel, texts: list[bytes]) -> pa.Array:
     return pa.array(model.scores(texts))

@@ -18,7 +18,6 @@ from adfunnel.llm.arrays import distinct_in_segments, owners, sigmoid
 from adfunnel.llm.word_windows import WordWindows
 
 _TABLES = ("words", "characters")
-_WINDOWS_AT_ONCE = 512
 
 # For each embedding table, the rows that words use and the code of the word that uses each.
 Usage = dict[str, tuple[np.ndarray, np.ndarray]]
@@ -62,7 +61,7 @@ class ToxicityModel:
         logits = self.window_logits(windows, self.usage(windows))
         worst = _highest_windows(logits, np.unique(windows.bounds), self.settings.windows_per_document)
         scores = np.zeros(len(texts))
-        scores[windows.words.counts > 0] = sigmoid(_soft_maximum(logits[worst], self.settings.softness))
+        scores[np.diff(windows.bounds) > 0] = sigmoid(_soft_maximum(logits[worst], self.settings.softness))
         return scores
 
     def usage(self, windows: WordWindows) -> Usage:
@@ -77,11 +76,8 @@ class ToxicityModel:
         return np.hstack([_sum_by(codes, self.weights[table][rows], n_words) for table, (rows, codes) in usage.items()])
 
     def window_logits(self, windows: WordWindows, usage: Usage) -> np.ndarray:
-        vectors, logits = self.embed(usage, len(windows.word_keys)), np.empty(len(windows))
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            logits[some] = self.trace(vectors, *windows.take(some)).logits
-        return logits
+        vectors = self.embed(usage, len(windows.word_keys))
+        return windows.map(lambda codes, present: self.trace(vectors, codes, present).logits)
 
     def trace(self, vectors: np.ndarray, codes: np.ndarray, present: np.ndarray) -> recurrent.Trace:
         inputs = vectors.take(codes, axis=0)
@@ -129,7 +125,7 @@ def _initial_model(
 
 def _documents_per_word(windows: WordWindows, toxic: np.ndarray) -> list[np.ndarray]:
     """In how many toxic texts each distinct word occurs, and in how many others."""
-    codes, _, bounds = distinct_in_segments(windows.codes, windows.words.bounds)
+    codes, _, bounds = distinct_in_segments(windows.codes, windows.word_bounds)
     in_toxic = np.repeat(toxic, np.diff(bounds))
     return [np.bincount(codes[side], minlength=len(windows.word_keys)) for side in (in_toxic, ~in_toxic)]
 
@@ -150,8 +146,8 @@ def _train(model: ToxicityModel, windows: WordWindows, toxic: np.ndarray, random
     starts = {table: model.weights[table].copy() for table in _TABLES}
     balanced = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     # Until the network has learned anything, the windows with the most evidence in their words stand in.
-    codes, present = windows.take(slice(None))
-    suspicion = (model.embed(usage, len(windows.word_keys)).sum(axis=1)[codes] ** 2 * present).sum(axis=0)
+    evidence = model.embed(usage, len(windows.word_keys)).sum(axis=1) ** 2
+    suspicion = windows.map(lambda codes, present: (evidence[codes] * present).sum(axis=0))
     for number, pass_rates in enumerate(np.split(rates, settings.passes)):
         if number:
             suspicion = model.window_logits(windows, usage)

@@ -1,6 +1,6 @@
 """A batch of texts as overlapping windows of words, in which each distinct word is spelled out only once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -9,35 +9,45 @@ from adfunnel.llm.arrays import bounds_of, ranges
 from adfunnel.llm.words import ALPHANUMERIC, Words, read_bytes
 
 _GRAM_SIZES = (4, 6, 8)
+_WINDOWS_AT_ONCE = 512
 
 
 class WordWindows:
-    """`codes` number each word by its place in `word_keys`. Text `t` has the windows `bounds[t]` to `bounds[t + 1]`."""
+    """`codes` number each word by its place in `word_keys`. Text `t` has the words `word_bounds[t]` to
+    `word_bounds[t + 1]`, and the windows `bounds[t]` to `bounds[t + 1]`."""
 
     def __init__(self, texts: list[bytes], size: int, stride: int):
-        self.words, self._size = Words(texts, ALPHANUMERIC), size
-        self.codes, self.word_keys = pd.factorize(self.words.hashes())
-        overhang = np.maximum(self.words.counts - size, 0)
-        counts = np.where(self.words.counts > 0, 1 + (overhang + stride - 1) // stride, 0)
+        words = Words(texts, ALPHANUMERIC)
+        codes, self.word_keys = pd.factorize(words.hashes())
+        self.codes, self.word_bounds, self._size = codes.astype(np.int32), words.bounds, size
+        example = np.empty(len(self.word_keys), np.int32)
+        example[codes] = np.arange(len(codes), dtype=np.int32)
+        self._spellings = words.data, words.starts[example] - 1, words.ends[example] + 1
+
+        overhang = np.maximum(words.counts - size, 0)
+        counts = np.where(words.counts > 0, 1 + (overhang + stride - 1) // stride, 0)
         self.bounds = bounds_of(counts)
         # The last window is moved back to end with the text, so that only short texts have padding.
         offsets = np.minimum(stride * ranges(0, counts), np.repeat(overhang, counts))
-        self._starts = np.repeat(self.words.bounds[:-1], counts) + offsets
-        self._ends = np.repeat(self.words.bounds[1:], counts)
-
-    def __len__(self) -> int:
-        return len(self._starts)
+        self._starts = np.repeat(words.bounds[:-1], counts) + offsets
+        self._ends = np.repeat(words.bounds[1:], counts)
 
     def take(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The codes of these windows as (step, window), and where they have a word and not padding."""
         positions, ends = self._starts[windows] + np.arange(self._size)[:, None], self._ends[windows]
         return self.codes[np.minimum(positions, ends - 1)], positions < ends
 
+    def map(self, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """One number for every window, from `measure` of what `take` gives for a few hundred at a time."""
+        values = np.empty(len(self._starts))
+        for first in range(0, len(values), _WINDOWS_AT_ONCE):
+            some = slice(first, first + _WINDOWS_AT_ONCE)
+            values[some] = measure(*self.take(some))
+        return values
+
     def character_grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each size, the byte n-grams of the distinct words with a space on either side, and each one's word."""
-        example = np.empty(len(self.word_keys), np.int64)
-        example[self.codes] = np.arange(len(self.codes))
-        starts, ends = self.words.starts[example] - 1, self.words.ends[example] + 1
+        data, starts, ends = self._spellings
         for size in _GRAM_SIZES:
             counts = np.maximum(ends - starts - size + 1, 0)
-            yield read_bytes(self.words.data, ranges(starts, counts), size), np.repeat(np.arange(len(counts)), counts)
+            yield read_bytes(data, ranges(starts, counts), size), np.repeat(np.arange(len(counts)), counts)

@@ -13,6 +13,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_WORDS_AT_ONCE = 1 << 16
 _NGRAM_BASE = np.uint64(0xD1342543DE82EF95)
 
 
@@ -51,14 +52,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every batch."""
-        lengths = self.ends - self.starts
-        hashes = scramble(read_bytes(self.data, self.starts, np.minimum(lengths, 8))) + lengths.astype(np.uint64)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skip = np.repeat(long, further), 8 * ranges(1, further)
-        pieces = read_bytes(self.data, self.starts[word] + skip, np.minimum(lengths[word] - skip, 8))
-        hashes[long] += reduce_segments(np.add, scramble(scramble(pieces) + skip.astype(np.uint64)), bounds_of(further))
-        return scramble(hashes)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            hashes[some] = _hash_spans(self.data, self.starts[some], self.ends[some] - self.starts[some])
+        return hashes
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of `size` words inside one text, and the bounds of each text's runs."""
@@ -66,6 +64,17 @@ class Words:
         return ranges(self.bounds[:-1], counts), bounds_of(counts)
 
 
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Add up the hashes of each span's eight-byte pieces, which after the first depend on their place."""
+    hashes = scramble(read_bytes(data, starts, np.minimum(lengths, 8))) + lengths.astype(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skip = np.repeat(long, further), 8 * ranges(1, further)
+    pieces = read_bytes(data, starts[span] + skip, np.minimum(lengths[span] - skip, 8))
+    hashes[long] += reduce_segments(np.add, scramble(scramble(pieces) + skip.astype(np.uint64)), bounds_of(further))
+    return scramble(hashes)
+
+
 def ngram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` words from each position on, as long as that many follow."""
     count = max(len(word_hashes) - size + 1, 0)
