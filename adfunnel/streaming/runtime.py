@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adfunnel.session import configure
@@ -31,7 +30,7 @@ class StreamSettings:
     trigger_seconds: int | None = DEFAULT_TRIGGER_SECONDS
 
     def part(self, name: str) -> "StreamSettings":
-        """The settings for one of a job's several queries, each of which needs its own checkpoint."""
+        """The settings with the checkpoint in a subfolder."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -52,11 +51,11 @@ class BatchProgress(NamedTuple):
 
 
 class StreamJob:
-    """The running queries of one job. As a context manager, it stops them on exit."""
+    """A running query. As a context manager, it stops the query on exit."""
 
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
-        self._last_reported: dict[str, int] = {}
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self._last_reported = -1
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -66,33 +65,30 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Block until all input that is there now has been processed."""
-        for query in self.queries:
-            query.processAllAvailable()
+        self.query.processAllAvailable()
 
     def new_progress(self) -> list[BatchProgress]:
         """The micro-batches that have finished since the last call."""
         finished = []
-        for progress in (progress for query in self.queries for progress in query.recentProgress):
-            batch = Batch(str(progress.id), progress.batchId)
-            if "addBatch" in progress.durationMs and batch.number > self._last_reported.get(batch.stream, -1):
-                self._last_reported[batch.stream] = batch.number
+        for progress in self.query.recentProgress:
+            if "addBatch" in progress.durationMs and progress.batchId > self._last_reported:
+                self._last_reported = progress.batchId
+                batch, watermark = Batch(str(progress.id), progress.batchId), progress.eventTime.get("watermark")
                 late_groups = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                watermark = progress.eventTime.get("watermark")
                 finished.append(BatchProgress(batch, progress.numInputRows, late_groups, watermark))
         return finished
 
     def wait(self) -> None:
-        """Log progress until all queries have ended. If one fails, stop the others and raise its error."""
+        """Log progress until the query has ended. If it fails, raise its error."""
         with self:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            ended = False
+            while not ended:
+                ended = self.query.awaitTermination(1)
                 for progress in self.new_progress():
                     _log.info("batch %s: %d rows read, %d groups dropped as late, watermark %s", *progress)
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
 
 def append_to_folder(rows: DataFrame, path: str, settings: StreamSettings) -> StreamJob:

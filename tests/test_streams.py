@@ -50,7 +50,7 @@ class Feed:
         return self.stream.sparkSession.read.parquet(self._output)
 
     def rows_in_state(self):
-        return sum(state.numRowsTotal for state in self._last_job.queries[0].lastProgress.stateOperators)
+        return sum(state.numRowsTotal for state in self._last_job.query.lastProgress.stateOperators)
 
     def forget_last_commit(self):
         """Leave the checkpoint as a crash between writing a batch and recording it would."""
@@ -116,7 +116,7 @@ def test_a_stop_between_writing_and_recording_loses_and_doubles_nothing(spark, t
 
     resumed = topic.run(reporting(topic, warehouse), message(200), message(900))
     assert sorted_rows(warehouse.report.read().select("ts", "clicks")) == [(at(0), 1)] * 2 + [(at(200), 2)] * 2
-    assert sum(progress.numInputRows for progress in resumed.queries[0].recentProgress) == 2
+    assert sum(progress.numInputRows for progress in resumed.query.recentProgress) == 2
 
 
 def test_the_report_follows_its_rules_and_quarantines_untimed_messages(spark, topic, warehouse):
@@ -132,8 +132,7 @@ def test_the_report_follows_its_rules_and_quarantines_untimed_messages(spark, to
 
 def test_the_report_and_its_quarantine_share_one_scan_and_one_parse(spark, topic, warehouse, capsys):
     warehouse.jobs.create(frame(spark, "jobs", []))
-    (query,) = topic.run(reporting(topic, warehouse), message(0, ts=None)).queries
-    query.explain()
+    topic.run(reporting(topic, warehouse), message(0, ts=None)).query.explain()
     plan = capsys.readouterr().out
     assert (plan.count("FileScan"), plan.count("from_json"), plan.count("ReusedExchange")) == (1, 1, 1)
 
@@ -217,7 +216,7 @@ def test_a_late_file_of_an_older_load_overwrites_nothing(spark, warehouse, tmp_p
         settings = StreamSettings(str(tmp_path / "checkpoint"), trigger_seconds=None)
         job = start_export_ingest(files, warehouse.raw_events, warehouse.rejected_lines, settings)
         job.wait()
-        return sum(progress.numInputRows for progress in job.queries[0].recentProgress)
+        return sum(progress.numInputRows for progress in job.query.recentProgress)
 
     row = event(0, bid=3.0)
     appear("2024-04-03.TXT", export_line(row))
