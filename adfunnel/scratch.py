@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.session import is_local
+from adfunnel.sources.files import OwnFolder
+
+# What the innermost block of `temporary_tables` will do on exit.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -37,6 +44,21 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     loop joins rows with something derived from them, the estimate is squared on every pass, until merely computing
     it stalls the planner.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    folder = OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession), "table-")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.delete)
+    return written_to(rows, folder.path)
+
+
+def written_to(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to the new `path`, and read them from there."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, on any exit, the tables that this thread has made with `materialize_as_table` inside the block."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -78,5 +78,13 @@ class OwnFolder(Folder):
 
     def delete_entries(self, is_unwanted: Callable[[str], bool]) -> None:
         for name in filter(is_unwanted, self.names()):
-            if not self._system.delete(self._hadoop_path(self.child(name)), True):
-                raise OSError(f"could not delete {self.child(name)}")
+            self._delete(self._hadoop_path(self.child(name)))
+
+    def delete(self) -> None:
+        """Delete the folder with all in it, if it was ever made."""
+        if self.exists():
+            self._delete(self._root)
+
+    def _delete(self, location: JavaObject) -> None:
+        if not self._system.delete(location, True):
+            raise OSError(f"could not delete {location}")

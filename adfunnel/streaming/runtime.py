@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from adfunnel.scratch import temporary_tables
 from adfunnel.session import configure
 from adfunnel.sources.append_table import BatchTarget
 from adfunnel.sources.versioned_table import Batch
@@ -99,11 +100,14 @@ def append_to_folder(rows: DataFrame, path: str, settings: StreamSettings) -> St
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, Batch], None], settings: StreamSettings
 ) -> StreamJob:
-    """Pass each micro-batch to `handle`, which sees the last one again after a crash."""
+    """Pass each micro-batch to `handle`, which sees the last one again after a crash.
+
+    The working tables that `handle` makes are deleted with the end of its batch.
+    """
     stream_id = Future()
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
-        with _adaptive_execution(batch_rows.sparkSession):
+        with _adaptive_execution(batch_rows.sparkSession), temporary_tables():
             handle(batch_rows, Batch(stream_id.result(), number))
 
     query = settings.writer(rows).foreachBatch(on_batch).start()

@@ -1,11 +1,12 @@
 """Session defaults and the shared working space."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from adfunnel import configure
-from adfunnel.scratch import scratch_folder
+from adfunnel.scratch import materialize_as_table, scratch_folder, temporary_tables
 
 
 def test_own_settings_are_kept_but_the_zone_is_utc(spark):
@@ -30,6 +31,20 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.removeprefix("file:").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_deletes_just_its_own_working_tables_even_if_it_fails(spark):
+    def new_table() -> Path:
+        return Path(materialize_as_table(spark.range(1)).inputFiles()[0].removeprefix("file:")).parent
+
+    before = new_table()
+    with temporary_tables():
+        outer = new_table()
+        with pytest.raises(InterruptedError), temporary_tables():
+            inner = new_table()
+            raise InterruptedError
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and new_table().exists() and not outer.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
     cluster.sparkContext.getCheckpointDir.return_value = None

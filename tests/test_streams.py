@@ -225,3 +225,19 @@ def test_a_late_file_of_an_older_load_overwrites_nothing(spark, warehouse, tmp_p
     stored = warehouse.raw_events.read().select("bid", "file_name")
     assert sorted_rows(stored) == [(1.0, "2024-04-02.csv"), (3.0, "2024-04-03.TXT")]
     assert sorted_rows(warehouse.rejected_lines.read().select("line_text")) == [("no key",)]
+
+
+def test_a_batch_leaves_no_working_tables(spark, warehouse, tmp_path):
+    def working_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("**/table-*"))
+
+    (tmp_path / "exports").mkdir()
+    files = stream_export_files(spark, str(tmp_path / "exports"))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), trigger_seconds=0)
+    with start_export_ingest(files, warehouse.raw_events, warehouse.rejected_lines, settings) as job:
+        before = working_tables()
+        write_export(tmp_path / "2024-04-02.csv", [export_line(event(0))])
+        (tmp_path / "2024-04-02.csv").rename(tmp_path / "exports" / "2024-04-02.csv")
+        job.catch_up()
+    assert warehouse.raw_events.read().count() == 1
+    assert working_tables() == before
