@@ -3,10 +3,16 @@
 Overwriting Parquet in place loses data if the job dies between the delete and the rename. So every write goes
 to a new folder, and a small version file, added last, says which folder holds each date. A job that stops
 midway leaves the previous version intact. A table takes one writer at a time and any number of readers.
+
+Replaced files stay for a period of grace, as readers may still be at work on them. After that, the object that wrote
+them deletes them with its next write, so a stream's table does not grow with the number of its batches.
 """
 
 import json
+import time
+from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +24,8 @@ from adfunnel.sources.files import Folder, OwnFolder
 # What Spark calls the folder of rows without a date.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+GRACE = timedelta(days=1)
+
 
 class Batch(NamedTuple):
     """A micro-batch. Numbers restart with every new checkpoint, so the stream's id is part of it."""
@@ -47,11 +55,12 @@ def distinct_dates(rows: DataFrame, date: Column | str) -> list[str]:
 class VersionedTable:
     """A table at `path`, divided by `date_column` if one is given."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
-        self.spark, self.path, self.date_column = spark, path, date_column
+    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None, grace: timedelta = GRACE):
+        self.spark, self.path, self.date_column, self.grace = spark, path, date_column, grace
         self._versions = Folder(spark, f"{path}/_versions")
         self._newest_seen = 0
-        self._own_writes: list[OwnFolder] = []
+        self._own_writes: dict[str, OwnFolder] = {}
+        self._replaced: deque[tuple[float, set[str]]] = deque()
 
     def version(self) -> int:
         """How many writes the table has taken; 0 if it does not exist."""
@@ -85,7 +94,7 @@ class VersionedTable:
         return self._current().batches.get(batch.stream, -1) >= batch.number
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The current version, or only some dates of it. Later writes do not affect the result."""
+        """The current version, or only some dates of it. Later writes leave the result readable for `grace`."""
         current = self._current()
         if not current.number:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -122,8 +131,9 @@ class VersionedTable:
         dates = sorted(written)
         if shared := written.keys() & current.folders.keys():
             stored = self._scan([current.folders[date] for date in shared], schema)
-            added = self._scan([written.pop(date) for date in shared], schema)
-            written |= self._write(combine(stored, added))
+            added = [written.pop(date) for date in shared]
+            written |= self._write(combine(stored, self._scan(added, schema)))
+            self._delete_own(added)
         self._commit(current, schema, dates, written, batch)
         return dates
 
@@ -144,7 +154,7 @@ class VersionedTable:
         current = self._current()
         if dates := list(filter(is_dropped, current.folders)):
             self._commit(current, StructType.fromJson(current.schema), dates, {}, None)
-        for write in self._own_writes:
+        for write in self._own_writes.values():
             write.delete_entries(is_dropped_folder)
         return [f"{self.path}/{folder}" for folder in self.unused_folders() if is_dropped_folder(folder)]
 
@@ -161,6 +171,23 @@ class VersionedTable:
         batches = base.batches | ({batch.stream: batch.number} if batch else {})
         version = _Version(base.number + 1, schema.jsonValue(), kept | written, batches)
         self._versions.add_text(_file_name(version.number), json.dumps(version._asdict()))
+        self._retire(set(base.folders.values()) - set(version.folders.values()))
+
+    def _retire(self, folders: set[str]) -> None:
+        """Start the grace of `folders`, and delete those whose grace is over."""
+        now = time.monotonic()
+        self._replaced.append((now + self.grace.total_seconds(), folders))
+        while self._replaced and self._replaced[0][0] <= now:
+            self._delete_own(self._replaced.popleft()[1])
+
+    def _delete_own(self, folders: Iterable[str]) -> None:
+        """Delete those of `folders` that this object wrote, and with a write's last date the write itself."""
+        for folder in folders:
+            name, _, date_entry = folder.partition("/")
+            if write := self._own_writes.get(name):
+                write.delete_entries(lambda entry: entry == date_entry)
+                if not date_entry or not write.names():
+                    self._own_writes.pop(name).delete()
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -170,7 +197,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         target = OwnFolder(self.spark, self.path, "write=w")
-        self._own_writes.append(target)
+        self._own_writes[target.name] = target
         if self.date_column is None:
             rows.write.parquet(target.path)
             return {"all": target.name}

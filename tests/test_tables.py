@@ -1,7 +1,7 @@
 """Stored tables stay whole when a write fails or is repeated."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -88,6 +88,22 @@ def test_a_reader_keeps_its_version(spark, dated):
     assert (earlier.count(), dated.read().count()) == (3, 0)
 
 
+@pytest.mark.parametrize("date_column", ["dates", None])
+def test_replaced_files_go_once_their_grace_is_over(spark, tmp_path, date_column):
+    stored = VersionedTable(spark, str(tmp_path / "table"), date_column, grace=timedelta(0))
+    stored.create(rows_of(spark, (1, "old", MONDAY), (2, "old", TUESDAY)))
+    for text in ("newer", "newest"):
+        stored.upsert(rows_of(spark, (2, text, TUESDAY)), ["key"])
+    assert texts(stored.read()) == [(1, "old"), (2, "newest")]
+    assert stored.unused_folders() == []
+
+
+def test_files_of_another_writer_are_never_deleted(spark, dated):
+    theirs = sorted(dated.folders().values())
+    VersionedTable(spark, dated.path, "dates", grace=timedelta(0)).replace(rows_of(spark, (1, "new", MONDAY)))
+    assert dated.unused_folders() == theirs
+
+
 def test_a_failed_write_leaves_the_last_version(spark, dated):
     with pytest.raises(JOB_FAILURE, match="planned failure"):
         dated.replace(failing_midway(rows_of(spark, (1, "new", MONDAY))))
