@@ -1,11 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.scratch import materialize_as_table
+from adfunnel.scratch import materialize_as_table, scratch_folder, temporary_tables, written_to
 from adfunnel.session import configure
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -29,13 +31,26 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def staged(rows: DataFrame) -> DataFrame:
     """`rows` as a table in the shared working space. Spark frees the shuffle files behind them right away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize_as_table(rows)
+
+
+def stored_result(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What `build` returns, as a table in the shared working space. All that it has `staged` on the way is deleted."""
+    with temporary_tables():
+        rows = build()
+        with _freeing_shuffles(spark):
+            return written_to(rows, scratch_folder(spark, name))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def spare_name() -> str:

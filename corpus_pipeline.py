@@ -4,12 +4,13 @@
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel import build_session
 from adfunnel.llm.decontamination import decontaminate
-from adfunnel.llm.frames import configure_for_texts, read_corpus_table, spare_name, staged
+from adfunnel.llm.frames import configure_for_texts, read_corpus_table, spare_name, stored_result
 from adfunnel.llm.jaccard_join import Similarity, drop_near_duplicates
 from adfunnel.llm.mixing import Recipe, mix_sources
 from adfunnel.llm.queries import MIX_LEVELS, toxicity_model
@@ -59,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each one's result is stored as Parquet and read by the next."""
+    """Apply the stages to the folder's `documents`. Each one's result is stored as Parquet and read by the next.
+
+    A stage's working tables are deleted once its result is stored, so the space for them does not add up.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -1,9 +1,12 @@
 """The stages from documents to shards, on planted cases."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from adfunnel.llm.frames import staged
+from adfunnel.llm.frames import stored_result
 from tests.llm.corpus import benchmark, document_rows, labels, prose, with_extras, words_of
 
 
@@ -30,7 +33,7 @@ def test_each_stage_removes_just_its_planted_cases(spark, tmp_path):
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
-        docs = staged(stage(spark, docs, folder))
+        docs = stored_result(spark, name, partial(stage, spark, docs, folder))
         results[name] = docs.collect()
         assert docs.columns == columns + ["shard"] * (name == "sharding")
 
@@ -45,5 +48,8 @@ def test_each_stage_removes_just_its_planted_cases(spark, tmp_path):
     assert {(row.score, row.epoch, row.matches, row.group) for row in results["sharding"]} == {("mine",) * 4}
 
 
-def test_empty_tables_give_no_rows(spark, tmp_path):
+def test_empty_tables_give_no_rows_and_leave_no_working_tables(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("**/table-*"))
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
+    assert set(shared.glob("**/table-*")) == before
