@@ -1,12 +1,13 @@
 """Finding benchmark passages in training documents with suffix arrays over the training side.
 
 Each task cuts its documents into shards, sorts the suffixes of a shard's words, and binary-searches every suffix of
-every benchmark item in them. The documents are never shuffled. The benchmark travels in blocks of bounded size, with
-one pass over the documents for each block.
+every benchmark item in them. The benchmark travels in blocks of bounded size, with one pass over the documents for
+each block. With one block, nothing is shuffled or stored. Further blocks store just their matches, and one join brings
+those to the documents.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm.arrays import bounded_slices, bounds_of, ranges
 from adfunnel.llm.batches import lists, map_texts, structs, text_bytes
-from adfunnel.llm.frames import spare_name, staged, with_fields
+from adfunnel.llm.frames import ROW_KEY, join_on_row_key, keyed_texts, spare_name, staged, with_fields
 from adfunnel.llm.suffix_array import STOP, find_ranges, match_lengths, sort_suffixes
 from adfunnel.llm.words import ALPHANUMERIC, Words
 
@@ -71,15 +72,27 @@ def _search(
     """Add the struct column `findings`, with `n_words` and the sorted `matches` with all blocks of the benchmark."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    found = spare_name()
-    matches = F.col(found)["matches"]
-    for number, items in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        if number:
-            docs, matches = staged(docs), F.concat(F.col(findings)["matches"], F.col(found)["matches"])
-        block = docs.sparkSession.sparkContext.broadcast(_test_suffixes(items, window))
-        docs = docs.withColumn(found, map_texts(partial(_search_shard, block), _FINDINGS, limit=shard_bytes))
-        docs = docs.withColumn(findings, F.col(found).withField("matches", F.sort_array(matches))).drop(found)
-    return docs
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    blocks = (broadcast(_test_suffixes(items, window)) for items in _benchmark_blocks(benchmark, block_bytes))
+    first, elsewhere, matches = next(blocks), spare_name(), F.col(findings)["matches"]
+    if further := [_stored_matches(docs, block, shard_bytes) for block in blocks]:
+        by_row = reduce(DataFrame.union, further).groupBy(ROW_KEY)
+        docs = join_on_row_key(docs, staged(by_row.agg(F.flatten(F.collect_list("matches")).alias(elsewhere))), "left")
+        matches = F.concat(matches, F.coalesce(elsewhere, F.array()))
+    searched = docs.withColumn(findings, _findings(first, shard_bytes))
+    return searched.withColumn(findings, F.col(findings).withField("matches", F.sort_array(matches))).drop(elsewhere)
+
+
+def _findings(block: Broadcast, shard_bytes: int) -> Column:
+    return map_texts(partial(_search_shard, block), _FINDINGS, limit=shard_bytes)
+
+
+def _stored_matches(docs: DataFrame, block: Broadcast, shard_bytes: int) -> DataFrame:
+    """The `matches` with one block, once for each row key that has any. The block is released afterwards."""
+    searched = keyed_texts(docs).select(*ROW_KEY, _findings(block, shard_bytes)["matches"].alias("matches"))
+    stored = staged(searched.where(F.size("matches") > 0).dropDuplicates(ROW_KEY))
+    block.destroy()
+    return stored
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

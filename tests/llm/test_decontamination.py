@@ -1,7 +1,9 @@
 """Benchmark decontamination, against a comparison of every pair of positions."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from adfunnel.llm.decontamination import decontaminate, find_contamination
@@ -47,7 +49,8 @@ def test_sample_corpus(spark, small_data):
     assert any(expected["contaminated"].to_pylist())
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("limits", [{}, {"block_bytes": 16}])
+def test_odd_rows(spark, limits):
     rows = [
         (1, None),
         (2, ""),
@@ -61,14 +64,24 @@ def test_odd_rows(spark):
     ]
     docs = with_extras(document_rows(spark, rows), "matches", "n_words")
     items = benchmark(spark, [(9, "What is 2 + 2?")] * 2 + [(None, "Nameless été"), (1, None), (2, "?!")])
-    found = find_contamination(docs, items).where("contaminated").collect()
+    found = find_contamination(docs, items, **limits).where("contaminated").collect()
     assert sorted((row.doc_id or 0, row.n_hit, row.item_ids) for row in found) == [
         (0, 4, ["9"]),
         (0, 4, ["9"]),
         (3, 4, ["9"]),
         (7, 2, []),
     ]
-    assert_same_rows(decontaminate(docs, items), docs.where("doc_id IN (1, 2, 4, 5, 6)"))
+    assert_same_rows(decontaminate(docs, items, **limits), docs.where("doc_id IN (1, 2, 4, 5, 6)"))
+
+
+def test_further_blocks_store_their_matches_and_not_the_corpus(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("**/table-*"))
+    items = [prose(f"item {number}", 12) for number in range(3)]
+    docs = documents(spark, [*items, *(prose(number, 30) for number in range(50))])
+    assert decontaminate(docs, benchmark(spark, enumerate(items)), block_bytes=max(map(len, items)) + 1).count() == 50
+    stored = [pq.read_table(folder) for folder in set(shared.glob("**/table-*")) - before]
+    assert stored and all(table.num_rows < len(items) and "text" not in table.column_names for table in stored)
 
 
 def test_empty_tables(spark):
