@@ -32,8 +32,11 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
 def find_ranges(
     symbols: np.ndarray, order: np.ndarray, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each pattern `patterns[start:start + length]`, the range of `order` whose suffixes begin with it."""
-    low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order))
+    """For each pattern `patterns[start:start + length]`, the range of `order` whose suffixes begin with it.
+
+    No pattern may be empty, and `patterns` must end in `STOP`.
+    """
+    low, high = _ranges_of_first_two(symbols, order, patterns, starts, lengths)
 
     def first_reaching(wanted: np.ndarray, depth: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         while len(unsure := np.flatnonzero(begin < end)):
@@ -42,13 +45,22 @@ def find_ranges(
             begin[unsure[below]], end[unsure[~below]] = middle[below] + 1, middle[~below]
         return begin
 
-    for depth in range(lengths.max(initial=0)):
+    for depth in range(2, lengths.max(initial=0)):
         live = np.flatnonzero((low < high) & (lengths > depth))
         symbol = patterns[starts[live] + depth]
         low[live], high[live] = [first_reaching(symbol + past, depth, low[live], high[live]) for past in (0, 1)]
     return low, high
 
 
+def _ranges_of_first_two(
+    symbols: np.ndarray, order: np.ndarray, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first two symbols span the widest ranges and rule out most patterns, so they are searched as one number."""
+    pairs = (symbols[order].astype(np.int64) << 32) + symbols[order + 1]
+    lowest = (patterns[starts].astype(np.int64) << 32) + np.where(lengths > 1, patterns[starts + 1], 0)
+    return np.searchsorted(pairs, lowest), np.searchsorted(pairs, lowest + np.where(lengths > 1, 1, 1 << 32))
+
+
 def match_lengths(symbols: np.ndarray, positions: np.ndarray, patterns: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """How many symbols from each of `positions` on equal those of `patterns` from its start on, up to a `STOP`."""
     lengths, live, depth = np.zeros(len(positions), np.int64), np.arange(len(positions)), 0
