@@ -36,7 +36,7 @@ class NetworkSettings:
     passes: int = 3
     steps_per_pass: int = 100
     documents_per_step: int = 64
-    windows_per_document: int = 3
+    windows_per_document: int = 6
     softness: float = 4.0
     learning_rate: float = 0.02
     sparsity: float = 0.5
