@@ -6,6 +6,7 @@ from adfunnel.llm.arrays import run_starts
 
 # Ends a text, or stands for a word that no pattern has. No match runs across it, so it ends a suffix too.
 STOP = 0
+_SYMBOL_BITS = 31
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -32,10 +33,7 @@ def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
 def find_ranges(
     symbols: np.ndarray, order: np.ndarray, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each pattern `patterns[start:start + length]`, the range of `order` whose suffixes begin with it.
-
-    No pattern may be empty, and `patterns` must end in `STOP`.
-    """
+    """For each pattern `patterns[start:start + length]`, the range of `order` whose suffixes begin with it."""
     low, high = _ranges_of_first_two(symbols, order, patterns, starts, lengths)
 
     def first_reaching(wanted: np.ndarray, depth: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -56,9 +54,11 @@ def _ranges_of_first_two(
     symbols: np.ndarray, order: np.ndarray, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first two symbols span the widest ranges and rule out most patterns, so they are searched as one number."""
-    pairs = (symbols[order].astype(np.int64) << 32) + symbols[order + 1]
-    lowest = (patterns[starts].astype(np.int64) << 32) + np.where(lengths > 1, patterns[starts + 1], 0)
-    return np.searchsorted(pairs, lowest), np.searchsorted(pairs, lowest + np.where(lengths > 1, 1, 1 << 32))
+    pairs = (symbols[order].astype(np.int64) << _SYMBOL_BITS) + symbols[order + 1]
+    padded = np.append(patterns, [STOP, STOP]).astype(np.int64)
+    first, second = (np.where(lengths > depth, padded[starts + depth], STOP) for depth in (0, 1))
+    lowest, open_places = (first << _SYMBOL_BITS) + second, np.maximum(2 - lengths, 0).astype(np.int64)
+    return np.searchsorted(pairs, lowest), np.searchsorted(pairs, lowest + (1 << _SYMBOL_BITS * open_places))
 
 
 def match_lengths(symbols: np.ndarray, positions: np.ndarray, patterns: np.ndarray, starts: np.ndarray) -> np.ndarray:
