@@ -111,35 +111,46 @@ class VersionedTable:
     def replace(self, rows: DataFrame, dates: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Put `rows` in place of the whole table, or of `dates`; a date left without rows vanishes."""
         current = self._current()
-        written = self._write(rows)
+        written = self._write(rows, self._new_folder())
         if dates is not None and (strays := written.keys() - dates):
             raise ValueError(f"rows lie outside the dates to replace: {sorted(strays)}")
         self._commit(current, rows.schema, current.folders if dates is None else dates, written, batch)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch | None = None,
+        keep_added: bool = False,
     ) -> list[str]:
         """Add `rows`, creating the table if need be, and return their dates.
 
         `rows` are computed once and written by date, which is all that a new date takes. A date that has rows
-        already gets `combine(stored, added)`. Columns that either side lacks are null.
+        already gets `combine(stored, added)`: in place of the added rows or, with `keep_added`, beside them, which
+        spares them a second shuffle and write. Columns that either side lacks are null.
         """
         current = self._current()
         fields = [*StructType.fromJson(current.schema), *rows.schema]
         schema = StructType(list({field.name: field for field in fields}.values()))
-        written = self._write(rows)
+        target = self._new_folder()
+        written = self._write(rows, target)
         dates = sorted(written)
         if shared := written.keys() & current.folders.keys():
             stored = self._scan([current.folders[date] for date in shared], schema)
-            added = [written.pop(date) for date in shared]
-            written |= self._write(combine(stored, self._scan(added, schema)))
-            self._delete_own(added)
+            added = [written[date] for date in shared]
+            combined = combine(stored, self._scan(added, schema))
+            if keep_added:
+                self._write(combined, target)
+            else:
+                written = {date: folder for date, folder in written.items() if date not in shared}
+                written |= self._write(combined, self._new_folder())
+                self._delete_own(added)
         self._commit(current, schema, dates, written, batch)
         return dates
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """`merge` rows in place of the stored ones with their non-null keys. A key must keep to one date."""
-        return self.merge(rows, lambda stored, added: stored.join(added, list(keys), "left_anti").unionByName(added))
+        return self.merge(rows, lambda stored, added: stored.join(added, list(keys), "left_anti"), keep_added=True)
 
     def drop_dates(self, is_dropped: Callable[[str], bool]) -> list[str]:
         """Take dates out of the table, and delete those of their files, past versions included, that this object wrote.
@@ -195,14 +206,18 @@ class VersionedTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _new_folder(self) -> OwnFolder:
         target = OwnFolder(self.spark, self.path, "write=w")
         self._own_writes[target.name] = target
+        return target
+
+    def _write(self, rows: DataFrame, target: OwnFolder) -> dict[str, str]:
+        """Add `rows` to a folder that no version names yet, and return all that it holds, by date."""
         if self.date_column is None:
-            rows.write.parquet(target.path)
+            rows.write.parquet(target.path, mode="append")
             return {"all": target.name}
         # Rebalancing packs quiet dates into few files and spreads a busy date over many tasks.
-        rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(target.path)
+        rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(target.path, mode="append")
         return {child.partition("=")[2]: f"{target.name}/{child}" for child in target.names()}
 
 

@@ -1,5 +1,6 @@
 """The session and the data folders that the tests share."""
 
+import json
 import os
 import time
 from collections.abc import Callable, Iterator
@@ -73,6 +74,34 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
         yield change
 
 
+@pytest.fixture
+def rows_shuffled(spark, tmp_path_factory) -> Callable[[Callable[[], object]], int]:
+    """Runs some work under an event log of its own, and tells how many rows its jobs wrote to shuffles."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(work: Callable[[], object]) -> int:
+        folder = tmp_path_factory.mktemp("event_log")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "work").read_text().splitlines())
+        tasks = [entry["Task Metrics"] for entry in events if "Task Metrics" in entry]
+        assert tasks, "the event log holds no tasks"
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))

@@ -72,6 +72,28 @@ def test_an_upsert_may_bring_and_lack_columns(spark, dated):
     assert stored == [(1, "old", None), (2, "old", None), (3, "old", None), (4, None, 9)]
 
 
+def test_an_upsert_shuffles_each_row_once(spark, dated, rows_shuffled):
+    added = rows_of(spark, *[(key, "new", MONDAY) for key in range(100, 200)])
+    assert rows_shuffled(lambda: dated.upsert(added, ["key"])) == dated.read([str(MONDAY)]).count() == 101
+
+
+@pytest.mark.parametrize("date_column", ["dates", None])
+def test_an_upsert_keeps_null_and_repeated_keys_and_may_be_empty(spark, tmp_path, date_column):
+    stored = VersionedTable(spark, str(tmp_path / "table"), date_column)
+    staying = [(None, "old", MONDAY), (2, None, MONDAY), (2, None, MONDAY), (3, "", None)]
+    added = [(None, "new", MONDAY), (1, "new", MONDAY), (1, None, MONDAY), (4, "new", None), (5, "new", TUESDAY)]
+    stored.create(rows_of(spark, *staying, (1, "old", MONDAY), (1, "old", MONDAY), (5, "old", TUESDAY)))
+    for load in (added, []):
+        stored.upsert(rows_of(spark, *load), ["key"])
+        assert sorted_rows(stored.read()) == sorted_rows(rows_of(spark, *staying, *added))
+
+
+def test_upserts_do_not_pile_up_files(spark, dated):
+    for key in range(10, 14):
+        dated.upsert(rows_of(spark, (key, "new", MONDAY)), ["key"])
+    assert len(dated.read([str(MONDAY)]).inputFiles()) <= 2
+
+
 def test_of_two_writers_the_slower_one_fails(spark, dated):
     def overtaken(stored, added):
         VersionedTable(spark, dated.path, "dates").replace(rows_of(spark, (5, "faster", MONDAY)))
@@ -107,6 +129,8 @@ def test_files_of_another_writer_are_never_deleted(spark, dated):
 def test_a_failed_write_leaves_the_last_version(spark, dated):
     with pytest.raises(JOB_FAILURE, match="planned failure"):
         dated.replace(failing_midway(rows_of(spark, (1, "new", MONDAY))))
+    with pytest.raises(JOB_FAILURE, match="planned failure"):
+        dated.merge(rows_of(spark, (4, "new", MONDAY)), lambda stored, _: failing_midway(stored), keep_added=True)
     with pytest.raises(ValueError, match="outside the dates"):
         dated.replace(rows_of(spark, (1, "new", MONDAY)), [str(TUESDAY)])
     assert texts(VersionedTable(spark, dated.path, "dates").read()) == [(1, "old"), (2, "old"), (3, "old")]
