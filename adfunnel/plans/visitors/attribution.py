Take two credit readings per click unless reaches overlap

Symptom: linear_attribution shuffled and sorted three rows for every click of a visitor who applied.
Evidence: The timeline of readings was its largest shuffle, 683,695 rows and 17 MB, and for most clicks two of the three readings fell on the same second.
Fix: Those two are one row. A third is made only where the channel's previous click still reaches this one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 398 -> 365 s, shuffle 0.98 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 155 -> 122 MB; at 6 GB of input CPU 1077 -> 796 s, shuffle 5.78 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 419 MB; with hot keys, at 1 GB of input CPU 434 -> 349 s, shuffle 0.98 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 155 -> 122 MB.

@@ -91,10 +91,11 @@ def _earnings(clicks: DataFrame, conversions: DataFrame, lookback: int) -> DataF
     """Signed readings of each visitor's running shares and applications, which add up per channel.
 
     For `assisted`, a click's reach starts where that of the channel's previous click ends, so that no
-    application counts twice.
+    application counts twice. That takes a third reading only if the two overlap.
     """
     second, count = F.col("second"), F.col("count")
-    uncovered = F.greatest(second - 1, F.col("previous.second") + lookback)
+    covered = F.col("previous.second") + lookback
+    overlaps = covered >= second
     readings = (
         _by_second("uid", *_CHANNEL)
         .with_previous(clicks, "second")
@@ -103,10 +104,11 @@ def _earnings(clicks: DataFrame, conversions: DataFrame, lookback: int) -> DataF
             *_CHANNEL,
             _rows(
                 {"second": second + lookback, "clicks": count, "sign": F.lit(1)},
-                {"second": second - 1, "clicks": -count, "sign": F.lit(0)},
-                {"second": uncovered, "clicks": F.lit(0), "sign": F.lit(-1)},
+                {"second": second - 1, "clicks": -count, "sign": F.when(overlaps, 0).otherwise(-1)},
+                {"second": F.when(overlaps, covered), "clicks": F.lit(0), "sign": F.lit(-1)},
             ),
         )
+        .dropna(subset="second")
     )
     shares = conversions.withColumn("share", (F.col("applications") / F.col("touches")).cast(_CREDIT))
     timeline = readings.unionByName(shares.drop("touches"), allowMissingColumns=True)
