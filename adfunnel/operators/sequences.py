Slice only very busy visitors when sharing credit

Symptom: linear_attribution wrote 81 MB and read 98 MB of shuffle for 0.04 GB of input.
Evidence: Every visitor was folded per second and cut into days, though most have one or two rows a day. Folding left 456,884 of 486,310 rows, and 174,644 of 177,880 clicks were shuffled again as the edge of a slice.
Fix: Events are counted per visitor first. Only visitors who would fill over half a shuffle partition, fewer than two per partition, are folded and sliced; the others go through the same steps uncut.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 398 -> 365 s, shuffle 0.98 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 155 -> 122 MB; at 6 GB of input CPU 1077 -> 796 s, shuffle 5.78 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 419 MB; with hot keys, at 1 GB of input CPU 434 -> 349 s, shuffle 0.98 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 155 -> 122 MB.

@@ -3,16 +3,19 @@
 A plain window sends all rows of a key to one task, which a very busy visitor, job or topic partition would
 swamp. Here each sequence is cut into consecutive slices that are processed side by side. Only one or two rows
 per slice meet in a per-key window, which carries the result across the cuts. Results equal the plain window's.
+
+Where most slices hold a single row, those one or two rows are all of them, and cutting multiplies the shuffle.
+`split_by_length` then tells apart the few sequences that need it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adfunnel.functions.event_time import time_slot
-from adfunnel.operators.keyed import join_lookup
+from adfunnel.operators.keyed import grand_total, join_lookup
 
 SLICE_SECONDS = 600
 
@@ -21,12 +24,12 @@ SLICE_SECONDS = 600
 class Sequences:
     """Rows taken as one sequence per value of `keys`, sorted by `order` with nulls first.
 
-    `slice_by` numbers the slices and must never fall along a sequence.
+    `slice_by` numbers the slices and must never fall along a sequence. Without it, each sequence goes to one task.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_by: Column
+    slice_by: Column | None
 
     @classmethod
     def in_time(cls, keys: Sequence[str], time: str = "ts", *tie_breaks: str) -> "Sequences":
@@ -38,6 +41,24 @@ class Sequences:
         """Sequences of raw events: by event time, then by key. Keys that all visitors share need short slices."""
         return cls(keys, ["ts", "create_time"], time_slot("ts", slice_seconds))
 
+    def uncut(self) -> "Sequences":
+        """These sequences without slices. Any number of steps on the same rows then share one shuffle and sort."""
+        return replace(self, slice_by=None)
+
+    def split_by_length(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the sequences that can stay `uncut`, and those of the long ones. Counts `rows` at once.
+
+        A long sequence would fill more than half of an average shuffle partition. So there are fewer than two of
+        them per partition, however many rows there are.
+        """
+        # A hash names null and compound keys alike. Keys that share one merely end up on the same side.
+        sequence = F.xxhash64(*self.keys)
+        lengths = rows.groupBy(sequence.alias("sequence")).count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        long = lengths.where(F.col("count") > grand_total(lengths, F.sum("count")) / (2 * partitions))
+        is_long = sequence.isin([row.sequence for row in long.collect()])
+        return rows.where(~is_long), rows.where(is_long)
+
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous`, a struct of `columns` from the row before; null on a sequence's first row."""
         return self._with_neighbour(rows, columns, "previous", F.lag, F.lead)
@@ -51,6 +72,8 @@ class Sequences:
 
         `combine` is an aggregate that can be applied to its own results: `F.sum`, `F.max` or `F.min`.
         """
+        if self.slice_by is None:
+            return rows.withColumns({output: combine(name).over(self._whole()) for output, name in inputs.items()})
         sliced = rows.withColumn("_slice", self.slice_by)
         columns = list(inputs.values())
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,10 +97,15 @@ class Sequences:
         """Add each row's position in its sequence, from 1. The order must leave no ties."""
         return self.with_running(rows.withColumn(name, F.lit(1)), F.sum, **{name: name})
 
+    def _whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
     def _with_neighbour(
         self, rows: DataFrame, columns: Sequence[str], name: str, towards: Callable, away: Callable
     ) -> DataFrame:
         values = F.struct(*columns)
+        if self.slice_by is None:
+            return rows.withColumn(name, towards(values).over(self._whole()))
         in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         marked = rows.withColumn("_slice", self.slice_by).withColumns(
             {name: towards(values).over(in_slice), "_far_end": away(F.lit(True)).over(in_slice).isNull()}
@@ -85,7 +113,7 @@ class Sequences:
         across_cuts = (
             marked.withColumn("_near_end", F.col(name).isNull())
             .where(F.col("_near_end") | F.col("_far_end"))
-            .withColumn(name, towards(values).over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            .withColumn(name, towards(values).over(self._whole()))
             .where("_near_end")
         )
         output = [*rows.columns, name]

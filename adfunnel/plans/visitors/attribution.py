@@ -1,5 +1,7 @@
 """Three ways to credit publishers with applications. None forms the pairs of a visitor's clicks and applications."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,27 +46,35 @@ def shared_credit(tracking: DataFrame, lookback: int = WEEK_SECONDS) -> DataFram
     difference between two readings of a running sum.
     """
     channel = [F.when(is_track(CLICK), F.col(name)).alias(name) for name in _CHANNEL]
-    moments = materialize(
-        stored_events(tracking, [CLICK, CONVERSION])
-        .groupBy("uid", "custom_track", F.unix_seconds("ts").alias("second"), *channel)
-        .count()
-    )
-    conversions = moments.where(is_track(CONVERSION)).select("uid", "second", F.col("count").alias("applications"))
-    clicks = join_lookup(moments.where(is_track(CLICK)), conversions.select("uid").distinct(), ["uid"], "left_semi")
-    clicks = materialize(clicks.select("uid", "second", *_CHANNEL, "count"))
-    conversions = materialize(_with_touches(conversions, clicks, lookback))
-    untouched = conversions.where(F.col("touches") == 0).select(
-        F.col("applications").cast(_CREDIT).alias("credit"), F.col("applications").alias("assisted")
-    )
+    events = stored_events(tracking, [CLICK, CONVERSION])
+    events = materialize(events.select("uid", "custom_track", F.unix_seconds("ts").alias("second"), *channel))
+    visitors = _by_second("uid")
+    usual, busy = visitors.split_by_length(events)
+    # Folding events per second and cutting them into slices pays only for the few very busy visitors.
+    folded = materialize(busy.groupBy(busy.columns).count())
     return (
-        _earnings(clicks, conversions.where(F.col("touches") > 0), lookback)
-        .unionByName(untouched, allowMissingColumns=True)
+        _credit_entries(usual.withColumn("count", F.lit(1)), visitors.uncut(), lookback)
+        .union(_credit_entries(folded, visitors, lookback))
         .groupBy(*_CHANNEL)
         .agg(F.sum("credit").cast("double").alias("credit"), F.sum("assisted").alias("assisted"))
         .where(F.col("assisted") > 0)
     )
 
 
+def _credit_entries(moments: DataFrame, visitors: Sequences, lookback: int) -> DataFrame:
+    """Rows that add up to each channel's `credit` and `assisted`, for `moments` that stand for `count` events each."""
+    applied = moments.where(is_track(CONVERSION))
+    clicks = join_lookup(moments.where(is_track(CLICK)), applied.select("uid").distinct(), ["uid"], "left_semi")
+    clicks = materialize(clicks.select("uid", "second", *_CHANNEL, "count"))
+    conversions = applied.groupBy("uid", "second").agg(F.sum("count").alias("applications"))
+    conversions = materialize(_with_touches(conversions, clicks, visitors, lookback))
+    untouched = conversions.where(F.col("touches") == 0).select(
+        F.col("applications").cast(_CREDIT).alias("credit"), F.col("applications").alias("assisted")
+    )
+    earned = _earnings(clicks, conversions.where(F.col("touches") > 0), visitors, lookback)
+    return earned.unionByName(untouched, allowMissingColumns=True)
+
+
 def _by_second(*keys: str) -> Sequences:
     """Rows already counted per second, in slices of a day."""
     return Sequences(keys, ["second"], F.floor(F.col("second") / 86_400))
@@ -76,18 +86,18 @@ def _rows(*rows: dict[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def _with_touches(conversions: DataFrame, clicks: DataFrame, lookback: int) -> DataFrame:
+def _with_touches(conversions: DataFrame, clicks: DataFrame, visitors: Sequences, lookback: int) -> DataFrame:
     """Add `touches`, the running balance of clicks coming into reach and leaving it."""
     second, count = F.col("second"), F.col("count")
     reach = clicks.select(
         "uid", _rows({"second": second, "change": count}, {"second": second + lookback + 1, "change": -count})
     )
     timeline = conversions.unionByName(reach, allowMissingColumns=True)
-    counted = _by_second("uid").with_running(timeline, F.sum, touches="change")
+    counted = visitors.with_running(timeline, F.sum, touches="change")
     return counted.dropna(subset="applications").fillna(0, "touches").drop("change")
 
 
-def _earnings(clicks: DataFrame, conversions: DataFrame, lookback: int) -> DataFrame:
+def _earnings(clicks: DataFrame, conversions: DataFrame, visitors: Sequences, lookback: int) -> DataFrame:
     """Signed readings of each visitor's running shares and applications, which add up per channel.
 
     For `assisted`, a click's reach starts where that of the channel's previous click ends, so that no
@@ -97,7 +107,7 @@ def _earnings(clicks: DataFrame, conversions: DataFrame, lookback: int) -> DataF
     covered = F.col("previous.second") + lookback
     overlaps = covered >= second
     readings = (
-        _by_second("uid", *_CHANNEL)
+        replace(visitors, keys=["uid", *_CHANNEL])
         .with_previous(clicks, "second")
         .select(
             "uid",
@@ -112,7 +122,7 @@ def _earnings(clicks: DataFrame, conversions: DataFrame, lookback: int) -> DataF
     )
     shares = conversions.withColumn("share", (F.col("applications") / F.col("touches")).cast(_CREDIT))
     timeline = readings.unionByName(shares.drop("touches"), allowMissingColumns=True)
-    read = _by_second("uid").with_running(timeline, F.sum, shares="share", applied="applications")
+    read = visitors.with_running(timeline, F.sum, shares="share", applied="applications")
     return read.dropna(subset="sign").select(
         *_CHANNEL,
         _times(F.col("shares"), F.col("clicks")).alias("credit"),

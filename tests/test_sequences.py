@@ -1,5 +1,6 @@
 """Sliced sequences give what a plain window or a loop over all pairs gives."""
 
+import math
 import random
 
 import pytest
@@ -52,6 +53,26 @@ def test_positions_equal_row_numbers(rows, sliced, plain):
     assert_same_rows(sliced.with_position(rows, "position"), expected)
 
 
+def test_uncut_sequences_give_what_sliced_ones_give(rows, sliced):
+    def steps(sequences):
+        neighboured = sequences.with_next(sequences.with_previous(rows, "value"), "value")
+        return sequences.with_running(neighboured, F.sum, so_far="value")
+
+    assert_same_rows(steps(sliced.uncut()), steps(sliced))
+
+
+@pytest.mark.parametrize("long_keys", [[], [7.0], [None], [math.nan], [0.0, -0.0]])
+def test_only_long_sequences_are_split_off_and_each_whole(spark, long_keys):
+    short = table(spark, "key double", [(100.0 + n % 50,) for n in range(200)])
+    long = table(spark, "key double", [(key,) for key in long_keys for _ in range(20 // len(long_keys))])
+    parts = Sequences.in_time(["key"]).split_by_length(short.union(long))
+    assert list(map(sorted_rows, parts)) == [sorted_rows(short), sorted_rows(long)]
+
+
+def test_no_rows_split_into_none(rows, sliced):
+    assert all(part.isEmpty() for part in sliced.split_by_length(rows.limit(0)))
+
+
 def test_numbering_by_size_has_no_gaps(spark):
     sized = table(spark, "key int, size long", [(key, key % 7) for key in range(500)])
     numbered = number_by_size(sized, "key", "size", "number").orderBy("number").collect()

@@ -52,6 +52,18 @@ def test_clicks_without_applications_earn_nothing(spark):
     assert shared_credit(frame(spark, "tracking", [event(0, uid="a"), event(0)])).isEmpty()
 
 
+def test_usual_visitors_are_not_shuffled_in_slices(spark, rows_shuffled):
+    visitors = list(map(str, range(100)))
+    events = [event(day * DAY, uid=uid, publisher_id=float(day)) for uid in visitors for day in range(5)]
+    events += [event(WEEK, "conversion", uid=uid) for uid in visitors]
+    assert rows_shuffled(lambda: shared_credit(frame(spark, "tracking", events)).collect()) < 8 * len(events)
+
+
+def test_a_flood_of_clicks_is_folded_before_any_shuffle(spark, rows_shuffled):
+    events = [*(event(0, uid="a") for _ in range(2000)), event(1, "conversion", uid="a")]
+    assert rows_shuffled(lambda: shared_credit(frame(spark, "tracking", events).coalesce(4)).collect()) < 100
+
+
 def test_a_click_takes_a_third_reading_only_where_reaches_overlap(spark, monkeypatch):
     readings, with_running = [], Sequences.with_running
 
