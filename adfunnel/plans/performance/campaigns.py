Slice only very busy placements when finding bid periods

Symptom: bid_periods wrote 72 MB and read 120 MB of shuffle for 0.04 GB of input.
Evidence: Every job and publisher was cut into slices of five seconds, nearly all with one click. So 390,422 of 399,346 clicks were shuffled again as slice edges, and 357,247 slice totals followed, in seven shuffles in all.
Fix: The priced clicks are stored once and counted per placement. Only placements that would fill over half a shuffle partition are sliced; the others find the previous bid and number their periods in one shuffle and sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 246 -> 224 s, shuffle 0.76 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.32 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 614 -> 483 s, shuffle 4.61 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.93 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 240 -> 224 s, shuffle 0.76 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.measures import click_spend, funnel_totals
 from adfunnel.operators.events import priced_clicks, stored_clicks, stored_events
 from adfunnel.operators.sequences import Sequences
+from adfunnel.scratch import materialize_as_table
 
 
 def hierarchy_totals(tracking: DataFrame) -> DataFrame:
@@ -35,6 +36,11 @@ def periods_of_equal_bid(tracking: DataFrame) -> DataFrame:
     """The unbroken runs of clicks at one bid, per job and publisher, numbered in time order."""
     placements = Sequences.of_events("job_id", "publisher_id", slice_seconds=5)
     clicks = priced_clicks(tracking).select("job_id", "publisher_id", "ts", "create_time", "bid")
+    usual, busy = placements.split_by_length(materialize_as_table(clicks))
+    return _periods(usual, placements.uncut()).union(_periods(busy, placements))
+
+
+def _periods(clicks: DataFrame, placements: Sequences) -> DataFrame:
     opens_period = ~F.col("bid").eqNullSafe(F.col("previous.bid"))
     marked = placements.with_previous(clicks, "bid").withColumn("opens", opens_period.cast("long"))
     return (
